@@ -1,0 +1,125 @@
+"""Plain-SQL statements of what several jobs return, for DuckDB.
+
+They restate the job definitions in SQL over the raw tables (registered as
+views under their table names) so that tests can compare the Spark plans
+with an independent formulation.  They are written for clarity, not speed:
+the comparator query, for instance, compares every pair of sites.
+"""
+
+from __future__ import annotations
+
+# Sample timestamps as UTC calendar dates.
+_UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
+
+SCORES_CTE = f"""
+score_rows AS (
+  SELECT st.masterid, {_UTC_DATE.format(c='b.sampledate')} AS sampledate, b.fieldreplicate,
+         b.collectionmethodcode, b.csci, b.stationcode
+  FROM bio_scores b JOIN stations st ON b.stationcode = st.stationid
+  WHERE st.masterid IS NOT NULL
+),
+score_counted AS (
+  SELECT *, count(*) OVER (PARTITION BY masterid, sampledate, fieldreplicate, collectionmethodcode) AS n_rows
+  FROM score_rows
+),
+score_kept AS (
+  SELECT * FROM score_counted
+  WHERE n_rows = 1 OR (strpos(stationcode, 'SMCR8') = 0 AND csci IS NOT NULL)
+),
+scores AS (
+  SELECT masterid, sampledate, fieldreplicate, collectionmethodcode,
+         max(csci) AS csci
+  FROM score_kept
+  GROUP BY masterid, sampledate, fieldreplicate, collectionmethodcode
+)"""
+
+PREPARE_SCORES_SQL = f"""
+WITH {SCORES_CTE}
+SELECT masterid, sampledate, fieldreplicate, collectionmethodcode, csci
+FROM scores
+"""
+
+TAXA_CTE = f"""
+site_loc_pick AS (
+  SELECT masterid, arg_min({{'lat': latitude, 'lon': longitude, 'county': county}},
+                           (stationid <> masterid, stationid)) AS loc
+  FROM stations WHERE masterid IS NOT NULL GROUP BY masterid
+),
+site_loc AS (
+  SELECT masterid, loc.lat AS latitude, loc.lon AS longitude, loc.county AS county FROM site_loc_pick
+),
+taxa AS (
+  SELECT DISTINCT st.masterid, t.otu, coalesce(t.captureprob, 0.0) AS captureprob
+  FROM taxa_expectations t JOIN stations st ON t.stationcode = st.stationid
+  WHERE st.masterid IS NOT NULL
+    AND st.masterid NOT IN ('FBLANK', 'F.BLK', '000NONPJ')
+    AND t.otu IS NOT NULL AND t.otu <> 'Unambiguous_NotAtRefCal'
+    AND st.masterid IN (SELECT masterid FROM scores)
+),
+taxa_loc AS (
+  SELECT t.*, l.latitude, l.longitude, l.county FROM taxa t LEFT JOIN site_loc l USING (masterid)
+)"""
+
+PREPARE_TAXA_SQL = f"""
+WITH {SCORES_CTE}, {TAXA_CTE}
+SELECT masterid, otu, captureprob, latitude, longitude, county FROM taxa_loc
+"""
+
+TARGETS_CTE = """
+targets AS (
+  SELECT DISTINCT masterid, nullif(channel_engineering_class, '') AS cls
+  FROM target_sites
+  WHERE nullif(channel_engineering_class, '') IS NOT NULL
+)"""
+
+CLEAN_TARGETS_SQL = f"""
+WITH {TARGETS_CTE}
+SELECT masterid, cls AS channel_engineering_class FROM targets
+"""
+
+# Brute force: the distance of every pair of profiled sites over the union of their taxa.
+COMPARATORS_CTE = f"""
+profile AS (
+  SELECT masterid, otu, max(captureprob) AS p FROM taxa WHERE captureprob >= 0.5 GROUP BY masterid, otu
+),
+loc AS (SELECT DISTINCT masterid, latitude, longitude, county FROM taxa_loc),
+psite AS (SELECT DISTINCT masterid FROM profile),
+pairs_all AS (
+  SELECT a.masterid AS site_a, b.masterid AS site_b FROM psite a, psite b WHERE a.masterid <> b.masterid
+),
+pair_otus AS (
+  SELECT pr.site_a, pr.site_b, o.otu FROM pairs_all pr
+  JOIN (SELECT masterid, otu FROM profile) o ON o.masterid = pr.site_a
+  UNION
+  SELECT pr.site_a, pr.site_b, o.otu FROM pairs_all pr
+  JOIN (SELECT masterid, otu FROM profile) o ON o.masterid = pr.site_b
+),
+dist AS (
+  SELECT po.site_a, po.site_b,
+         sum(abs(coalesce(pa.p, 0) - coalesce(pb.p, 0))) / sum(coalesce(pa.p, 0) + coalesce(pb.p, 0)) AS bc_dist
+  FROM pair_otus po
+  LEFT JOIN profile pa ON pa.masterid = po.site_a AND pa.otu = po.otu
+  LEFT JOIN profile pb ON pb.masterid = po.site_b AND pb.otu = po.otu
+  GROUP BY po.site_a, po.site_b
+),
+comparators AS (
+  SELECT d.site_a AS test_site, d.site_b AS comp_site, d.bc_dist,
+         CASE WHEN d.bc_dist <= 0.05 THEN 'Great' WHEN d.bc_dist <= 0.1 THEN 'Good'
+              WHEN d.bc_dist <= 0.2 THEN 'Mediocre' ELSE 'Poor' END AS comparator_quality,
+         la.latitude AS test_lat, la.longitude AS test_long,
+         lb.latitude AS comp_lat, lb.longitude AS comp_long, lb.county AS comp_county
+  FROM dist d
+  JOIN loc la ON la.masterid = d.site_a
+  JOIN loc lb ON lb.masterid = d.site_b
+  WHERE d.bc_dist <= 0.1
+    AND la.latitude IS NOT NULL AND la.longitude IS NOT NULL
+    AND lb.latitude IS NOT NULL AND lb.longitude IS NOT NULL AND lb.county IS NOT NULL
+    AND d.site_a IN (SELECT masterid FROM targets)
+    AND EXISTS (SELECT 1 FROM targets t JOIN channel_classes c ON c.channel_engineering_class = t.cls
+                WHERE t.masterid = d.site_a AND c.masterid = d.site_b)
+)"""
+
+SELECT_COMPARATORS_SQL = f"""
+WITH {SCORES_CTE}, {TAXA_CTE}, {TARGETS_CTE}, {COMPARATORS_CTE}
+SELECT * FROM comparators
+"""
