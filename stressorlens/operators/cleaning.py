@@ -85,3 +85,25 @@ def nonnegative(c: str) -> Column:
 def mean_if_complete(c: str) -> Column:
     """Mean that is NULL as soon as one contributing value is NULL."""
     return F.when(F.count(F.col(c)) == F.count(F.lit(1)), F.avg(F.col(c)))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (event keys may be NULL).
+
+    Spark plans null-safe equality as an ordinary hash or sort-merge join key.
+    Only inner, left and semi/anti joins are supported; the left keys are kept.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    renamed = {k: f"_r_{k}" for k in keys}
+    r = right
+    for k, v in renamed.items():
+        r = r.withColumnRenamed(k, v)
+    cond = None
+    for k, v in renamed.items():
+        term = left[k].eqNullSafe(r[v])
+        cond = term if cond is None else (cond & term)
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*renamed.values())

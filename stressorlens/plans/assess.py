@@ -43,6 +43,7 @@ from ..operators.similarity import (
     taxon_profiles,
 )
 from ..sources.raw import RawTables
+from ..operators.cleaning import join_null_safe
 from .prepare import (
     checked_catalogue,
     clean_classes,
@@ -221,7 +222,7 @@ class Assessment:
         if checks is None:
             return df.withColumn("_passing",
                                  F.coalesce(F.col("csci") > F.lit(self.config.reference_cut), F.lit(False)))
-        return (df.join(checks, list(TEST_EVENT), "left")
+        return (join_null_safe(df, checks, TEST_EVENT, "left")
                 .withColumn("_passing", ev.passing("csci", "check_value"))
                 .drop("check_value"))
 
@@ -454,7 +455,7 @@ class Assessment:
                        for m in MODULES]))
         scores = self.base.scores.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
                                          "collectionmethodcode", "csci")
-        rows = with_expectations(wide.join(scores, list(TEST_EVENT), "left"), self.base.sites,
+        rows = with_expectations(join_null_safe(wide, scores, TEST_EVENT, "left"), self.base.sites,
                                  self.base.expectations, "test_site", ("latitude", "longitude"))
         csci = F.col("csci")
         scape = F.when(csci >= F.col("qt10"), F.lit("Within or Above Expectation")).otherwise(F.lit("Below Expectation"))

@@ -65,6 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs store results: the shared checkpoint folder, else the warehouse folder."""
+    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    return f"{root.rstrip('/')}/stressorlens"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one job run under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/stressorlens/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one job run under :func:`output_root`."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
