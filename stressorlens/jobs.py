@@ -39,14 +39,25 @@ def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
+def stored_base_tables(raw: RawTables, folder: str) -> BaseTables:
+    """Prepares the base tables, stores them under ``folder`` and reads them back."""
+    refresh_base_tables_to(raw, folder)
+    stored = store.read_base_tables(raw.spark, folder)
+    return BaseTables(scores=stored["scores"], observations=stored["observations"], taxa=stored["taxa"],
+                      sites=stored["sites"], classes=stored["classes"],
+                      catalogue=P.checked_catalogue(raw.analyte_catalogue),
+                      expectations=raw.reach_expectations)
+
+
 def _assessment(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None = None,
                 targets: Targets | None = None) -> Assessment:
+    """An assessment over base tables stored for this run, with shared steps checkpointed."""
     raw = _raw(spark, tables_dir)
     config = config or AssessmentConfig()
-    base = BaseTables.from_raw(raw)
+    base = stored_base_tables(raw, f"{run_folder(spark, 'assessment')}/base")
     if targets is None:
         targets = targets_from_list(raw.target_sites, config.target_class)
-    return Assessment(base, targets, config)
+    return Assessment(base, targets, config, checkpoint=True)
 
 
 def default_region_hucs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,12 +19,18 @@ errors, hence a p-value near 1.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The grouped fit runs in Python workers.  Pickling this module's functions by
+# value lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MODEL_SCHEMA = ("test_site string, analytename string, b0 double, b1 double, "
                 "v00 double, v01 double, v11 double, p_value double, converged boolean")
 

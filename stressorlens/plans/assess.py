@@ -45,8 +45,10 @@ from ..operators.similarity import (
 from ..sources.raw import RawTables
 from ..operators.cleaning import join_null_safe
 from .prepare import (
+    catalogue_analytes,
     checked_catalogue,
     clean_classes,
+    complete_grid,
     prepare_observations,
     prepare_scores,
     prepare_sites,
@@ -168,12 +170,26 @@ def with_expectations(df: DataFrame, sites: DataFrame, expectations: DataFrame,
 
 
 class Assessment:
-    """Lazy DataFrames of one assessment run over all targets."""
+    """Lazy DataFrames of one assessment run over all targets.
+
+    With ``checkpoint=True`` the intermediates that several outputs share
+    (comparator pairs, target observations, the comparator pool and the
+    fitted models) are written once to the cluster's checkpoint folder.  That
+    cuts their lineage, so every later output starts from those files instead
+    of replanning and recomputing the chain from the base tables, and a lost
+    executor never forces a recomputation past them.
+    """
 
-    def __init__(self, base: BaseTables, targets: Targets, config: AssessmentConfig | None = None):
+    def __init__(self, base: BaseTables, targets: Targets, config: AssessmentConfig | None = None,
+                 checkpoint: bool = False):
         self.base = base
         self.targets = targets
         self.config = config or AssessmentConfig()
+        self.checkpoint = checkpoint
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialises a shared intermediate when checkpointing is on."""
+        return df.checkpoint(eager=True) if self.checkpoint else df
 
     # -- step 1: score check ------------------------------------------------
 
@@ -258,10 +274,11 @@ class Assessment:
                           F.col("longitude").alias("test_long"))
         cloc = loc.select(F.col("masterid").alias("comp_site"), F.col("latitude").alias("comp_lat"),
                           F.col("longitude").alias("comp_long"), F.col("county").alias("comp_county"))
-        return (pairs.join(tloc, "test_site", "inner").join(cloc, "comp_site", "inner")
-                .select("test_site", "comp_site", "bc_dist",
-                        quality_label(self.config.quality_cuts).alias("comparator_quality"),
-                        "test_lat", "test_long", "comp_lat", "comp_long", "comp_county"))
+        return self._keep(
+            pairs.join(tloc, "test_site", "inner").join(cloc, "comp_site", "inner")
+            .select("test_site", "comp_site", "bc_dist",
+                    quality_label(self.config.quality_cuts).alias("comparator_quality"),
+                    "test_lat", "test_long", "comp_lat", "comp_long", "comp_county"))
 
     # -- step 3: paired evidence -------------------------------------------
 
@@ -274,9 +291,9 @@ class Assessment:
         """Target observations with module and direction, in the test naming."""
         obs = (self.base.observations.join(self.targets.ids, "masterid", "left_semi")
                .join(self.catalogue, "analytename", "inner"))
-        return obs.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
-                          "collectionmethodcode", "analytename", "module", "direction",
-                          F.col("result").alias("test_result"), "unit", "csci")
+        return self._keep(obs.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
+                                     "collectionmethodcode", "analytename", "module", "direction",
+                                     F.col("result").alias("test_result"), "unit", "csci"))
 
     @cached_property
     def pool(self) -> DataFrame:
@@ -286,10 +303,11 @@ class Assessment:
             F.col("fieldreplicate").alias("comp_fr"), F.col("collectionmethodcode").alias("comp_method"),
             F.col("csci").alias("comp_csci"), "analytename",
             F.col("result").alias("comp_result"), F.col("unit").alias("comp_unit"))
-        return (self.comparators.select("test_site", "comp_site")
-                .join(comp_obs, "comp_site", "inner")
-                .withColumn("comp_csci_sampleid",
-                            event_sample_id("comp_site", "comp_date", "comp_fr", "comp_method")))
+        return self._keep(
+            self.comparators.select("test_site", "comp_site")
+            .join(comp_obs, "comp_site", "inner")
+            .withColumn("comp_csci_sampleid",
+                        event_sample_id("comp_site", "comp_date", "comp_fr", "comp_method")))
 
     _PAIR_COLUMNS = (*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit", "csci",
                      "comp_site", "comp_csci_sampleid", "comp_csci", "comp_result")
@@ -388,11 +406,12 @@ class Assessment:
                   .groupBy("test_site", "analytename", "x", "y")
                   .agg(F.count(F.lit(1)).cast("double").alias("w")))
         fitted = fit_models(points)
-        return (eligible.select("test_site", "analytename", F.col("n").cast("long").alias("n"))
-                .join(fitted, ["test_site", "analytename"], "left")
-                .select("test_site", "analytename", "n", "b0", "b1", "v00", "v01", "v11", "p_value",
-                        logit_threshold(0.6).alias("threshold_60"),
-                        logit_threshold(0.4).alias("threshold_40")))
+        return self._keep(
+            eligible.select("test_site", "analytename", F.col("n").cast("long").alias("n"))
+            .join(fitted, ["test_site", "analytename"], "left")
+            .select("test_site", "analytename", "n", "b0", "b1", "v00", "v01", "v11", "p_value",
+                    logit_threshold(0.6).alias("threshold_60"),
+                    logit_threshold(0.4).alias("threshold_40")))
 
     @cached_property
     def score_response(self) -> DataFrame:
@@ -479,7 +498,8 @@ class Assessment:
                                F.col("n_dates").alias("n_test_samples"))
         with_event = (self.targets.ids.join(self.base.scores.select("masterid"), "masterid", "left_semi")
                       .withColumnRenamed("masterid", "test_site"))
-        grid = with_event.crossJoin(self.catalogue.select("analytename", "module"))
+        grid = (complete_grid(with_event, catalogue_analytes(self.base.catalogue))
+                .join(self.catalogue.select("analytename", "module"), "analytename", "inner"))
         by_module = Window.partitionBy("test_site", "module")
         rows = (grid.join(comp, ["test_site", "analytename"], "left")
                 .join(test, ["test_site", "analytename"], "left")

@@ -9,8 +9,11 @@
 Chemistry is read once for the three lab feeds (algae, ions, field
 chemistry): the analyte, matrix and sample-type filters are plain predicates
 that Spark pushes into the Parquet scan, and only the needed columns are read.
-Averages are per visit (site, date) after removing repeated reports, so the
-shuffles are keyed on visit and analyte.
+Averages are per visit (site, date) after removing repeated reports.  The
+distinct step shuffles on all of (visit, replicates, analyte, result), so the
+many lab replicates of a hot logger station spread over many tasks; the mean
+is then combined map-side, and only one row per (visit, analyte) meets the
+scored-visit semi-join.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def prepare_scores(raw: RawTables) -> DataFrame:
 # lab chemistry feeds
 
 
-def _screened_chemistry(raw: RawTables, scores: DataFrame, spellings, matrix_words) -> DataFrame:
+def _screened_chemistry(raw: RawTables, spellings, matrix_words) -> DataFrame:
     chem = (raw.chemistry
             .select("stationcode", "sampledate", "matrixname", "fieldreplicate", "labreplicate",
                     "sampletypecode", "analytename", "unit", "result", "resqualcode")
@@ -79,8 +82,7 @@ def _screened_chemistry(raw: RawTables, scores: DataFrame, spellings, matrix_wor
     return (chem.transform(canonical_analytes, spellings)
             .transform(resolve_sites, raw.stations)
             .transform(drop_pseudo_sites)
-            .transform(with_visit_date)
-            .transform(keep_scored_visits, scores))
+            .transform(with_visit_date))
 
 
 def _lab_result(null_qualifier_keeps: bool) -> Column:
@@ -102,9 +104,9 @@ def _deduplicated_mean(rows: DataFrame, replicate_cols=("fieldreplicate", "labre
             .agg(F.avg("result").alias("result")))
 
 
-def algae_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def algae_rows(raw: RawTables) -> DataFrame:
     """Cleaned algal biomass rows (before averaging), in g/m2 or ug/cm2."""
-    chem = _screened_chemistry(raw, scores, ALGAE_SPELLINGS, ("benthic", "samplewater"))
+    chem = _screened_chemistry(raw, ALGAE_SPELLINGS, ("benthic", "samplewater"))
     unit = F.lower(F.col("unit"))
     factor = None
     for name, (mult, div) in ALGAE_UNIT_FACTORS.items():
@@ -129,13 +131,13 @@ def nonnegative_expr(c: Column) -> Column:
 def prepare_algae(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean ash-free dry mass (g/m2) and chlorophyll a (ug/cm2) per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    rows = algae_rows(raw, scores)
-    return _deduplicated_mean(rows, extra=("unit",)).select(*VISIT, "analytename", "result", "unit")
+    means = _deduplicated_mean(algae_rows(raw), extra=("unit",))
+    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "unit")
 
 
-def ion_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def ion_rows(raw: RawTables) -> DataFrame:
     """Cleaned chloride, sulfate and dissolved solids rows in mg/l."""
-    chem = _screened_chemistry(raw, scores, ION_SPELLINGS, ("samplewater",))
+    chem = _screened_chemistry(raw, ION_SPELLINGS, ("samplewater",))
     return (chem.withColumn("result", nonnegative_expr(_lab_result(True)))
             .where(F.col("result").isNotNull())
             .where(F.lower(F.col("unit")) == "mg/l")
@@ -145,13 +147,13 @@ def ion_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
 def prepare_ions(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean chloride, sulfate and total dissolved solids (mg/l) per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    rows = ion_rows(raw, scores)
-    return _deduplicated_mean(rows, extra=("unit",)).select(*VISIT, "analytename", "result", "unit")
+    means = _deduplicated_mean(ion_rows(raw), extra=("unit",))
+    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "unit")
 
 
-def field_primary_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def field_primary_rows(raw: RawTables) -> DataFrame:
     """Conductivity, oxygen and temperature from lab chemistry."""
-    chem = _screened_chemistry(raw, scores, FIELD_SPELLINGS, ("samplewater",))
+    chem = _screened_chemistry(raw, FIELD_SPELLINGS, ("samplewater",))
     scale = F.when(F.lower(F.col("unit")) == "ms/cm", F.lit(1000.0)).otherwise(F.lit(1.0))
     return (chem.withColumn("result", nonnegative_expr(_lab_result(False)))
             .where(F.col("result").isNotNull())
@@ -159,7 +161,7 @@ def field_primary_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
             .withColumn("source", F.lit("primary")))
 
 
-def field_fallback_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def field_fallback_rows(raw: RawTables) -> DataFrame:
     """Field-survey meter readings, in the same shape as the lab rows."""
     readings = (raw.field_readings
                 .select("stationcode", "sampledate", "matrixname", "replicate", "analytename", "result")
@@ -169,7 +171,6 @@ def field_fallback_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
             .transform(resolve_sites, raw.stations)
             .transform(drop_pseudo_sites)
             .transform(with_visit_date)
-            .transform(keep_scored_visits, scores)
             .withColumn("result", nonnegative_expr(parse_number("result")))
             .where(F.col("result").isNotNull())
             .withColumnRenamed("replicate", "fieldreplicate")
@@ -177,33 +178,33 @@ def field_fallback_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
             .withColumn("source", F.lit("fallback")))
 
 
-def field_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def field_rows(raw: RawTables) -> DataFrame:
     """Primary rows, plus fallback rows on visits with no primary row at all."""
-    primary = field_primary_rows(raw, scores)
+    primary = field_primary_rows(raw)
     cols = [*VISIT, "fieldreplicate", "labreplicate", "analytename", "result", "source"]
-    fallback = (field_fallback_rows(raw, scores)
-                .join(primary.select(*VISIT), list(VISIT), "left_anti"))
+    primary_visits = primary.select(*VISIT).distinct()
+    fallback = (field_fallback_rows(raw)
+                .join(primary_visits, list(VISIT), "left_anti"))
     return primary.select(*cols).unionByName(fallback.select(*cols))
 
 
 def prepare_field_chemistry(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean conductivity, dissolved oxygen and temperature per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    rows = field_rows(raw, scores)
-    return _deduplicated_mean(rows, extra=("source",)).select(*VISIT, "analytename", "result", "source")
+    means = _deduplicated_mean(field_rows(raw), extra=("source",))
+    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "source")
 
 
 # ---------------------------------------------------------------------------
 # nutrients and habitat
 
 
-def nutrient_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def nutrient_rows(raw: RawTables) -> DataFrame:
     """Wide nitrogen/phosphorus columns unpivoted to long rows, method-screened."""
     nut = (raw.nutrients
            .select("masterid", "sampledate", "total_n_mgl", "total_n_mgl_method",
                    "total_p_mgl", "total_p_mgl_method")
-           .transform(with_visit_date)
-           .transform(keep_scored_visits, scores))
+           .transform(with_visit_date))
     pairs = F.array(
         F.struct(F.lit("Nitrogen,Total").alias("analytename"),
                  F.col("total_n_mgl").alias("result"),
@@ -220,13 +221,13 @@ def nutrient_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
 def prepare_nutrients(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Total nitrogen and phosphorus (mg/l) per scored visit; any NULL makes the mean NULL."""
     scores = prepare_scores(raw) if scores is None else scores
-    return (nutrient_rows(raw, scores)
-            .groupBy(*VISIT, "analytename")
-            .agg(mean_if_complete("result").alias("result"))
-            .withColumn("unit", F.lit("mg/l")))
+    means = (nutrient_rows(raw)
+             .groupBy(*VISIT, "analytename")
+             .agg(mean_if_complete("result").alias("result")))
+    return keep_scored_visits(means, scores).withColumn("unit", F.lit("mg/l"))
 
 
-def habitat_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def habitat_rows(raw: RawTables) -> DataFrame:
     """Distinct reported values of the five habitat metrics per scored visit."""
     hab = (raw.habitat_metrics
            .select("stationcode", "sampledate", "variable", "result")
@@ -234,7 +235,6 @@ def habitat_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
     return (hab.transform(resolve_sites, raw.stations)
             .transform(drop_pseudo_sites)
             .transform(with_visit_date)
-            .transform(keep_scored_visits, scores)
             .select(*VISIT, F.col("variable").alias("analytename"), parse_number("result").alias("result"))
             .distinct())
 
@@ -242,9 +242,10 @@ def habitat_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
 def prepare_habitat(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean of the distinct values of each habitat metric per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    return (habitat_rows(raw, scores)
-            .groupBy(*VISIT, "analytename")
-            .agg(mean_if_complete("result").alias("result")))
+    means = (habitat_rows(raw)
+             .groupBy(*VISIT, "analytename")
+             .agg(mean_if_complete("result").alias("result")))
+    return keep_scored_visits(means, scores)
 
 
 # ---------------------------------------------------------------------------
@@ -298,26 +299,37 @@ def checked_catalogue(catalogue: DataFrame) -> DataFrame:
     return catalogue
 
 
+def catalogue_analytes(catalogue: DataFrame) -> list[str]:
+    """Distinct analyte names of the (size-checked) catalogue, sorted."""
+    rows = checked_catalogue(catalogue).select("analytename").distinct().collect()
+    return sorted(r["analytename"] for r in rows if r["analytename"] is not None)
+
+
+def complete_grid(events: DataFrame, analytes: list[str]) -> DataFrame:
+    """Each event once per analyte: a generator over a literal list, no join."""
+    names = F.array(*[F.lit(a) for a in analytes]) if analytes else F.array().cast("array<string>")
+    return events.withColumn("analytename", F.explode(names))
+
+
 def prepare_observations(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Every scored event times every catalogue analyte, with its visit result or NULL."""
     scores = prepare_scores(raw) if scores is None else scores
-    catalogue = checked_catalogue(raw.analyte_catalogue).select("analytename")
     events = scores.select(*EVENT, "csci")
-    grid = events.crossJoin(F.broadcast(catalogue))
+    grid = complete_grid(events, catalogue_analytes(raw.analyte_catalogue))
     return (grid.join(measurements(raw, scores), [*VISIT, "analytename"], "left")
             .select(*EVENT, "csci", "analytename", analyte_unit().alias("unit"), "result"))
 
 
-def dedupe_stage_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
+def dedupe_stage_rows(raw: RawTables) -> DataFrame:
     """Cleaned rows of the five feeds just before their per-visit mean."""
     cols = [*VISIT, "analytename", "result"]
     parts = [
-        algae_rows(raw, scores).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        ion_rows(raw, scores).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        field_rows(raw, scores).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        nutrient_rows(raw, scores).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
+        algae_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
+        ion_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
+        field_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
+        nutrient_rows(raw).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
                                           F.lit(None).cast("int").alias("labreplicate"), "analytename", "result"),
-        habitat_rows(raw, scores).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
+        habitat_rows(raw).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
                                          F.lit(None).cast("int").alias("labreplicate"), "analytename", "result"),
     ]
     out = parts[0]
@@ -329,7 +341,7 @@ def dedupe_stage_rows(raw: RawTables, scores: DataFrame) -> DataFrame:
 def audit_duplicates(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """(event, analyte) keys with more than one cleaned row before averaging."""
     scores = prepare_scores(raw) if scores is None else scores
-    rows = dedupe_stage_rows(raw, scores)
+    rows = dedupe_stage_rows(raw)
     per_visit = rows.groupBy(*VISIT, "analytename").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return (scores.select(*EVENT)
             .join(per_visit, list(VISIT), "inner")

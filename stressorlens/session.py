@@ -45,31 +45,25 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; it must be configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job outputs.
+
+    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a
+    local session, for instance) a folder under the session's warehouse folder
+    is used, and registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder of the cluster")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Uses the configured checkpoint folder; sets ``fallback`` only when none is set."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = spark.sparkContext.getCheckpointDir() or fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/stressorlens-checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs store results: the shared checkpoint folder, else the warehouse folder."""
-    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return f"{root.rstrip('/')}/stressorlens"
+    """Where jobs store results: a folder inside :func:`checkpoint_root`."""
+    return f"{checkpoint_root(spark)}/stressorlens"
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
