@@ -60,22 +60,32 @@ def _assessment(spark: SparkSession, tables_dir: str, config: AssessmentConfig |
     return Assessment(base, targets, config, checkpoint=True)
 
 
-def default_region_hucs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hydrologic units of the first listed target (by id): the default region."""
-    raw = _raw(spark, tables_dir)
-    sites = P.prepare_sites(raw)
-    first = (_clean_targets(raw.target_sites).select("masterid")
-             .agg(F.min("masterid").alias("masterid")))
-    return sites.join(first, "masterid", "left_semi").select("huc").where(F.col("huc").isNotNull()).distinct()
+def target_region_hucs(raw: RawTables, sites: DataFrame | None = None) -> DataFrame:
+    """The hydrologic units holding at least one listed target: the default region.
+
+    Assessing a region then covers every site of the units the target list
+    touches, so the region grows with the list and the data.
+    """
+    sites = P.prepare_sites(raw) if sites is None else sites
+    listed = _clean_targets(raw.target_sites).select("masterid")
+    return (sites.join(listed, "masterid", "left_semi")
+            .select("huc").where(F.col("huc").isNotNull()).distinct())
 
 
 # ---------------------------------------------------------------------------
 # preparation
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Stores one base table in a new run folder and returns it read back."""
+    path = f"{run_folder(spark, 'base')}/{name}"
+    store.write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def prepare_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One biological score per sampling event."""
-    return P.prepare_scores(_raw(spark, tables_dir))
+    """One biological score per sampling event; stores the scores base table."""
+    return _stored(spark, "scores", P.prepare_scores(_raw(spark, tables_dir)))
 
 
 def prepare_algae(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,15 +109,18 @@ def prepare_habitat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_taxa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.prepare_taxa(_raw(spark, tables_dir))
+    """Expected taxa of scored sites with location; stores the taxa base table."""
+    return _stored(spark, "taxa", P.prepare_taxa(_raw(spark, tables_dir)))
 
 
 def prepare_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.prepare_sites(_raw(spark, tables_dir))
+    """Sites with expected taxa; stores the sites base table."""
+    return _stored(spark, "sites", P.prepare_sites(_raw(spark, tables_dir)))
 
 
 def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.prepare_observations(_raw(spark, tables_dir))
+    """The complete event x analyte table; stores the observations base table."""
+    return _stored(spark, "observations", P.prepare_observations(_raw(spark, tables_dir)))
 
 
 def audit_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,9 +188,11 @@ def target_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.prepare_scores(raw).join(ids, "masterid", "left_semi")
 
 
-def targets_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def targets_by_region(spark: SparkSession, tables_dir: str, hucs=None) -> DataFrame:
+    """Sites in the given hydrologic units (default: the units of the listed targets)."""
     raw = _raw(spark, tables_dir)
-    return _targets_by_region(P.prepare_sites(raw), default_region_hucs(spark, tables_dir))
+    sites = P.prepare_sites(raw)
+    return _targets_by_region(sites, target_region_hucs(raw, sites) if hucs is None else hucs)
 
 
 def check_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,13 +308,22 @@ def map_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.map_features(R.latest_module_summary(_assessment(spark, tables_dir).module_summary))
 
 
-def drilldown_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drill-down of the first indexed (site, sample, module, line), by sort order."""
+def drilldown_points(spark: SparkSession, tables_dir: str, site: str | None = None, sampleid: str | None = None,
+                     module: str | None = None, loe: str | None = None) -> DataFrame:
+    """Comparator points behind one sample's label for one module and line.
+
+    Without parameters it opens the first co-occurrence entry of the evidence
+    index (by site, sample, module): co-occurrence rows exist only where a
+    better-scoring comparator event does, so that drill-down has points.
+    """
     a = _assessment(spark, tables_dir)
-    first = (R.evidence_index(a).orderBy("test_site", "sampleid", "module", "loe").first())
-    if first is None:
-        return R.drilldown_points(a, "", "", "", "")
-    return R.drilldown_points(a, first["test_site"], first["sampleid"], first["module"], first["loe"])
+    if site is None:
+        first = (R.evidence_index(a).where(F.col("loe") == R.LOE_SCO)
+                 .orderBy("test_site", "sampleid", "module").first())
+        if first is None:
+            return R.drilldown_points(a, "", "", "", "")
+        site, sampleid, module, loe = first["test_site"], first["sampleid"], first["module"], first["loe"]
+    return R.drilldown_points(a, site, sampleid, module, loe)
 
 
 def publish_layer_changes(spark: SparkSession, tables_dir: str, delete_missing: bool = False) -> DataFrame:
@@ -375,10 +399,14 @@ def assess_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assess(spark, tables_dir)
 
 
-def assess_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assesses every site of the default region (no class matching)."""
+def assess_region(spark: SparkSession, tables_dir: str, hucs=None) -> DataFrame:
+    """Assesses every site of a set of hydrologic units (no class matching).
+
+    ``hucs`` defaults to the units holding the listed targets.
+    """
     raw = _raw(spark, tables_dir)
-    targets = region_targets(P.prepare_sites(raw), default_region_hucs(spark, tables_dir))
+    sites = P.prepare_sites(raw)
+    targets = region_targets(sites, target_region_hucs(raw, sites) if hucs is None else hucs)
     return assess(spark, tables_dir, targets=targets)
 
 
@@ -436,15 +464,25 @@ def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
 
+def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the per-site reports of an assessment, then consolidates their monitoring rows."""
+    root = run_folder(spark, "reports")
+    write_reports(_assessment(spark, tables_dir), root)
+    return merge_report_tree(spark, root)
+
+
+MONITORING_REPORT_SCHEMA = (
+    "analytename string, module string, n_comp_samples bigint, n_test_samples bigint, "
+    "n_test_samples_module bigint, comp_analyte_priority string, comp_analyte_priority_note string, "
+    "test_priority string, test_priority_note string, test_site string")
+
+
 def merge_report_tree(spark: SparkSession, report_root: str) -> DataFrame:
     """Monitoring rows of a report tree with their source file, in the monitoring columns."""
-    df = store.merge_reports(spark, report_root, "monitoring")
-    cols = ["test_site", "analytename", "module", "n_comp_samples", "n_test_samples", "n_test_samples_module",
-            "comp_analyte_priority", "comp_analyte_priority_note", "test_priority", "test_priority_note"]
-    present = set(df.columns)
-    return df.select(*[(F.col(c) if c in present else F.lit(None)).alias(c) for c in cols],
-                     F.col("test_site").cast("string").alias("_site"), "source_file") \
-        .withColumn("test_site", F.col("_site")).drop("_site")
+    df = store.merge_reports(spark, report_root, MONITORING_REPORT_SCHEMA, "monitoring")
+    return df.select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
+                     "n_test_samples_module", "comp_analyte_priority", "comp_analyte_priority_note",
+                     "test_priority", "test_priority_note", "source_file")
 
 
 def stream_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

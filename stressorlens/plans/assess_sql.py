@@ -1,69 +1,14 @@
-"""Plain-SQL statements of what several jobs return, for DuckDB.
+"""Plain-SQL statements of what the assessment jobs return, for DuckDB.
 
 They restate the job definitions in SQL over the raw tables (registered as
-views under their table names) so that tests can compare the Spark plans
+views under their table names), so that tests can compare the Spark plans
 with an independent formulation.  They are written for clarity, not speed:
-the comparator query, for instance, compares every pair of sites.
+the comparator statement, for instance, compares every pair of sites.
 """
 
 from __future__ import annotations
 
-# Sample timestamps as UTC calendar dates.
-_UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
-
-SCORES_CTE = f"""
-score_rows AS (
-  SELECT st.masterid, {_UTC_DATE.format(c='b.sampledate')} AS sampledate, b.fieldreplicate,
-         b.collectionmethodcode, b.csci, b.stationcode
-  FROM bio_scores b JOIN stations st ON b.stationcode = st.stationid
-  WHERE st.masterid IS NOT NULL
-),
-score_counted AS (
-  SELECT *, count(*) OVER (PARTITION BY masterid, sampledate, fieldreplicate, collectionmethodcode) AS n_rows
-  FROM score_rows
-),
-score_kept AS (
-  SELECT * FROM score_counted
-  WHERE n_rows = 1 OR (strpos(stationcode, 'SMCR8') = 0 AND csci IS NOT NULL)
-),
-scores AS (
-  SELECT masterid, sampledate, fieldreplicate, collectionmethodcode,
-         max(csci) AS csci
-  FROM score_kept
-  GROUP BY masterid, sampledate, fieldreplicate, collectionmethodcode
-)"""
-
-PREPARE_SCORES_SQL = f"""
-WITH {SCORES_CTE}
-SELECT masterid, sampledate, fieldreplicate, collectionmethodcode, csci
-FROM scores
-"""
-
-TAXA_CTE = f"""
-site_loc_pick AS (
-  SELECT masterid, arg_min({{'lat': latitude, 'lon': longitude, 'county': county}},
-                           (stationid <> masterid, stationid)) AS loc
-  FROM stations WHERE masterid IS NOT NULL GROUP BY masterid
-),
-site_loc AS (
-  SELECT masterid, loc.lat AS latitude, loc.lon AS longitude, loc.county AS county FROM site_loc_pick
-),
-taxa AS (
-  SELECT DISTINCT st.masterid, t.otu, coalesce(t.captureprob, 0.0) AS captureprob
-  FROM taxa_expectations t JOIN stations st ON t.stationcode = st.stationid
-  WHERE st.masterid IS NOT NULL
-    AND st.masterid NOT IN ('FBLANK', 'F.BLK', '000NONPJ')
-    AND t.otu IS NOT NULL AND t.otu <> 'Unambiguous_NotAtRefCal'
-    AND st.masterid IN (SELECT masterid FROM scores)
-),
-taxa_loc AS (
-  SELECT t.*, l.latitude, l.longitude, l.county FROM taxa t LEFT JOIN site_loc l USING (masterid)
-)"""
-
-PREPARE_TAXA_SQL = f"""
-WITH {SCORES_CTE}, {TAXA_CTE}
-SELECT masterid, otu, captureprob, latitude, longitude, county FROM taxa_loc
-"""
+from .prepare_sql import SCORES_CTE, TAXA_CTE
 
 TARGETS_CTE = """
 targets AS (
@@ -72,7 +17,7 @@ targets AS (
   WHERE nullif(channel_engineering_class, '') IS NOT NULL
 )"""
 
-CLEAN_TARGETS_SQL = f"""
+LISTED_TARGETS = f"""
 WITH {TARGETS_CTE}
 SELECT masterid, cls AS channel_engineering_class FROM targets
 """
@@ -119,7 +64,7 @@ comparators AS (
                 WHERE t.masterid = d.site_a AND c.masterid = d.site_b)
 )"""
 
-SELECT_COMPARATORS_SQL = f"""
+SIMILAR_SITES = f"""
 WITH {SCORES_CTE}, {TAXA_CTE}, {TARGETS_CTE}, {COMPARATORS_CTE}
 SELECT * FROM comparators
 """

@@ -179,21 +179,39 @@ def response_curves(a: Assessment, points: int = CURVE_POINTS, z: float = Z_80)
                        expit(eta + F.lit(z) * s).alias("upper"))
 
 
-def number_report_rows(module_summary: DataFrame) -> DataFrame:
-    """Stable 1-based ids ordered by site, event and reach.
-
-    Rows are numbered within each site, and each site gets an offset from the
-    running total of the preceding sites' row counts, so the only global step
-    is over one small row per site, never over all report rows.
+def number_rows(df: DataFrame, order_cols, id_col: str = "objectid") -> DataFrame:
+    """Adds a gap-free 1-based ``id_col`` in the order of ``order_cols`` (ascending, NULLs last).
+
+    The rows are range-partitioned and sorted on the order columns, then
+    checkpointed, which fixes every partition's contents.  Each partition's
+    row count (one small row per partition, never per data row) gives its
+    offset, and a row's id is its partition's offset plus its position in
+    the partition.  No step sends all rows, or all sites, through one task.
     """
-    order_cols = [F.col(c).asc_nulls_last() for c in (*TEST_EVENT, "comid")]
-    in_site = Window.partitionBy("test_site").orderBy(*order_cols)
-    counts = module_summary.groupBy("test_site").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col("test_site").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("test_site", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = module_summary.withColumn("_rn", F.row_number().over(in_site))
-    return (numbered.join(offsets, "test_site", "inner")
-            .select((F.col("_offset") + F.col("_rn")).cast("long").alias("objectid"), *TEST_EVENT, "comid"))
+    spark = df.sparkSession
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    ordered = (df.repartitionByRange(*order)
+               .sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets, "_pid int, _offset long")
+    position = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ordered.join(F.broadcast(offset_table), "_pid", "inner")
+            .withColumn(id_col, (F.col("_offset") + position + F.lit(1)).cast("long"))
+            .drop("_pid", "_pos", "_offset"))
+
+
+def number_report_rows(module_summary: DataFrame) -> DataFrame:
+    """Stable 1-based ids of the module-summary rows, ordered by site, event and reach."""
+    keys = [*TEST_EVENT, "comid"]
+    return number_rows(module_summary.select(*keys), keys).select("objectid", *keys)
 
 
 def map_features(latest: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def write_report(df: DataFrame, root: str, report: str, sort_cols=("test_site",
 
 
 def _read_report(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """One report of a tree, or None when the report has no folder yet."""
+    """The site column of one report of a tree, or None when the report has no folder yet."""
     try:
-        return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/report={name}")
+        return spark.read.schema("test_site string").parquet(f"{root.rstrip('/')}/report={name}")
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -96,11 +96,19 @@ def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finished_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Sites whose module-summary report partition exists in a report tree."""
-    ms = _read_report(spark, root, "module_summary")
-    if ms is None:
-        return spark.createDataFrame([], "masterid string")
-    return ms.select(F.col("test_site").cast("string").alias("masterid")).distinct()
+    """Sites whose module-summary report partition exists in a report tree.
+
+    The site folders are read with ``test_site`` as text, so ids that look
+    like numbers keep their exact spelling.
+    """
+    try:
+        ms = (spark.read.schema("test_site string")
+              .parquet(f"{root.rstrip('/')}/report=module_summary"))
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], "masterid string")
+        raise
+    return ms.select(F.col("test_site").alias("masterid")).distinct()
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -117,16 +125,17 @@ def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", False).csv(path))
 
 
-def merge_reports(spark: SparkSession, root: str, report: str = "monitoring") -> DataFrame:
+def merge_reports(spark: SparkSession, root: str, schema: str, report: str = "monitoring") -> DataFrame:
     """All rows of one report kind across a report tree, with their source file.
 
-    Columns are matched by name across files (missing ones are NULL); files
-    that are not Parquet are ignored and unreadable Parquet files skipped.
+    ``schema`` lists the report's columns (including ``test_site``, read from
+    the site folders as text).  Columns are matched by name across files, a
+    column missing in a file is NULL there, files that are not Parquet are
+    ignored and unreadable Parquet files are skipped.
     """
     df = (spark.read
-          .option("mergeSchema", True)
+          .schema(schema)
           .option("ignoreCorruptFiles", True)
           .option("pathGlobFilter", "*.parquet")
-          .option("basePath", root)
           .parquet(f"{root.rstrip('/')}/report={report}"))
     return df.withColumn("source_file", F.col("_metadata.file_name"))
