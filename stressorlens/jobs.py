@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import AssessmentConfig
-from .operators.cleaning import EVENT
+from .operators.cleaning import EVENT, fraction_class
 from .plans import prepare as P
 from .plans import reports as R
 from .plans.assess import (
@@ -130,14 +130,8 @@ def audit_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraction class of each (analyte spelling, fraction) reported in lab chemistry."""
     chem = _raw(spark, tables_dir).chemistry
-    name, frac = F.col("analytename"), F.col("fractionname")
-    cls = None
-    for word in ("Dissolved", "Particulate", "Total", "Not Recorded"):
-        cond = F.coalesce(F.instr(name, word) > 0, F.lit(False)) | F.coalesce(F.instr(frac, word) > 0, F.lit(False))
-        cls = F.when(cond, F.lit(word.lower())) if cls is None else cls.when(cond, F.lit(word.lower()))
-    cls = cls.when(F.coalesce(F.instr(frac, "None") > 0, F.lit(False)), F.lit("not recorded")).otherwise(F.lit("error"))
     return (chem.groupBy("analytename", "fractionname").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-            .select("analytename", "fractionname", cls.alias("fraction_class"), "rows"))
+            .select("analytename", "fractionname", fraction_class().alias("fraction_class"), "rows"))
 
 
 def clean_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:

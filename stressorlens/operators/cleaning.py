@@ -77,6 +77,25 @@ def canonical_analytes(df: DataFrame, spellings: Mapping[str, str], raw_col: str
             .withColumn(raw_col, mapped))
 
 
+# Fraction words, in the order they are looked for.
+FRACTION_WORDS = ("Dissolved", "Particulate", "Total", "Not Recorded")
+
+
+def fraction_class(name_col: str = "analytename", fraction_col: str = "fractionname") -> Column:
+    """First fraction word found in the raw analyte name, else in the fraction name (case-sensitive).
+
+    Returned in lower case; a fraction name containing 'None' is 'not recorded';
+    anything else is 'error'.
+    """
+    name, frac = F.col(name_col), F.col(fraction_col)
+    expr = None
+    for word in FRACTION_WORDS:
+        found = F.coalesce(F.instr(name, word) > 0, F.lit(False)) | F.coalesce(F.instr(frac, word) > 0, F.lit(False))
+        expr = F.when(found, F.lit(word.lower())) if expr is None else expr.when(found, F.lit(word.lower()))
+    return (expr.when(F.coalesce(F.instr(frac, "None") > 0, F.lit(False)), F.lit("not recorded"))
+            .otherwise(F.lit("error")))
+
+
 def nonnegative(c: str) -> Column:
     """Negative results become 0; NULL stays NULL (unlike greatest(x, 0))."""
     return F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c))
