@@ -70,19 +70,30 @@ def prepare_scores(raw: RawTables) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # lab chemistry feeds
+#
+# Algae, ions and lab field chemistry come from the same chemistry table with
+# disjoint analyte spellings.  They are cleaned in one pass: one scan with the
+# union of the spellings pushed into the reader, one join to the station
+# lookup, one distinct and one mean.  Each row carries its feed, and the
+# per-feed rules (matrix words, the NULL-qualifier rule, unit rules) are
+# column expressions chosen by that tag.
+
+# (feed, raw spellings, matrix words)
+LAB_FEEDS = (
+    ("algae", ALGAE_SPELLINGS, ("benthic", "samplewater")),
+    ("ion", ION_SPELLINGS, ("samplewater",)),
+    ("field", FIELD_SPELLINGS, ("samplewater",)),
+)
+LAB_FEED_NAMES = tuple(f for f, _, _ in LAB_FEEDS)
+REPLICATES = ("fieldreplicate", "labreplicate")
 
 
-def _screened_chemistry(raw: RawTables, spellings, matrix_words) -> DataFrame:
-    chem = (raw.chemistry
-            .select("stationcode", "sampledate", "matrixname", "fieldreplicate", "labreplicate",
-                    "sampletypecode", "analytename", "unit", "result", "resqualcode")
-            .where(F.col("analytename").isin(*sorted(spellings)))
-            .where(F.coalesce(contains_any("matrixname", matrix_words), F.lit(False)))
-            .where(sample_type_ok()))
-    return (chem.transform(canonical_analytes, spellings)
-            .transform(resolve_sites, raw.stations)
-            .transform(drop_pseudo_sites)
-            .transform(with_visit_date))
+def _case(pairs, default=None) -> Column:
+    """CASE WHEN cond THEN value ... over (condition, value) pairs."""
+    expr = None
+    for cond, value in pairs:
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr if default is None else expr.otherwise(default)
 
 
 def _lab_result(null_qualifier_keeps: bool) -> Column:
@@ -95,104 +106,129 @@ def _lab_result(null_qualifier_keeps: bool) -> Column:
     return value
 
 
-def _deduplicated_mean(rows: DataFrame, replicate_cols=("fieldreplicate", "labreplicate"),
-                       extra=()) -> DataFrame:
-    """Distinct (visit, replicates, analyte, result), then the mean per (visit, analyte)."""
-    keys = [*VISIT, *replicate_cols, "analytename", "result", *extra]
-    distinct = rows.select(*keys).distinct()
-    return (distinct.groupBy(*VISIT, "analytename", *extra)
-            .agg(F.avg("result").alias("result")))
+def nonnegative_expr(c: Column) -> Column:
+    return F.when(c < 0, F.lit(0.0)).otherwise(c)
+
 
+def _unit_factor(feed: Column) -> Column:
+    """(mult, div) turning a row's result into its reporting unit; NULL drops the row.
 
-def algae_rows(raw: RawTables) -> DataFrame:
-    """Cleaned algal biomass rows (before averaging), in g/m2 or ug/cm2."""
-    chem = _screened_chemistry(raw, ALGAE_SPELLINGS, ("benthic", "samplewater"))
+    Algae: area units to g/m2.  Ions: only mg/l is accepted.  Field: mS/cm
+    results are scaled to uS/cm, every other unit passes unchanged.
+    """
     unit = F.lower(F.col("unit"))
-    factor = None
-    for name, (mult, div) in ALGAE_UNIT_FACTORS.items():
-        cond = unit == F.lit(name)
-        term = F.struct(F.lit(mult).alias("mult"), F.lit(div).alias("div"))
-        factor = F.when(cond, term) if factor is None else factor.when(cond, term)
+
+    def factor(mult: float, div: float) -> Column:
+        return F.struct(F.lit(mult).alias("mult"), F.lit(div).alias("div"))
+
+    algae = _case([(unit == F.lit(name), factor(m, d)) for name, (m, d) in ALGAE_UNIT_FACTORS.items()])
+    ion = F.when(unit == "mg/l", factor(1.0, 1.0))
+    field = F.when(unit == "ms/cm", factor(1000.0, 1.0)).otherwise(factor(1.0, 1.0))
+    return _case([(feed == "algae", algae), (feed == "ion", ion), (feed == "field", field)])
+
+
+def lab_rows(raw: RawTables, feeds=LAB_FEED_NAMES) -> DataFrame:
+    """Cleaned lab chemistry rows of the chosen feeds, before de-duplication.
+
+    Columns: visit, replicates, catalogue analytename, result (reporting
+    unit), unit and feed.  Rows outside the sample-type screen, with an
+    unusable result or an unaccepted unit, of pseudo-sites or of unknown
+    stations are gone.
+    """
+    chosen = [f for f in LAB_FEEDS if f[0] in feeds]
+    spellings = {raw_name: name for _, sp, _ in chosen for raw_name, name in sp.items()}
+    name = F.col("analytename")
+    feed = _case([(name.isin(*sorted(sp)), F.lit(tag)) for tag, sp, _ in chosen])
+    matrix_ok = _case([(F.col("feed") == tag, F.coalesce(contains_any("matrixname", words), F.lit(False)))
+                       for tag, _, words in chosen], F.lit(False))
+    result = F.when(F.col("feed") == "field", _lab_result(False)).otherwise(_lab_result(True))
+    chem = (raw.chemistry
+            .select("stationcode", "sampledate", "matrixname", *REPLICATES, "sampletypecode",
+                    "analytename", "unit", "result", "resqualcode")
+            .where(name.isin(*sorted(spellings)))
+            .withColumn("feed", feed)
+            .where(matrix_ok & sample_type_ok())
+            .transform(canonical_analytes, spellings)
+            .withColumn("result", nonnegative_expr(result))
+            .withColumn("_f", _unit_factor(F.col("feed")))
+            .where(F.col("result").isNotNull() & F.col("_f").isNotNull()))
     is_chl = F.col("analytename") == "Chlorophyll a"
     scaled = F.col("result") * F.col("_f.mult") / F.col("_f.div")
-    return (chem.withColumn("result", nonnegative_expr(_lab_result(True)))
-            .where(F.col("result").isNotNull())
-            .withColumn("_f", factor)
-            .where(F.col("_f").isNotNull())
-            .withColumn("result", F.when(is_chl, scaled * F.lit(CHLOROPHYLL_FROM_G_M2)).otherwise(scaled))
-            .withColumn("unit", F.when(is_chl, F.lit("ug/cm2")).otherwise(F.lit("g/m2")))
-            .drop("_f"))
+    out_unit = _case([(F.col("feed") == "ion", F.lit("mg/l")),
+                      ((F.col("feed") == "algae") & is_chl, F.lit("ug/cm2")),
+                      (F.col("feed") == "algae", F.lit("g/m2"))])
+    return (chem.withColumn("result", F.when((F.col("feed") == "algae") & is_chl,
+                                             scaled * F.lit(CHLOROPHYLL_FROM_G_M2)).otherwise(scaled))
+            .withColumn("unit", out_unit)
+            .transform(resolve_sites, raw.stations)
+            .transform(drop_pseudo_sites)
+            .transform(with_visit_date)
+            .select(*VISIT, *REPLICATES, "analytename", "result", "unit", "feed"))
 
 
-def nonnegative_expr(c: Column) -> Column:
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)
+def _deduplicated_mean(rows: DataFrame, extra=()) -> DataFrame:
+    """Distinct (visit, replicates, analyte, result), then the mean per (visit, analyte).
+
+    The distinct step is keyed on all of those columns, so one visit's many
+    replicates spread over many tasks; the mean is then combined map-side.
+    """
+    keys = [*VISIT, *REPLICATES, "analytename", "result", *extra]
+    distinct = rows.select(*keys).distinct()
+    return (distinct.groupBy(*VISIT, "analytename", *extra)
+            .agg(F.avg("result").alias("result")))
+
+
+def lab_means(raw: RawTables, feeds=LAB_FEED_NAMES) -> DataFrame:
+    """Mean per (visit, analyte) of the chosen lab feeds, for all visits."""
+    return _deduplicated_mean(lab_rows(raw, feeds), extra=("unit", "feed"))
 
 
 def prepare_algae(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean ash-free dry mass (g/m2) and chlorophyll a (ug/cm2) per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    means = _deduplicated_mean(algae_rows(raw), extra=("unit",))
-    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "unit")
-
-
-def ion_rows(raw: RawTables) -> DataFrame:
-    """Cleaned chloride, sulfate and dissolved solids rows in mg/l."""
-    chem = _screened_chemistry(raw, ION_SPELLINGS, ("samplewater",))
-    return (chem.withColumn("result", nonnegative_expr(_lab_result(True)))
-            .where(F.col("result").isNotNull())
-            .where(F.lower(F.col("unit")) == "mg/l")
-            .withColumn("unit", F.lit("mg/l")))
+    return keep_scored_visits(lab_means(raw, ("algae",)), scores).select(*VISIT, "analytename", "result", "unit")
 
 
 def prepare_ions(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean chloride, sulfate and total dissolved solids (mg/l) per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    means = _deduplicated_mean(ion_rows(raw), extra=("unit",))
-    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "unit")
-
-
-def field_primary_rows(raw: RawTables) -> DataFrame:
-    """Conductivity, oxygen and temperature from lab chemistry."""
-    chem = _screened_chemistry(raw, FIELD_SPELLINGS, ("samplewater",))
-    scale = F.when(F.lower(F.col("unit")) == "ms/cm", F.lit(1000.0)).otherwise(F.lit(1.0))
-    return (chem.withColumn("result", nonnegative_expr(_lab_result(False)))
-            .where(F.col("result").isNotNull())
-            .withColumn("result", F.col("result") * scale)
-            .withColumn("source", F.lit("primary")))
+    return keep_scored_visits(lab_means(raw, ("ion",)), scores).select(*VISIT, "analytename", "result", "unit")
 
 
 def field_fallback_rows(raw: RawTables) -> DataFrame:
-    """Field-survey meter readings, in the same shape as the lab rows."""
+    """Field-survey meter readings, in the shape of the lab rows (no unit change)."""
     readings = (raw.field_readings
                 .select("stationcode", "sampledate", "matrixname", "replicate", "analytename", "result")
                 .where(F.col("analytename").isin(*sorted(FALLBACK_FIELD_SPELLINGS)))
                 .where(F.coalesce(F.instr(F.col("matrixname"), "samplewater") > 0, F.lit(False))))
     return (readings.transform(canonical_analytes, FALLBACK_FIELD_SPELLINGS)
+            .withColumn("result", nonnegative_expr(parse_number("result")))
+            .where(F.col("result").isNotNull())
             .transform(resolve_sites, raw.stations)
             .transform(drop_pseudo_sites)
             .transform(with_visit_date)
-            .withColumn("result", nonnegative_expr(parse_number("result")))
-            .where(F.col("result").isNotNull())
-            .withColumnRenamed("replicate", "fieldreplicate")
-            .withColumn("labreplicate", F.lit(1))
-            .withColumn("source", F.lit("fallback")))
+            .select(*VISIT, F.col("replicate").alias("fieldreplicate"), F.lit(1).alias("labreplicate"),
+                    "analytename", "result"))
+
 
+def fallback_rows(raw: RawTables, primary_field: DataFrame) -> DataFrame:
+    """Fallback readings of visits where ``primary_field`` (lab field chemistry) has no row."""
+    visits = primary_field.select(*VISIT).distinct()
+    return field_fallback_rows(raw).join(visits, list(VISIT), "left_anti")
 
-def field_rows(raw: RawTables) -> DataFrame:
-    """Primary rows, plus fallback rows on visits with no primary row at all."""
-    primary = field_primary_rows(raw)
-    cols = [*VISIT, "fieldreplicate", "labreplicate", "analytename", "result", "source"]
-    primary_visits = primary.select(*VISIT).distinct()
-    fallback = (field_fallback_rows(raw)
-                .join(primary_visits, list(VISIT), "left_anti"))
-    return primary.select(*cols).unionByName(fallback.select(*cols))
+
+def field_means(raw: RawTables) -> DataFrame:
+    """Mean conductivity, oxygen and temperature per visit, with their source."""
+    primary = lab_means(raw, ("field",))
+    fallback = _deduplicated_mean(fallback_rows(raw, primary))
+    return (primary.select(*VISIT, "analytename", "result", F.lit("primary").alias("source"))
+            .unionByName(fallback.select(*VISIT, "analytename", "result", F.lit("fallback").alias("source"))))
 
 
 def prepare_field_chemistry(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean conductivity, dissolved oxygen and temperature per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    means = _deduplicated_mean(field_rows(raw), extra=("source",))
-    return keep_scored_visits(means, scores).select(*VISIT, "analytename", "result", "source")
+    return keep_scored_visits(field_means(raw), scores).select(*VISIT, "analytename", "result", "source")
 
 
 # ---------------------------------------------------------------------------
@@ -218,13 +254,17 @@ def nutrient_rows(raw: RawTables) -> DataFrame:
             .drop("keep"))
 
 
+def nutrient_means(raw: RawTables) -> DataFrame:
+    """Mean nitrogen and phosphorus per visit; any NULL replicate makes the mean NULL."""
+    return (nutrient_rows(raw)
+            .groupBy(*VISIT, "analytename")
+            .agg(mean_if_complete("result").alias("result")))
+
+
 def prepare_nutrients(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Total nitrogen and phosphorus (mg/l) per scored visit; any NULL makes the mean NULL."""
     scores = prepare_scores(raw) if scores is None else scores
-    means = (nutrient_rows(raw)
-             .groupBy(*VISIT, "analytename")
-             .agg(mean_if_complete("result").alias("result")))
-    return keep_scored_visits(means, scores).withColumn("unit", F.lit("mg/l"))
+    return keep_scored_visits(nutrient_means(raw), scores).withColumn("unit", F.lit("mg/l"))
 
 
 def habitat_rows(raw: RawTables) -> DataFrame:
@@ -239,13 +279,17 @@ def habitat_rows(raw: RawTables) -> DataFrame:
             .distinct())
 
 
+def habitat_means(raw: RawTables) -> DataFrame:
+    """Mean of the distinct values of each habitat metric per visit; a NULL value makes it NULL."""
+    return (habitat_rows(raw)
+            .groupBy(*VISIT, "analytename")
+            .agg(mean_if_complete("result").alias("result")))
+
+
 def prepare_habitat(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Mean of the distinct values of each habitat metric per scored visit."""
     scores = prepare_scores(raw) if scores is None else scores
-    means = (habitat_rows(raw)
-             .groupBy(*VISIT, "analytename")
-             .agg(mean_if_complete("result").alias("result")))
-    return keep_scored_visits(means, scores)
+    return keep_scored_visits(habitat_means(raw), scores)
 
 
 # ---------------------------------------------------------------------------
@@ -253,18 +297,18 @@ def prepare_habitat(raw: RawTables, scores: DataFrame | None = None) -> DataFram
 
 
 def measurements(raw: RawTables, scores: DataFrame) -> DataFrame:
-    """Union of the five cleaned feeds, one row per (visit, analyte), plausibility-screened."""
-    feeds = [
-        prepare_algae(raw, scores),
-        prepare_ions(raw, scores),
-        prepare_field_chemistry(raw, scores),
-        prepare_nutrients(raw, scores),
-        prepare_habitat(raw, scores),
-    ]
-    union = feeds[0].select(*MEASUREMENT_COLUMNS)
-    for f in feeds[1:]:
-        union = union.unionByName(f.select(*MEASUREMENT_COLUMNS))
-    return union.where(~F.coalesce(implausible(), F.lit(False)))
+    """One row per scored (visit, analyte) of the five cleaned feeds, plausibility-screened.
+
+    The three lab feeds share one pass over chemistry; the scored-visit
+    filter is one semi-join on the union of the per-visit means.
+    """
+    lab = lab_means(raw)
+    fallback = _deduplicated_mean(fallback_rows(raw, lab.where(F.col("feed") == "field")))
+    union = (lab.select(*MEASUREMENT_COLUMNS)
+             .unionByName(fallback.select(*MEASUREMENT_COLUMNS))
+             .unionByName(nutrient_means(raw).select(*MEASUREMENT_COLUMNS))
+             .unionByName(habitat_means(raw).select(*MEASUREMENT_COLUMNS)))
+    return keep_scored_visits(union.where(~F.coalesce(implausible(), F.lit(False))), scores)
 
 
 def implausible() -> Column:
@@ -322,20 +366,19 @@ def prepare_observations(raw: RawTables, scores: DataFrame | None = None) -> Dat
 
 def dedupe_stage_rows(raw: RawTables) -> DataFrame:
     """Cleaned rows of the five feeds just before their per-visit mean."""
-    cols = [*VISIT, "analytename", "result"]
+    cols = [*VISIT, *REPLICATES, "analytename", "result"]
+    no_replicates = [F.lit(None).cast("int").alias(c) for c in REPLICATES]
+    lab = lab_rows(raw)
     parts = [
-        algae_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        ion_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        field_rows(raw).select(*VISIT, "fieldreplicate", "labreplicate", "analytename", "result").distinct(),
-        nutrient_rows(raw).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
-                                          F.lit(None).cast("int").alias("labreplicate"), "analytename", "result"),
-        habitat_rows(raw).select(*VISIT, F.lit(None).cast("int").alias("fieldreplicate"),
-                                         F.lit(None).cast("int").alias("labreplicate"), "analytename", "result"),
+        lab.select(*cols).distinct(),
+        fallback_rows(raw, lab.where(F.col("feed") == "field")).select(*cols).distinct(),
+        nutrient_rows(raw).select(*VISIT, *no_replicates, "analytename", "result"),
+        habitat_rows(raw).select(*VISIT, *no_replicates, "analytename", "result"),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*cols)
+    return out.select(*VISIT, "analytename", "result")
 
 
 def audit_duplicates(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
