@@ -56,6 +56,19 @@ from .prepare import (
 )
 
 TEST_EVENT = ("test_site", "sampledate", "fieldreplicate", "collectionmethodcode")
+
+# Explanations of the monitoring priorities, by priority.
+COMPARATOR_NOTES = {
+    "Very High": "No comparator samples for this analyte; sample comparator sites",
+    "Moderate": "Few comparator samples; more would strengthen the evidence",
+    "Low": "Enough comparator samples",
+}
+TEST_NOTES = {
+    "Very High": "No test site data for any analyte of this module",
+    "High": "No test site data for this analyte; other analytes of the module were sampled",
+    "Moderate": "Only one test site sample for this analyte",
+    "Low": "More than one test site sample",
+}
 EVENT = ("masterid", "sampledate", "fieldreplicate", "collectionmethodcode")
 
 
@@ -510,18 +523,17 @@ class Assessment:
         comp_pri = (F.when(nc == 0, F.lit("Very High"))
                     .when(nc < F.lit(cfg.comparator_sample_cut), F.lit("Moderate"))
                     .otherwise(F.lit("Low")))
-        comp_note = (F.when(nc == 0, F.lit("No comparator samples for this analyte; sample comparator sites"))
-                     .when(nc < F.lit(cfg.comparator_sample_cut),
-                           F.lit(f"Fewer than {cfg.comparator_sample_cut} comparator samples; more would strengthen the evidence"))
-                     .otherwise(F.lit("Enough comparator samples")))
+        comp_note = (F.when(nc == 0, F.lit(COMPARATOR_NOTES["Very High"]))
+                     .when(nc < F.lit(cfg.comparator_sample_cut), F.lit(COMPARATOR_NOTES["Moderate"]))
+                     .otherwise(F.lit(COMPARATOR_NOTES["Low"])))
         test_pri = (F.when((nt == 0) & (nm == 0), F.lit("Very High"))
                     .when(nt == 0, F.lit("High"))
                     .when(nt == 1, F.lit("Moderate"))
                     .otherwise(F.lit("Low")))
-        test_note = (F.when((nt == 0) & (nm == 0), F.lit("No test site data for any analyte of this module"))
-                     .when(nt == 0, F.lit("No test site data for this analyte; other analytes of the module were sampled"))
-                     .when(nt == 1, F.lit("Only one test site sample for this analyte"))
-                     .otherwise(F.lit("More than one test site sample")))
+        test_note = (F.when((nt == 0) & (nm == 0), F.lit(TEST_NOTES["Very High"]))
+                     .when(nt == 0, F.lit(TEST_NOTES["High"]))
+                     .when(nt == 1, F.lit(TEST_NOTES["Moderate"]))
+                     .otherwise(F.lit(TEST_NOTES["Low"])))
         return rows.select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
                            "n_test_samples_module", comp_pri.alias("comp_analyte_priority"),
                            comp_note.alias("comp_analyte_priority_note"), test_pri.alias("test_priority"),
