@@ -357,6 +357,7 @@ def write_reports(a: Assessment, root: str) -> DataFrame:
     }
     for name, df in reports.items():
         store.write_report(df, root, name)
+    store.mark_finished(a.targets.ids, root)
     return store.report_row_counts(a.base.scores.sparkSession, root)
 
 
@@ -406,10 +407,13 @@ def assess_region(spark: SparkSession, tables_dir: str, hucs=None) -> DataFrame:
 
 def resume(spark: SparkSession, tables_dir: str, report_root: str,
            config: AssessmentConfig | None = None) -> DataFrame:
-    """Assesses the targets without a stored module summary; returns those targets.
+    """Assesses the listed targets that are not finished in ``report_root``; returns them.
 
-    Only the pending sites' report partitions are written (dynamic partition
-    overwrite), so finished sites stay untouched and a rerun is a no-op.
+    A site is finished when its module-summary partition exists or its
+    reports were completely written by an earlier run (a target can have no
+    module-summary rows at all).  Only the pending sites' report partitions
+    are written (dynamic partition overwrite), so finished sites stay
+    untouched and a rerun is a no-op.
     """
     raw = _raw(spark, tables_dir)
     config = config or AssessmentConfig()
@@ -421,8 +425,9 @@ def resume(spark: SparkSession, tables_dir: str, report_root: str,
     pending_ids = spark.read.parquet(folder)
     pending = Targets(listed.frame.join(pending_ids, "masterid", "left_semi"), listed.has_class)
     if not pending_ids.isEmpty():
-        a = Assessment(BaseTables.from_raw(raw), pending, config)
-        write_reports(a, report_root)
+        base = stored_base_tables(raw, f"{run_folder(spark, 'resume')}/base")
+        write_reports(Assessment(base, pending, config, checkpoint=True), report_root)
+        store.mark_finished(pending_ids, report_root)
     return pending_ids
 
 

@@ -95,20 +95,47 @@ def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("test_site", "report").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def finished_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Sites whose module-summary report partition exists in a report tree.
+FINISHED_MARKERS = "_finished"
 
-    The site folders are read with ``test_site`` as text, so ids that look
-    like numbers keep their exact spelling.
+
+def mark_finished(ids: DataFrame, root: str) -> None:
+    """Records sites whose reports are completely written (a hidden folder of the tree).
+
+    Written after the reports themselves, so an interrupted run leaves its
+    sites unmarked and a rerun writes them again.
     """
+    ids.select("masterid").write.mode("append").parquet(f"{root.rstrip('/')}/{FINISHED_MARKERS}")
+
+
+def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        ms = (spark.read.schema("test_site string")
-              .parquet(f"{root.rstrip('/')}/report=module_summary"))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return spark.createDataFrame([], "masterid string")
+            return None
         raise
-    return ms.select(F.col("test_site").alias("masterid")).distinct()
+
+
+def finished_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Sites of a report tree that are done: a module-summary partition, or a finished marker.
+
+    The site folders are read with ``test_site`` as text, so ids that look
+    like numbers keep their exact spelling.
+    """
+    root = root.rstrip("/")
+    parts = []
+    summary = _read_or_none(spark, "test_site string", f"{root}/report=module_summary")
+    if summary is not None:
+        parts.append(summary.select(F.col("test_site").alias("masterid")))
+    markers = _read_or_none(spark, "masterid string", f"{root}/{FINISHED_MARKERS}")
+    if markers is not None:
+        parts.append(markers.select("masterid"))
+    if not parts:
+        return spark.createDataFrame([], "masterid string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -72,13 +72,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    root = os.environ["TEST_DATA_DIR"]
-    path = data_dir(request.param) if request.param != "odd" else os.path.join(os.path.dirname(root), "odd")
-    if request.param == "odd" and not os.path.isdir(path):
-        path = os.path.join(root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip(f"no tables at {path}")
-    return path
+    return data_dir(request.param)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
