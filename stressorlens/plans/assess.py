@@ -186,8 +186,8 @@ class Assessment:
     """Lazy DataFrames of one assessment run over all targets.
 
     With ``checkpoint=True`` the intermediates that several outputs share
-    (comparator pairs, target observations, the comparator pool and the
-    fitted models) are written once to the cluster's checkpoint folder.  That
+    (comparator pairs, target observations, the comparator pool, the fitted
+    models, the three scored lines and their roll-up) are written once to the cluster's checkpoint folder.  That
     cuts their lineage, so every later output starts from those files instead
     of replanning and recomputing the chain from the base tables, and a lost
     executor never forces a recomputation past them.
@@ -372,9 +372,10 @@ class Assessment:
                                F.col("_q")[2].alias("p75"), "n")
                   .withColumn("sco_score", ev.quantile_label(self.config.min_quantile_n,
                                                              "p75", "p50", "p25", "p50")))
-        return (ev.mask_passing(scored, "sco_score", ("p25", "p50", "p75", "n"))
-                .select(*TEST_EVENT, "analytename", "module", "direction", "csci", "test_result", "unit",
-                        "p25", "p50", "p75", F.col("n").cast("long").alias("n"), "sco_score"))
+        return self._keep(
+            ev.mask_passing(scored, "sco_score", ("p25", "p50", "p75", "n"))
+            .select(*TEST_EVENT, "analytename", "module", "direction", "csci", "test_result", "unit",
+                    "p25", "p50", "p75", F.col("n").cast("long").alias("n"), "sco_score"))
 
     # -- step 3b: reference condition --------------------------------------
 
@@ -394,9 +395,10 @@ class Assessment:
             self.target_observations.join(self.reference_quantiles, ["test_site", "analytename"], "inner"))
         scored = rows.withColumn("rcc_score", ev.quantile_label(self.config.min_quantile_n,
                                                                 "p90", "p75", "p10", "p25"))
-        return (ev.mask_passing(scored, "rcc_score", ("p10", "p25", "p75", "p90", "n"))
-                .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit",
-                        "p10", "p25", "p75", "p90", F.col("n").cast("long").alias("n"), "rcc_score"))
+        return self._keep(
+            ev.mask_passing(scored, "rcc_score", ("p10", "p25", "p75", "p90", "n"))
+            .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit",
+                    "p10", "p25", "p75", "p90", F.col("n").cast("long").alias("n"), "rcc_score"))
 
     # -- step 3c: stressor response ----------------------------------------
 
@@ -452,10 +454,11 @@ class Assessment:
         rows = (rows.withColumn("se_of_prob", se)
                 .withColumn("model_p_value", F.col("p_value"))
                 .withColumn("sr_score", score))
-        return (ev.mask_passing(rows, "sr_score", ("prob_of_poor", "se_of_prob", "model_p_value", "n"))
-                .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit", "csci",
-                        "n", "prob_of_poor", "se_of_prob", "model_p_value", "threshold_60", "threshold_40",
-                        "sr_score"))
+        return self._keep(
+            ev.mask_passing(rows, "sr_score", ("prob_of_poor", "se_of_prob", "model_p_value", "n"))
+            .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit", "csci",
+                    "n", "prob_of_poor", "se_of_prob", "model_p_value", "threshold_60", "threshold_40",
+                    "sr_score"))
 
     # -- step 4: roll-up, vote, summaries ----------------------------------
 
@@ -469,9 +472,9 @@ class Assessment:
 
     @cached_property
     def rollup_modules(self) -> DataFrame:
-        return (self.scored_lines.groupBy(*TEST_EVENT, "module", "loe")
-                .agg(*ev.rollup_aggregates())
-                .withColumn("score", ev.module_line_label()))
+        return self._keep(self.scored_lines.groupBy(*TEST_EVENT, "module", "loe")
+                          .agg(*ev.rollup_aggregates())
+                          .withColumn("score", ev.module_line_label()))
 
     @cached_property
     def weigh_evidence(self) -> DataFrame:

@@ -220,7 +220,8 @@ def map_features(latest: DataFrame) -> DataFrame:
     stamp = F.date_format(F.col("sampledate").cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
     attrs = F.struct(*[(stamp if c == "sampledate" else F.col(c)).alias(c) for c in latest.columns])
     return located.select("masterid", mercator_x("longitude").alias("x"), mercator_y("latitude").alias("y"),
-                          stamp.alias("sampledate"), F.to_json(attrs).alias("attributes"))
+                          stamp.alias("sampledate"),
+                          F.to_json(attrs, {"ignoreNullFields": "false"}).alias("attributes"))
 
 
 def layer_changes(incoming: DataFrame, current: DataFrame, delete_missing: bool = False) -> DataFrame:
