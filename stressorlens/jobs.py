@@ -119,8 +119,10 @@ def prepare_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The complete event x analyte table; stores the observations base table."""
-    return _stored(spark, "observations", P.prepare_observations(_raw(spark, tables_dir)))
+    """The complete event x analyte table; stores the scores and observations base tables."""
+    raw = _raw(spark, tables_dir)
+    scores = _stored(spark, "scores", P.prepare_scores(raw))
+    return _stored(spark, "observations", P.prepare_observations(raw, scores))
 
 
 def audit_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ scored-visit semi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -217,12 +217,30 @@ def fallback_rows(raw: RawTables, primary_field: DataFrame) -> DataFrame:
     return field_fallback_rows(raw).join(visits, list(VISIT), "left_anti")
 
 
+def with_fallback_means(lab: DataFrame, raw: RawTables) -> DataFrame:
+    """Per-visit lab means plus fallback means of the visits without any lab field-chemistry mean.
+
+    ``lab`` holds per-visit means with a ``feed`` column.  Rather than
+    joining the fallback readings to a second pass over chemistry, all
+    fallback means are computed, stacked under the lab means, and dropped
+    with a window over each visit's (few) means: one scan of chemistry, and
+    the extra shuffle is of per-visit means only.
+    """
+    fallback = (_deduplicated_mean(field_fallback_rows(raw))
+                .select(*VISIT, "analytename", "result", F.lit(None).cast("string").alias("unit"),
+                        F.lit("fallback").alias("feed")))
+    stacked = lab.select(*VISIT, "analytename", "result", "unit", "feed").unionByName(fallback)
+    has_lab_field = F.max((F.col("feed") == "field").cast("int")).over(Window.partitionBy(*VISIT))
+    return (stacked.withColumn("_lab_field", has_lab_field)
+            .where((F.col("feed") != "fallback") | (F.col("_lab_field") == 0))
+            .drop("_lab_field"))
+
+
 def field_means(raw: RawTables) -> DataFrame:
     """Mean conductivity, oxygen and temperature per visit, with their source."""
-    primary = lab_means(raw, ("field",))
-    fallback = _deduplicated_mean(fallback_rows(raw, primary))
-    return (primary.select(*VISIT, "analytename", "result", F.lit("primary").alias("source"))
-            .unionByName(fallback.select(*VISIT, "analytename", "result", F.lit("fallback").alias("source"))))
+    means = with_fallback_means(lab_means(raw, ("field",)), raw)
+    source = F.when(F.col("feed") == "fallback", F.lit("fallback")).otherwise(F.lit("primary"))
+    return means.select(*VISIT, "analytename", "result", source.alias("source"))
 
 
 def prepare_field_chemistry(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
@@ -302,10 +320,7 @@ def measurements(raw: RawTables, scores: DataFrame) -> DataFrame:
     The three lab feeds share one pass over chemistry; the scored-visit
     filter is one semi-join on the union of the per-visit means.
     """
-    lab = lab_means(raw)
-    fallback = _deduplicated_mean(fallback_rows(raw, lab.where(F.col("feed") == "field")))
-    union = (lab.select(*MEASUREMENT_COLUMNS)
-             .unionByName(fallback.select(*MEASUREMENT_COLUMNS))
+    union = (with_fallback_means(lab_means(raw), raw).select(*MEASUREMENT_COLUMNS)
              .unionByName(nutrient_means(raw).select(*MEASUREMENT_COLUMNS))
              .unionByName(habitat_means(raw).select(*MEASUREMENT_COLUMNS)))
     return keep_scored_visits(union.where(~F.coalesce(implausible(), F.lit(False))), scores)
