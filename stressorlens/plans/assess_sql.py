@@ -291,3 +291,70 @@ SELECT test_site, analytename, module, n_comp_samples, n_test_samples, n_test_sa
             ELSE '{TEST_NOTES["Low"]}' END AS test_priority_note
 FROM totals
 """
+
+PAIRED_EVIDENCE = f"""
+{_ASSESS_WITH}
+SELECT t.test_site, t.sampledate, t.fieldreplicate, t.collectionmethodcode, t.analytename, t.module, t.direction,
+       t.test_result, t.unit, t.csci, p.comp_site, p.comp_csci_sampleid, p.comp_csci, p.comp_result,
+       CASE WHEN p.comp_csci IS NULL THEN NULL WHEN coalesce(p.comp_csci > t.csci, false) THEN 'Better'
+            ELSE 'Worse' END AS cond2_test,
+       CASE WHEN p.comp_csci IS NULL THEN NULL WHEN p.comp_csci >= 0.79 THEN 0 ELSE 1 END AS cond2_ref_y,
+       CASE WHEN p.comp_csci IS NULL THEN NULL WHEN p.comp_csci >= 0.79 THEN 'Reference'
+            ELSE 'Non-Reference' END AS cond2_ref
+FROM test_obs t LEFT JOIN pool p ON p.test_site = t.test_site AND p.analytename = t.analytename
+"""
+
+COMPARATOR_OBSERVATIONS = f"""
+{_ASSESS_WITH}
+SELECT cp.test_site, cp.comp_site, cp.bc_dist, cp.comparator_quality, o.sampledate, o.fieldreplicate,
+       o.collectionmethodcode, o.csci, o.analytename, o.result
+FROM comparators cp LEFT JOIN observations o ON o.masterid = cp.comp_site
+"""
+
+# Comparator distribution per (event, analyte) for the two quantile lines, beside the line's label.
+BOX_STATISTICS = f"""
+{_ASSESS_WITH},
+pools AS (
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, comp_result,
+         'Spatial Co-Occurrence' AS loe FROM better_pairs
+  UNION ALL
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, comp_result,
+         'Reference Condition' AS loe FROM reference_pairs
+),
+quartiles AS (
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, loe,
+         count(comp_result) AS n, quantile_cont(comp_result, [0.25, 0.5, 0.75]) AS q
+  FROM pools GROUP BY ALL
+),
+fenced AS (
+  SELECT p.*, q.n, q.q[1] AS q1, q.q[2] AS median, q.q[3] AS q3,
+         q.q[1] - 1.5 * (q.q[3] - q.q[1]) AS lo, q.q[3] + 1.5 * (q.q[3] - q.q[1]) AS hi
+  FROM pools p JOIN quartiles q
+    ON q.test_site = p.test_site AND q.sampledate IS NOT DISTINCT FROM p.sampledate
+   AND q.fieldreplicate IS NOT DISTINCT FROM p.fieldreplicate
+   AND q.collectionmethodcode IS NOT DISTINCT FROM p.collectionmethodcode
+   AND q.analytename = p.analytename AND q.loe = p.loe
+),
+boxes AS (
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, loe, n, q1, median, q3,
+         min(CASE WHEN comp_result >= lo THEN comp_result END) AS lower_whisker,
+         max(CASE WHEN comp_result <= hi THEN comp_result END) AS upper_whisker,
+         count(CASE WHEN comp_result < lo OR comp_result > hi THEN 1 END) AS n_outliers
+  FROM fenced GROUP BY test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, loe, n, q1,
+                       median, q3
+),
+labels AS (
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, test_result,
+         sco_score AS label, 'Spatial Co-Occurrence' AS loe FROM sco
+  UNION ALL
+  SELECT test_site, sampledate, fieldreplicate, collectionmethodcode, analytename, test_result,
+         rcc_score AS label, 'Reference Condition' AS loe FROM rcc
+)
+SELECT b.test_site, b.sampledate, b.fieldreplicate, b.collectionmethodcode, b.analytename, b.loe, b.n,
+       b.q1, b.median, b.q3, b.lower_whisker, b.upper_whisker, b.n_outliers, l.test_result, l.label
+FROM boxes b LEFT JOIN labels l
+  ON l.test_site = b.test_site AND l.sampledate IS NOT DISTINCT FROM b.sampledate
+ AND l.fieldreplicate IS NOT DISTINCT FROM b.fieldreplicate
+ AND l.collectionmethodcode IS NOT DISTINCT FROM b.collectionmethodcode
+ AND l.analytename = b.analytename AND l.loe = b.loe
+"""

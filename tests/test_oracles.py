@@ -43,6 +43,9 @@ CASES = {
     "score_reference": (jobs.score_reference, A.REFERENCE_SCORES),
     "evidence_index": (jobs.evidence_index, A.EVIDENCE_INDEX),
     "monitoring_needs": (jobs.monitoring_needs, A.MONITORING_NEEDS),
+    "pair_evidence": (jobs.pair_evidence, A.PAIRED_EVIDENCE),
+    "comparator_detail": (jobs.comparator_detail, A.COMPARATOR_OBSERVATIONS),
+    "box_statistics": (jobs.box_statistics, A.BOX_STATISTICS),
 }
 
 
