@@ -10,6 +10,8 @@ wrote.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from .plans import prepare as P
 from .plans import reports as R
 from .plans.assess import (
     Assessment,
-    BaseTables,
     Targets,
     region_targets,
     targets_from_list,
@@ -39,14 +40,55 @@ def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
-def stored_base_tables(raw: RawTables, folder: str) -> BaseTables:
-    """Prepares the base tables, stores them under ``folder`` and reads them back."""
-    refresh_base_tables_to(raw, folder)
-    stored = store.read_base_tables(raw.spark, folder)
-    return BaseTables(scores=stored["scores"], observations=stored["observations"], taxa=stored["taxa"],
-                      sites=stored["sites"], classes=stored["classes"],
-                      catalogue=P.checked_catalogue(raw.analyte_catalogue),
-                      expectations=raw.reach_expectations)
+class StoredBaseTables:
+    """The base tables of one run, each prepared, stored under ``folder`` and read back on first use.
+
+    A job touching only some of them (comparators need taxa and classes, not
+    observations) prepares only those.  Reading the stored Parquet back cuts
+    the lineage and gives later steps column pruning and file statistics.
+    """
+
+    def __init__(self, raw: RawTables, folder: str):
+        self.raw = raw
+        self.folder = folder.rstrip("/")
+
+    def _store(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        store.write_table(df, path)
+        return self.raw.spark.read.parquet(path)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self._store("scores", P.prepare_scores(self.raw))
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        return self._store("observations", P.prepare_observations(self.raw, self.scores))
+
+    @cached_property
+    def taxa(self) -> DataFrame:
+        return self._store("taxa", P.prepare_taxa(self.raw, self.scores))
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return self._store("sites", P.prepare_sites(self.raw, self.taxa))
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        return self._store("classes", P.clean_classes(self.raw.channel_classes))
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        return P.checked_catalogue(self.raw.analyte_catalogue)
+
+    @property
+    def expectations(self) -> DataFrame:
+        return self.raw.reach_expectations
+
+
+def stored_base_tables(raw: RawTables, folder: str) -> StoredBaseTables:
+    """Base tables of a run, stored under ``folder`` as they are first needed."""
+    return StoredBaseTables(raw, folder)
 
 
 def _assessment(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None = None,
@@ -154,19 +196,10 @@ def refresh_base_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_base_tables_to(raw: RawTables, root: str) -> DataFrame:
-    scores = P.prepare_scores(raw)
-    store.write_base_tables({"scores": scores}, root)
-    stored_scores = raw.spark.read.parquet(f"{root}/scores")
-    taxa = P.prepare_taxa(raw, stored_scores)
-    store.write_base_tables({
-        "observations": P.prepare_observations(raw, stored_scores),
-        "taxa": taxa,
-    }, root)
-    stored_taxa = raw.spark.read.parquet(f"{root}/taxa")
-    store.write_base_tables({
-        "sites": P.prepare_sites(raw, stored_taxa),
-        "classes": P.clean_classes(raw.channel_classes),
-    }, root)
+    """Prepares and stores all five base tables under ``root``; returns their row counts."""
+    base = StoredBaseTables(raw, root)
+    for name in store.BASE_TABLE_NAMES:
+        getattr(base, name)
     return store.stored_row_counts(raw.spark, root, store.BASE_TABLE_NAMES)
 
 
@@ -375,14 +408,10 @@ def assess(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None
     raw = _raw(spark, tables_dir)
     config = config or AssessmentConfig()
     out = out or run_folder(spark, "assessment")
-    refresh_base_tables_to(raw, f"{out}/base")
-    stored = store.read_base_tables(spark, f"{out}/base")
-    base = BaseTables(scores=stored["scores"], observations=stored["observations"], taxa=stored["taxa"],
-                      sites=stored["sites"], classes=stored["classes"],
-                      catalogue=P.checked_catalogue(raw.analyte_catalogue), expectations=raw.reach_expectations)
+    base = stored_base_tables(raw, f"{out}/base")
     if targets is None:
         targets = targets_from_list(raw.target_sites, config.target_class)
-    a = Assessment(base, targets, config)
+    a = Assessment(base, targets, config, checkpoint=True)
     store.write_table(a.comparators, f"{out}/comparators")
     store.write_table(a.weigh_evidence, f"{out}/verdicts")
     write_reports(a, f"{out}/reports")
