@@ -120,6 +120,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> dict:
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Rows reach a group in no fixed order; sorting makes the floating-point sums, and so
+    # the fit, independent of it (this matters for separated groups, whose coefficients diverge).
+    pdf = pdf.sort_values(["x", "y"], kind="mergesort")
     res = fit_logistic(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
     return pd.DataFrame([{
         "test_site": pdf["test_site"].iloc[0],

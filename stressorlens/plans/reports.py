@@ -287,9 +287,9 @@ def next_layer_snapshot(latest: DataFrame, current: DataFrame, changes: DataFram
     acted = changes.select("masterid", "action", F.col("objectid").alias("_oid"))
     updated = (incoming.join(acted.where(F.col("action") == "update"), "masterid", "inner")
                .select(F.col("_oid").alias("objectid"), *attrs))
-    new_order = Window.orderBy("masterid")
-    added = (incoming.join(acted.where(F.col("action") == "add"), "masterid", "inner")
-             .select((F.lit(max_id) + F.row_number().over(new_order)).cast("long").alias("objectid"), *attrs))
+    added = number_rows(incoming.join(acted.where(F.col("action") == "add"), "masterid", "left_semi"),
+                        ["masterid"], "_n")
+    added = added.select((F.lit(max_id) + F.col("_n")).cast("long").alias("objectid"), *attrs)
     untouched = (current.join(acted, "masterid", "left_anti")
                  .select("objectid", *attrs))
     return (untouched.unionByName(updated).unionByName(added)
