@@ -65,3 +65,19 @@ def test_export_row_counts_equal_the_datasets(spark):
     assert counts["target_scores"] == jobs.target_event_scores(spark, tables).count()
     assert counts["module_summary"] == jobs.module_summary(spark, tables).count()
     assert counts["pair_evidence"] == jobs.pair_evidence(spark, tables).count()
+
+
+def test_scape_mode_checks_scores_against_the_reach_low_quantile(spark):
+    from stressorlens import AssessmentConfig
+    tables = data_dir("sf0.01")
+    a = jobs._assessment(spark, tables)
+    scape = Assessment(a.base, a.targets, AssessmentConfig(threshold_mode="scape"), checkpoint=True)
+    checks = scape.check_scores.where(F.col("csci_check") == "yes")
+    assert checks.where(~F.col("check_value").eqNullSafe(F.col("qt10"))).count() == 0
+    sco = scape.score_cooccurrence.join(
+        checks.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate", "collectionmethodcode",
+                      "check_value").distinct(),
+        ["test_site", "sampledate", "fieldreplicate", "collectionmethodcode"], "left")
+    passing = F.coalesce(F.col("csci") > F.col("check_value"), F.lit(False))
+    assert sco.where(passing & (F.col("sco_score") != "Passing CSCI")).count() == 0
+    assert sco.where(~passing & (F.col("sco_score") == "Passing CSCI")).count() == 0

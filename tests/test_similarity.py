@@ -83,3 +83,25 @@ def test_profiles_keep_the_highest_probability_at_or_above_the_cut(spark):
     got = {(r["masterid"], r["otu"]): r["p"] for r in taxon_profiles(taxa, 0.5).collect()}
     assert got == {("A", "x"): 0.7}
     assert taxon_profiles(taxa, 0.5).where(F.col("masterid") == "B").count() == 0
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# Random profiles over a small taxon set; probabilities are multiples of 1/16 so sums are exact.
+profile_maps = st.dictionaries(
+    keys=st.sampled_from([f"s{i}" for i in range(8)]),
+    values=st.dictionaries(st.sampled_from("abcdefg"), st.integers(8, 16).map(lambda k: k / 16), min_size=1),
+    min_size=2, max_size=8)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(profiles=profile_maps, cut=st.sampled_from([0.0, 0.05, 0.1, 0.25, 0.5]))
+def test_join_equals_brute_force_on_random_profiles(spark, profiles, cut):
+    prof = taxon_profiles(taxa_frame(spark, profiles), 0.5)
+    sites = prof.select("masterid").distinct()
+    got = pairs_of(similar_pairs(prof, sites, sites, cut))
+    want = brute_force(profiles, cut)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-12)
