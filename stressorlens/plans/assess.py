@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ..config import LOE_RCC, LOE_SCO, LOE_SR, MODULES, AssessmentConfig
 from ..functions.columns import digits_to_long, event_sample_id, null_if_not_positive
 from ..operators import evidence as ev
+from ..operators.cleaning import join_null_safe
 from ..operators.logistic import (
     eta_standard_error,
     fit_models,
@@ -42,8 +43,8 @@ from ..operators.similarity import (
     site_locations_from_taxa,
     taxon_profiles,
 )
+from ..session import materialize
 from ..sources.raw import RawTables
-from ..operators.cleaning import join_null_safe
 from .prepare import (
     catalogue_analytes,
     checked_catalogue,
@@ -202,7 +203,7 @@ class Assessment:
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialises a shared intermediate when checkpointing is on."""
-        return df.checkpoint(eager=True) if self.checkpoint else df
+        return materialize(df) if self.checkpoint else df
 
     # -- step 1: score check ------------------------------------------------
 

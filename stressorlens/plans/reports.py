@@ -19,6 +19,7 @@ from ..functions.columns import event_sample_id, mercator_x, mercator_y
 from ..operators import evidence as ev
 from ..operators.cleaning import join_null_safe
 from ..operators.logistic import eta_standard_error
+from ..session import materialize
 from .assess import TEST_EVENT, Assessment
 
 # The 0.9 quantile of the standard normal distribution (two-sided 80% band).
@@ -190,11 +191,10 @@ def number_rows(df: DataFrame, order_cols, id_col: str = "objectid") -> DataFram
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    ordered = (df.repartitionByRange(*order)
-               .sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.repartitionByRange(*order)
+                          .sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()))
     counts = sorted((r["_pid"], r["_n"]) for r in
                     ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, total = [], 0

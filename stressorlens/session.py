@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,3 +70,19 @@ def output_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one job run under :func:`output_root`."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the checkpoint folder and returns it with its lineage cut.
+
+    Writing a checkpoint runs the plan a second time unless the rows are kept,
+    so they are persisted (spilling to disk as needed) for the two passes and
+    released afterwards.  The checkpoint files, not the cache, back the result,
+    so losing an executor later never recomputes the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
