@@ -169,10 +169,16 @@ def reach_expectations(expectations: DataFrame) -> DataFrame:
 
 
 def with_expectations(df: DataFrame, sites: DataFrame, expectations: DataFrame, site_col: str,
-                      extra_site_cols=()) -> DataFrame:
-    """Adds the site's reach id(s) and the reach's expected score quantiles."""
-    site_rows = (sites.select(F.col("masterid").alias(site_col), "comid", *extra_site_cols)
-                 .distinct())
+                      extra_site_cols=(), per_site_row: bool = False) -> DataFrame:
+    """Adds the site's reach id(s) and the reach's expected score quantiles.
+
+    By default a row meets each distinct reach id of its site; with
+    ``per_site_row`` it meets every row of the site table (one per matching
+    station), as the module summary reports them.
+    """
+    site_rows = sites.select(F.col("masterid").alias(site_col), "comid", *extra_site_cols)
+    if not per_site_row:
+        site_rows = site_rows.distinct()
     exp = reach_expectations(expectations)
     return (df.join(site_rows, site_col, "left")
             .join(exp, digits_to_long(F.col("comid")) == F.col("_comid"), "left")
@@ -492,7 +498,8 @@ class Assessment:
         scores = self.base.scores.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
                                          "collectionmethodcode", "csci")
         rows = with_expectations(join_null_safe(wide, scores, TEST_EVENT, "left"), self.base.sites,
-                                 self.base.expectations, "test_site", ("latitude", "longitude"))
+                                 self.base.expectations, "test_site", ("latitude", "longitude"),
+                                 per_site_row=True)
         csci = F.col("csci")
         scape = F.when(csci >= F.col("qt10"), F.lit("Within or Above Expectation")).otherwise(F.lit("Below Expectation"))
         cat = F.when(csci >= F.lit(cut), F.lit("≥ 0.79" if cut == 0.79 else f"≥ {cut}")) \
