@@ -32,14 +32,29 @@ def passing_label(c: str) -> Column:
     return F.when(F.col(c) == ev.PASSING, F.lit("CSCI > 0.79")).otherwise(F.col(c))
 
 
+def best_rows(df: DataFrame, keys, first: str, descending: bool, ties) -> DataFrame:
+    """Per group of ``keys``, the row with the largest (or smallest) ``first``, ties broken by ``ties``.
+
+    The best value of ``first`` comes from a mergeable aggregate, combined
+    map-side, and only the rows sharing it reach the window that breaks the
+    remaining ties.  A group holding a large share of the rows is never
+    sorted in one task.  Rows whose ``first`` is NULL are never chosen.
+    """
+    best = (df.groupBy(*keys)
+            .agg((F.max if descending else F.min)(first).alias("_best")))
+    candidates = df.join(best, list(keys), "inner").where(F.col(first) == F.col("_best"))
+    order = Window.partitionBy(*keys).orderBy(*ties)
+    return (candidates.withColumn("_rn", F.row_number().over(order))
+            .where(F.col("_rn") == 1)
+            .drop("_rn", "_best"))
+
+
 def latest_module_summary(module_summary: DataFrame) -> DataFrame:
     """Most recent assessed event per site with its verdicts (the map-layer content)."""
-    order = Window.partitionBy("test_site").orderBy(
-        F.col("sampledate").desc_nulls_last(), F.col("csci").desc_nulls_last(),
-        F.col("fieldreplicate").asc_nulls_last(), F.col("collectionmethodcode").asc_nulls_last(),
-        F.col("comid").asc_nulls_last())
-    latest = (module_summary.withColumn("_rn", F.row_number().over(order))
-              .where(F.col("_rn") == 1))
+    latest = best_rows(module_summary, ["test_site"], "sampledate", True,
+                       [F.col("csci").desc_nulls_last(), F.col("fieldreplicate").asc_nulls_last(),
+                        F.col("collectionmethodcode").asc_nulls_last(), F.col("comid").asc_nulls_last(),
+                        F.col("latitude").asc_nulls_last(), F.col("longitude").asc_nulls_last()])
     return latest.select(
         F.col("test_site").alias("masterid"),
         event_sample_id("test_site", "sampledate", "collectionmethodcode", "fieldreplicate").alias("csci_sampleid"),
@@ -57,10 +72,10 @@ def score_timeline(module_summary: DataFrame) -> DataFrame:
                                  expectation.alias("expectation"))
 
 
-def _best_event_order(*partition: str) -> Window:
-    return Window.partitionBy(*partition).orderBy(
-        F.col("csci").desc(), F.col("sampledate").asc(), F.col("fieldreplicate").asc_nulls_last(),
-        F.col("collectionmethodcode").asc_nulls_last())
+def _event_ties() -> list[Column]:
+    """Ties between events of equal score: the earliest date, then the smallest replicate and method."""
+    return [F.col("sampledate").asc(), F.col("fieldreplicate").asc_nulls_last(),
+            F.col("collectionmethodcode").asc_nulls_last()]
 
 
 def yearly_module_timeline(module_summary: DataFrame) -> DataFrame:
@@ -69,8 +84,7 @@ def yearly_module_timeline(module_summary: DataFrame) -> DataFrame:
               .select(*TEST_EVENT, "csci", *[m.lower() for m in MODULES])
               .dropDuplicates(list(TEST_EVENT))
               .withColumn("year", F.year("sampledate")))
-    best = (events.withColumn("_rn", F.row_number().over(_best_event_order("test_site", "year")))
-            .where(F.col("_rn") == 1))
+    best = best_rows(events, ["test_site", "year"], "csci", True, _event_ties())
     modules = F.array(*[F.struct(F.lit(m).alias("module"), F.lit(MODULE_LABELS[m]).alias("module_label"),
                                  F.col(m.lower()).alias("verdict")) for m in MODULES])
     return (best.select("test_site", "year", "sampledate", "csci", F.inline(modules))
@@ -84,8 +98,7 @@ def yearly_evidence_timeline(rollup: DataFrame, scores: DataFrame) -> DataFrame:
     rows = (join_null_safe(rollup, csci, TEST_EVENT, "left")
             .where(F.col("csci").isNotNull())
             .withColumn("year", F.year("sampledate")))
-    best = (rows.withColumn("_rn", F.row_number().over(_best_event_order("test_site", "year", "module", "loe")))
-            .where(F.col("_rn") == 1))
+    best = best_rows(rows, ["test_site", "year", "module", "loe"], "csci", True, _event_ties())
     return best.select("test_site", "year", "module", "loe", "sampledate", "csci", "score",
                        passing_label("score").alias("score_label"))
 

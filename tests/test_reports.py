@@ -81,3 +81,16 @@ def test_scape_mode_checks_scores_against_the_reach_low_quantile(spark):
     passing = F.coalesce(F.col("csci") > F.col("check_value"), F.lit(False))
     assert sco.where(passing & (F.col("sco_score") != "Passing CSCI")).count() == 0
     assert sco.where(~passing & (F.col("sco_score") == "Passing CSCI")).count() == 0
+
+
+def test_best_rows_breaks_ties_in_order_and_never_picks_null(spark):
+    from stressorlens.plans.reports import best_rows
+    rows = [("A", 2020, 0.9, dt.date(2020, 7, 1), 2), ("A", 2020, 0.9, dt.date(2020, 5, 1), 3),
+            ("A", 2020, 0.9, dt.date(2020, 5, 1), 1), ("A", 2020, 0.5, dt.date(2020, 4, 1), 1),
+            ("A", 2021, None, dt.date(2021, 4, 1), 1), ("A", 2021, 0.2, dt.date(2021, 6, 1), None),
+            ("B", 2020, None, dt.date(2020, 4, 1), 1)]
+    df = spark.createDataFrame(rows, "site string, year int, csci double, day date, rep int")
+    ties = [F.col("day").asc(), F.col("rep").asc_nulls_last()]
+    got = {(r["site"], r["year"]): (r["csci"], r["day"], r["rep"])
+           for r in best_rows(df, ["site", "year"], "csci", True, ties).collect()}
+    assert got == {("A", 2020): (0.9, dt.date(2020, 5, 1), 1), ("A", 2021): (0.2, dt.date(2021, 6, 1), None)}
