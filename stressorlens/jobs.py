@@ -300,6 +300,11 @@ def monitoring_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _assessment(spark, tables_dir).monitoring_needs
 
 
+def target_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed target: events, passing and assessed events, and module verdicts by kind."""
+    return _assessment(spark, tables_dir).run_summary
+
+
 # ---------------------------------------------------------------------------
 # reports and drill-downs
 

@@ -550,6 +550,32 @@ class Assessment:
                            comp_note.alias("comp_analyte_priority_note"), test_pri.alias("test_priority"),
                            test_note.alias("test_priority_note"))
 
+    @cached_property
+    def run_summary(self) -> DataFrame:
+        """Per target: events, passing events, assessed events and module verdicts by kind.
+
+        Built from the per-event checks and votes with mergeable counts, so a
+        run can be audited without reading the per-site reports.
+        """
+        events = self.target_events.select("masterid", *EVENT[1:], "csci")
+        passing = F.coalesce(F.col("csci") > F.lit(self.config.reference_cut), F.lit(False))
+        if self.config.threshold_mode != "default":
+            checks = self.event_checks.withColumnRenamed("test_site", "masterid")
+            events = join_null_safe(events, checks, EVENT, "left")
+            passing = ev.passing("csci", "check_value")
+        per_event = (events.groupBy("masterid")
+                     .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(passing).alias("n_passing_events")))
+        verdicts = self.weigh_evidence
+        kinds = {"likely_cause": "Likely Cause", "unlikely_cause": "Unlikely Cause",
+                 "indeterminate_cause": "Indeterminate Cause", "cannot_be_evaluated": "Cannot be Evaluated",
+                 "passing_csci": "Passing CSCI", "error": "ERROR"}
+        per_verdict = (verdicts.groupBy(F.col("test_site").alias("masterid"))
+                       .agg(F.count_distinct(F.struct(*TEST_EVENT[1:])).alias("n_assessed_events"),
+                            *[F.count_if(F.col("verdict") == F.lit(v)).alias(k) for k, v in kinds.items()]))
+        counts = ["n_events", "n_passing_events", "n_assessed_events", *kinds]
+        out = self.targets.ids.join(per_event, "masterid", "left").join(per_verdict, "masterid", "left")
+        return out.select("masterid", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
     @cached_property
     def target_summary(self) -> DataFrame:
         """Per target: events, comparators, verdicts and whether it was assessed."""

@@ -94,3 +94,16 @@ def test_best_rows_breaks_ties_in_order_and_never_picks_null(spark):
     got = {(r["site"], r["year"]): (r["csci"], r["day"], r["rep"])
            for r in best_rows(df, ["site", "year"], "csci", True, ties).collect()}
     assert got == {("A", 2020): (0.9, dt.date(2020, 5, 1), 1), ("A", 2021): (0.2, dt.date(2021, 6, 1), None)}
+
+
+def test_run_summary_counts_agree_with_the_votes(spark):
+    a = jobs._assessment(spark, data_dir("sf0.01"))
+    summary = a.run_summary
+    assert summary.count() == a.targets.ids.count()
+    kinds = ["likely_cause", "unlikely_cause", "indeterminate_cause", "cannot_be_evaluated", "passing_csci", "error"]
+    totals = summary.agg(*[F.sum(k).alias(k) for k in kinds], F.sum("n_events").alias("e"),
+                         F.sum("n_assessed_events").alias("a")).first()
+    assert sum(totals[k] for k in kinds) == a.weigh_evidence.count()
+    assert totals["e"] == a.target_events.count()
+    assert totals["a"] == a.module_summary.select(*["test_site", "sampledate", "fieldreplicate",
+                                                    "collectionmethodcode"]).distinct().count()
