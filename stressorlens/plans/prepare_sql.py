@@ -299,3 +299,13 @@ FROM stations s
 LEFT JOIN (SELECT * FROM channel_classes WHERE masterid IS NOT NULL) c ON c.masterid = s.masterid
 WHERE s.masterid IS NOT NULL
 """
+
+# Row counts of the five stored base tables.
+BASE_TABLE_ROWS = f"""
+WITH {SCORES_CTE}, {LAB_CTE}, {OBSERVATIONS_CTE}, {TAXA_CTE}
+SELECT 'scores' AS table_name, count(*) AS rows FROM scores
+UNION ALL SELECT 'observations', count(*) FROM observations
+UNION ALL SELECT 'taxa', count(*) FROM taxa_loc
+UNION ALL SELECT 'sites', count(*) FROM sites
+UNION ALL SELECT 'classes', count(*) FROM channel_classes WHERE masterid IS NOT NULL
+"""

@@ -30,6 +30,7 @@ CASES = {
     "audit_duplicates": (jobs.audit_duplicates, Q.REPEATED_MEASUREMENTS),
     "classify_fraction": (jobs.classify_fraction, Q.FRACTION_CLASSES),
     "clean_lookups": (jobs.clean_lookups, Q.SITE_LOOKUPS),
+    "refresh_base_tables": (jobs.refresh_base_tables, Q.BASE_TABLE_ROWS),
     "clean_targets": (jobs.clean_targets, A.LISTED_TARGETS),
     "target_event_scores": (jobs.target_event_scores, A.TARGET_EVENT_SCORES),
     "targets_by_region": (jobs.targets_by_region, A.REGION_SITES),
