@@ -19,6 +19,7 @@ from .conftest import data_dir
 
 CASES = {
     "prepare_scores": (jobs.prepare_scores, Q.EVENT_SCORES),
+    "stream_event_scores": (jobs.stream_event_scores, Q.EVENT_SCORES),
     "prepare_algae": (jobs.prepare_algae, Q.ALGAE_MEANS),
     "prepare_ions": (jobs.prepare_ions, Q.ION_MEANS),
     "prepare_field_chemistry": (jobs.prepare_field_chemistry, Q.FIELD_CHEMISTRY_MEANS),
