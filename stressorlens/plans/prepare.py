@@ -40,7 +40,6 @@ from ..operators.cleaning import (
     drop_pseudo_sites,
     keep_scored_visits,
     mean_if_complete,
-    nonnegative,
     resolve_sites,
     sample_type_ok,
     with_visit_date,
