@@ -7,11 +7,11 @@ coordinates, and each coordinate keeps its earliest dart.  Two documents agree i
 a coordinate with a probability equal to their weighted Jaccard similarity.
 
 Documents with equal element sets are merged first.  The rest meet in buckets of
-equal bands of coordinates, and each pair that is compared is checked on the full
-element sets.  Small buckets compare all members.  In a large bucket one member
-per round is compared with all others that are not yet known to be in its class,
-until no member of another class is left to compare: no link is lost, and no
-round makes more pairs than there are members.
+equal bands of coordinates.  Members of a bucket are compared on their full
+element sets, each pair in the first band that it shares, and only links that
+connect something new are reported: at most one for each member.  Large buckets
+are cut into parts, and every two parts meet in a group of bounded size, so no
+link is lost and no task holds a whole bucket.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from .tokens import chunks
 from .words import mixed, runs, word_hashes
 
 BANDS, BAND_SIZE = 24, 5
-SMALL_BUCKET = 6
-CENTRES = 8
+PART_SIZE = 400
+SHARD_ROWS = 10_000
 SKETCH = "doc_id long, set_sum long, set_mix long, elements int, bands array<long>"
 
 
@@ -123,6 +123,88 @@ def element_sets(docs: DataFrame, ids: DataFrame, id_column: str, text_column: s
     return texts.join(ids, "rep", "left_semi").mapInArrow(collect, "rep long, items array<int>").dropDuplicates(["rep"])
 
 
+def forest(sets: list[np.ndarray], bands: np.ndarray, band: int, left: np.ndarray, right: np.ndarray,
+           similarity: float) -> list[tuple[int, int]]:
+    """Links between rows of ``left`` and ``right`` that connect all rows which similar pairs connect.
+
+    Pairs that agree in a band before ``band`` are left to that one.
+    """
+    sizes = np.array([len(s) for s in sets])
+    a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
+    a, b = a[a < b], b[a < b]
+    near = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
+    a, b = a[near], b[near]
+    earlier = np.zeros(len(a), bool)
+    for i in range(band):
+        earlier |= bands[a, i] == bands[b, i]
+    a, b = a[~earlier], b[~earlier]
+    if len(a) > 1:
+        alike = np.zeros(len(a), np.int64)
+        for i in range(band, bands.shape[1]):
+            alike += bands[a, i] == bands[b, i]
+        order = np.argsort(-alike, kind="stable")
+        a, b = a[order], b[order]
+    root, links = list(range(len(sets))), []
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        if (p := find(x)) != (q := find(y)):
+            both = np.concatenate([sets[x], sets[y]])
+            both.sort()
+            common = int((both[1:] == both[:-1]).sum())
+            if common >= similarity * (len(both) - common):
+                root[p] = q
+                links.append((x, y))
+    return links
+
+
+def similar_links(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the similar ones of all members of each bucket.
+
+    ``members`` has the columns bucket, band, n (the bucket's size), rep, bands and items.
+    """
+    import pyarrow as pa
+
+    def compare(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("bucket", "ascending"), ("low", "ascending"), ("high", "ascending"), ("rep", "ascending")])
+        bucket, low, high, band, part, rep = (np.asarray(shard.column(c).combine_chunks())
+                                              for c in ("bucket", "low", "high", "band", "part", "rep"))
+        bands = np.asarray(shard.column("bands").combine_chunks().flatten()).reshape(len(rep), -1)
+        items = shard.column("items").combine_chunks()
+        flat, ends = np.asarray(items.flatten()), np.cumsum([0, *np.asarray(items.value_lengths())])
+        new = (bucket[1:] != bucket[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        limits = [0, *(np.flatnonzero(new) + 1).tolist(), len(rep)]
+        links: list[tuple] = []
+        for start, end in zip(limits[:-1], limits[1:], strict=True):
+            sets = [flat[ends[i]:ends[i + 1]] for i in range(start, end)]
+            if low[start] == high[start]:
+                left = right = np.arange(end - start)
+                pairs = forest(sets, bands[start:end], int(band[start]), left, right, similarity)
+            else:
+                # The rows of the lower part come first, so that each pair is met once.
+                order = np.argsort(part[start:end], kind="stable")
+                first = int((part[start:end] == low[start]).sum())
+                pairs = forest([sets[i] for i in order], bands[start:end][order], int(band[start]), np.arange(first),
+                               np.arange(first, end - start), similarity)
+                pairs = [(order[x], order[y]) for x, y in pairs]
+            links += [(rep[start + x], rep[start + y]) for x, y in pairs]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    parts = F.ceil(F.col("n") / PART_SIZE).cast("int")
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    rows = (members.withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int")).withColumn("other", other)
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
+    total = members.select(F.sum(F.ceil(F.col("n") / PART_SIZE))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(int(total) // SHARD_ROWS + 1))
+    return (rows.select("bucket", "band", "part", "low", "high", "rep", "bands", "items", shard.alias("shard"))
+            .groupBy("shard").applyInArrow(compare, "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(rep, root): the smallest id that each linked id can reach over ``links`` of (a, b)."""
     links = stored(links.select(F.col("a").alias("rep"), F.col("b").alias("other"))
@@ -155,47 +237,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     sets = stored(rows.where("elements > 0").groupBy(*same)
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "distinct-sets")
 
-    keys = sets.where("rep is not null").select("rep", "elements", F.explode("bands").alias("bucket"))
+    keys = sets.where("rep is not null").select("rep", F.posexplode("bands").alias("band", "bucket"))
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(keys.join(shared, "bucket"), "buckets")
-    items = stored(element_sets(docs, members.select("rep").distinct(), id_column, text_column, length), "element-sets")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough."""
-        pairs = pairs.where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        both = (pairs.join(items.select(F.col("rep").alias("a"), F.col("items").alias("items_a")), "a")
-                .join(items.select(F.col("rep").alias("b"), F.col("items").alias("items_b")), "b"))
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        return both.where(common >= (F.size("items_a") + F.size("items_b") - common) * F.lit(similarity)).select("a", "b")
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select("bucket", F.col("rep").alias(name), F.col("elements").alias(f"size_{name}"))
-
-    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-    pairs = side(small, "a").join(side(small, "b"), "bucket").where("a < b").drop("bucket")
-    large = large.withColumn("root", F.col("rep"))
-    links, turn = None, 0
-    while True:
-        # The first round has one centre for each bucket, the same one in most buckets that a class shares.
-        part = F.pmod(F.xxhash64(F.lit(turn), "rep"), F.lit(CENTRES if turn else 1))
-        centres = stored(large.groupBy("bucket", part.alias("part"))
-                         .agg(F.min(F.struct(F.xxhash64("rep").alias("order"), "rep", "elements", "root")).alias("c"))
-                         .select("bucket", F.col("c.rep").alias("a"), F.col("c.elements").alias("size_a"),
-                                 F.col("c.root").alias("root_a")), "centres")
-        met = (large.join(centres, "bucket").where("root <> root_a")
-               .select("a", "size_a", F.col("rep").alias("b"), F.col("elements").alias("size_b")))
-        found = stored(linked(met if turn else pairs.unionByName(met)), "similar")
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        done = centres.select("bucket", F.col("a").alias("rep"))
-        large = (large.join(done, ["bucket", "rep"], "left_anti").drop("root").join(roots, "rep", "left")
-                 .withColumn("root", F.coalesce("root", "rep")))
-        open_buckets = large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        large = stored(large.join(open_buckets, "bucket", "left_semi"), "open-buckets")
-        turn += 1
-        if large.isEmpty():
-            break
+    items = element_sets(docs, members.select("rep").distinct(), id_column, text_column, length)
+    items = stored(items.join(sets.select("rep", "bands"), "rep"), "element-sets")
+    roots = components(similar_links(members.join(items, "rep"), similarity))
 
     classes = sets.join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("class_id"))
     return (rows.join(classes, same, "left")
