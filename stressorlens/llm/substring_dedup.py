@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .fm_index import FMIndex
 from .storage import stored
 from .tokens import chunks
-from .words import runs, word_hashes
+from .words import ordered_sum, runs, word_hashes
 
 ANCHORS = "doc_id long, n_words int, words_a long, words_b long, anchors array<struct<anchor: long, first: int, last: int>>"
 STRETCHES = "anchor long, doc_id long, first int, length int, content binary, words binary"
@@ -94,7 +94,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_i
                 rows = []
                 for a, b in zip(starts[:-1], starts[1:], strict=True):
                     own = words[a:b]
-                    checks = [int(runs(own, len(own))[0].view(np.int64)), int(own.sum(dtype=np.uint64).view(np.int64))] if b > a else [0, 0]
+                    checks = [ordered_sum(own), ordered_sum(own[::-1])]
                     found: list = []
                     if b - a >= window:
                         anchors = window_anchors(own, window)

@@ -18,7 +18,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=64)
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[0] = 1
@@ -49,3 +49,9 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         total = total * np.uint64(BASE) + words[i:i + n]
     return mixed(total)
+
+
+def ordered_sum(words: np.ndarray) -> int:
+    """A signed 64-bit checksum of a sequence of hashes that depends on their order."""
+    places = _powers(BASE, 1 << int(len(words)).bit_length())[:len(words)]
+    return int((words * places).sum(dtype=np.uint64).view(np.int64))
