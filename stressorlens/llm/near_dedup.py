@@ -238,7 +238,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "distinct-sets")
 
     keys = sets.where("rep is not null").select("rep", F.posexplode("bands").alias("band", "bucket"))
-    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = (keys.groupBy("bucket")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("band").alias("band"), F.min("rep").alias("low"), F.max("rep").alias("high"),
+                   F.bit_xor(F.xxhash64("rep")).alias("who")).where("n > 1"))
+    # Similar documents share several bands; of buckets with the same members only the first band's is needed.
+    shared = (shared.groupBy("n", "low", "high", "who").agg(F.min(F.struct("band", "bucket")).alias("first"))
+              .select("n", "first.bucket"))
     members = stored(keys.join(shared, "bucket"), "buckets")
     items = element_sets(docs, members.select("rep").distinct(), id_column, text_column, length)
     items = stored(items.join(sets.select("rep", "bands"), "rep"), "element-sets")
