@@ -13,8 +13,6 @@ query.  No task holds all queries or all vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ def whole_numbers(vectors: DataFrame, scale: int, id_column: str, vector_column:
 
 
 def _matrix(column) -> np.ndarray:
-    """Rows of equal length as floats if their products stay exact, else as Python's whole numbers."""
+    """A column of lists of equal length, one row each."""
     flat = np.asarray(column.combine_chunks().flatten())
     return flat.reshape(len(column), -1)
 
