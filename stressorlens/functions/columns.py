@@ -83,6 +83,6 @@ def null_if_not_positive(c: str | Column) -> Column:
 
 
 def digits_to_long(c: str | Column) -> Column:
-    """Reach id text to bigint; anything but plain digits is NULL."""
+    """Reach id text to bigint; anything but plain digits that fit is NULL."""
     trimmed = F.trim(col(c))
-    return F.when(trimmed.rlike(r"^[0-9]{1,18}$"), trimmed.cast("long"))
+    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("long"))

@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import AssessmentConfig
-from .operators.cleaning import EVENT, fraction_class
+from .operators.cleaning import fraction_class
 from .plans import prepare as P
 from .plans import reports as R
 from .plans.assess import (
     Assessment,
+    BaseTables,
     Targets,
     region_targets,
     targets_from_list,
 )
 from .plans.assess import clean_targets as _clean_targets
 from .plans.assess import targets_by_region as _targets_by_region
-from .session import output_root, run_folder
+from .session import run_folder
 from .sources import store
 from .sources.raw import RawTables
 from .streaming import event_scores as stream
@@ -79,7 +80,7 @@ class StoredBaseTables:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return P.checked_catalogue(self.raw.analyte_catalogue)
+        return self.raw.analyte_catalogue
 
     @property
     def expectations(self) -> DataFrame:
@@ -191,7 +192,7 @@ def clean_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_base_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds and stores the five base tables; returns their row counts."""
     raw = _raw(spark, tables_dir)
-    root = f"{output_root(spark)}/base_tables"
+    root = run_folder(spark, "base_tables")
     return refresh_base_tables_to(raw, root)
 
 
@@ -392,11 +393,12 @@ def write_reports(a: Assessment, root: str) -> DataFrame:
         "rcc": a.score_reference,
         "sr": a.score_response,
         "loe_summary": a.rollup_modules,
-        "module_summary": a.module_summary,
         "monitoring": a.monitoring_needs,
+        # The last one: its partition says that a site is finished.
+        "module_summary": a.module_summary,
     }
     for name, df in reports.items():
-        store.write_report(df, root, name)
+        store.write_report(df, root, name, sites=a.targets.ids)
     store.mark_finished(a.targets.ids, root)
     return store.report_row_counts(a.base.scores.sparkSession, root)
 
@@ -425,6 +427,21 @@ def assess(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None
     return a.target_summary
 
 
+def assess_from_files(spark: SparkSession, base_dir: str, targets_csv: str, catalogue: DataFrame, expectations: DataFrame,
+                      cls: str | None = None, config: AssessmentConfig | None = None) -> DataFrame:
+    """Verdicts for the sites of a CSV target list, from base tables that an earlier refresh stored.
+
+    ``base_dir`` holds the five tables of :func:`refresh_base_tables_to`; a missing one
+    is an error.  The CSV file has a header and NA for NULL; ``cls`` keeps the targets
+    of one channel class.  Per-site reports are written to a new run folder.
+    """
+    base = BaseTables(**store.read_base_tables(spark, base_dir), catalogue=catalogue, expectations=expectations)
+    a = Assessment(base, targets_from_list(store.read_targets_csv(spark, targets_csv), cls), config or AssessmentConfig(),
+                   checkpoint=True)
+    write_reports(a, run_folder(spark, "reports"))
+    return a.weigh_evidence
+
+
 def assess_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assesses every listed target in one run."""
     return assess(spark, tables_dir)
@@ -438,6 +455,7 @@ def assess_region(spark: SparkSession, tables_dir: str, hucs=None) -> DataFrame:
     raw = _raw(spark, tables_dir)
     sites = P.prepare_sites(raw)
     targets = region_targets(sites, target_region_hucs(raw, sites) if hucs is None else hucs)
+    targets = Targets(_stored(spark, "targets", targets.frame), targets.has_class)
     return assess(spark, tables_dir, targets=targets)
 
 
@@ -515,7 +533,8 @@ MONITORING_REPORT_SCHEMA = (
 def merge_report_tree(spark: SparkSession, report_root: str) -> DataFrame:
     """Monitoring rows of a report tree with their source file, in the monitoring columns."""
     df = store.merge_reports(spark, report_root, MONITORING_REPORT_SCHEMA, "monitoring")
-    return df.select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
+    # Rows without an analyte come from Parquet files of another kind.
+    return df.where(F.col("analytename").isNotNull()).select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
                      "n_test_samples_module", "comp_analyte_priority", "comp_analyte_priority_note",
                      "test_priority", "test_priority_note", "source_file")
 
@@ -524,9 +543,9 @@ def stream_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the score rows of ``tables_dir`` into a maintained event-scores table."""
     raw = _raw(spark, tables_dir)
     folder = run_folder(spark, "event_scores")
-    source = stream.score_stream(spark, tables_dir, file_glob="bio_scores.parquet")
+    source = stream.score_stream(spark, f"{tables_dir}/bio_scores.parquet*")
     stream.run_event_scores(spark, source, raw.stations, f"{folder}/table", f"{folder}/checkpoint")
     return stream.read_event_scores(spark, f"{folder}/table")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "EVENT")]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]

@@ -34,7 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL_SCHEMA = ("test_site string, analytename string, b0 double, b1 double, "
                 "v00 double, v01 double, v11 double, p_value double, converged boolean")
 
-_MAX_ROUNDS = 25
 _TOLERANCE = 1e-8
 _ETA_LIMIT = 30.0
 
@@ -84,7 +83,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> dict:
     dev_old = _deviance(y, w, mu)
     beta = np.zeros(2)
     converged = False
-    for _ in range(_MAX_ROUNDS):
+    # Each round but the last lowers the deviance by a share of it, so the loop ends.
+    while not converged:
+        last = beta
         var = mu * (1.0 - mu)
         z = eta + (y - mu) / var
         ww = w * var
@@ -97,9 +98,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> dict:
         eta = X @ beta
         mu = _expit(eta)
         dev = _deviance(y, w, mu)
-        if abs(dev - dev_old) / (abs(dev) + 0.1) < _TOLERANCE:
-            converged = True
-            break
+        while last.any() and dev > dev_old and not np.allclose(beta, last, rtol=1e-12, atol=0):
+            # The step went too far: halve it.
+            beta = (beta + last) / 2
+            eta = X @ beta
+            mu = _expit(eta)
+            dev = _deviance(y, w, mu)
+        converged = (abs(dev - dev_old) / (abs(dev) + 0.1) < _TOLERANCE) or bool(last.any() and dev >= dev_old)
         dev_old = dev
     var = mu * (1.0 - mu)
     info = X.T @ (X * (w * var)[:, None])
@@ -147,13 +152,13 @@ def logit_threshold(q: float) -> Column:
 
 
 def predicted_probability(x: Column) -> Column:
-    """1 / (1 + exp(-(b0 + b1 x))); a missing slope means an intercept-only model."""
-    eta = F.col("b0") + F.coalesce(F.col("b1"), F.lit(0.0)) * x
+    """1 / (1 + exp(-(b0 + b1 x))); NULL if comparator values are constant, which leaves no slope."""
+    eta = F.col("b0") + F.col("b1") * x
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
 def eta_standard_error(x: Column) -> Column:
     """sqrt(v00 + 2 x v01 + x^2 v11) of the linear predictor."""
-    v = (F.col("v00") + F.lit(2.0) * x * F.coalesce(F.col("v01"), F.lit(0.0))
-         + x * x * F.coalesce(F.col("v11"), F.lit(0.0)))
+    v = (F.col("v00") + F.lit(2.0) * x * F.col("v01")
+         + x * x * F.col("v11"))
     return F.sqrt(F.when(v >= 0, v))

@@ -23,6 +23,8 @@ of sites would otherwise put on one join key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,32 +63,32 @@ def profile_prefixes(profiles: DataFrame, order: DataFrame, max_d: float) -> Dat
               .withColumn("mass", F.sum("p").over(by_site))
               .withColumn("tail", F.sum("p").over(from_end)))
     return (ranked.where(F.col("tail") >= F.col("mass") * F.lit(need))
-            .select("masterid", "otu", "mass"))
-
-
-def profile_masses(profiles: DataFrame) -> DataFrame:
-    return profiles.groupBy("masterid").agg(F.sum("p").alias("mass"))
+            .select("masterid", "otu", "mass", "tail"))
 
 
 def similar_pairs(profiles: DataFrame, left_sites: DataFrame, right_sites: DataFrame,
-                  max_d: float) -> DataFrame:
+                  max_d: float, match: Sequence[str] = ()) -> DataFrame:
     """All (site_a, site_b, bc_dist), a != b, with ``bc_dist <= max_d``.
 
     ``left_sites`` and ``right_sites`` hold a ``masterid`` column selecting
-    the sites allowed on each side; ``profiles`` is (masterid, otu, p).
+    the sites allowed on each side; ``profiles`` is (masterid, otu, p).  With
+    ``match``, columns of both site tables, only sites that agree in them meet.
     """
     t = float(max_d)
     if not 0.0 <= t < 1.0:
         raise ValueError("the distance cut must lie in [0, 1)")
     order = profiles.groupBy("otu").agg(F.count(F.lit(1)).alias("df"))
     prefixes = profile_prefixes(profiles, order, t)
-    left_prefix = (prefixes.join(left_sites.select("masterid").distinct(), "masterid", "left_semi")
-                   .select(F.col("masterid").alias("site_a"), "otu", F.col("mass").alias("mass_a")))
-    right_prefix = (prefixes.join(right_sites.select("masterid").distinct(), "masterid", "left_semi")
-                    .select(F.col("masterid").alias("site_b"), "otu", F.col("mass").alias("mass_b")))
+    left_prefix = (prefixes.join(left_sites.select("masterid", *match).distinct(), "masterid")
+                   .select(F.col("masterid").alias("site_a"), "otu", F.col("mass").alias("mass_a"), F.col("tail").alias("tail_a"), *match))
+    right_prefix = (prefixes.join(right_sites.select("masterid", *match).distinct(), "masterid")
+                    .select(F.col("masterid").alias("site_b"), "otu", F.col("mass").alias("mass_b"), F.col("tail").alias("tail_b"), *match))
     bound = F.abs(F.col("mass_a") - F.col("mass_b")) <= (F.col("mass_a") + F.col("mass_b")) * F.lit(t * (1 + _SLACK) + _SLACK)
-    candidates = (left_prefix.join(right_prefix, "otu", "inner")
-                  .where((F.col("site_a") != F.col("site_b")) & bound)
+    # All overlap lies from the rarest shared taxon on, so the smaller tail there bounds it.
+    reach = (F.least("tail_a", "tail_b") >=
+             (F.col("mass_a") + F.col("mass_b")) * F.lit((1.0 - t) / 2.0 * (1.0 - _SLACK)))
+    candidates = (left_prefix.join(right_prefix, ["otu", *match], "inner")
+                  .where((F.col("site_a") != F.col("site_b")) & bound & reach)
                   .select("site_a", "site_b", "mass_a", "mass_b")
                   .distinct())
     pa = profiles.select(F.col("masterid").alias("site_a"), "otu", F.col("p").alias("pa"))

@@ -44,16 +44,8 @@ from ..operators.similarity import (
     taxon_profiles,
 )
 from ..session import materialize
-from ..sources.raw import RawTables
 from .prepare import (
-    catalogue_analytes,
-    checked_catalogue,
-    clean_classes,
     complete_grid,
-    prepare_observations,
-    prepare_scores,
-    prepare_sites,
-    prepare_taxa,
 )
 
 TEST_EVENT = ("test_site", "sampledate", "fieldreplicate", "collectionmethodcode")
@@ -85,21 +77,6 @@ class BaseTables:
     catalogue: DataFrame
     expectations: DataFrame
 
-    @classmethod
-    def from_raw(cls, raw: RawTables) -> "BaseTables":
-        """Base tables computed lazily from the raw feeds."""
-        scores = prepare_scores(raw)
-        taxa = prepare_taxa(raw, scores)
-        return cls(
-            scores=scores,
-            observations=prepare_observations(raw, scores),
-            taxa=taxa,
-            sites=prepare_sites(raw, taxa),
-            classes=clean_classes(raw.channel_classes),
-            catalogue=checked_catalogue(raw.analyte_catalogue),
-            expectations=raw.reach_expectations,
-        )
-
 
 # ---------------------------------------------------------------------------
 # targets
@@ -279,17 +256,13 @@ class Assessment:
                 .join(self.targets.ids, "masterid", "left_semi"))
         right = loc.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                           & F.col("county").isNotNull())
-        pairs = (similar_pairs(self.profiles, left, right, self.config.max_bc)
+        match = ["class"] if self.targets.has_class else []
+        if match:
+            left = left.join(self.targets.frame.select("masterid", F.col("channel_engineering_class").alias("class")), "masterid")
+            right = right.join(self.base.classes.select("masterid", "class"), "masterid")
+        pairs = (similar_pairs(self.profiles, left, right, self.config.max_bc, match)
                  .withColumnRenamed("site_a", "test_site")
                  .withColumnRenamed("site_b", "comp_site"))
-        if self.targets.has_class:
-            tcls = self.targets.frame.select(F.col("masterid").alias("test_site"),
-                                             F.col("channel_engineering_class").alias("class"))
-            ccls = self.base.classes.select(F.col("masterid").alias("comp_site"), "class")
-            pairs = (pairs.join(tcls, "test_site", "inner")
-                     .join(ccls, ["comp_site", "class"], "left_semi")
-                     .select("test_site", "comp_site", "bc_dist")
-                     .distinct())
         tloc = loc.select(F.col("masterid").alias("test_site"), F.col("latitude").alias("test_lat"),
                           F.col("longitude").alias("test_long"))
         cloc = loc.select(F.col("masterid").alias("comp_site"), F.col("latitude").alias("comp_lat"),
@@ -304,7 +277,7 @@ class Assessment:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return F.broadcast(self.base.catalogue.select("analytename", "module", "direction"))
+        return self.base.catalogue.select("analytename", "module", "direction")
 
     @cached_property
     def target_observations(self) -> DataFrame:
@@ -504,9 +477,9 @@ class Assessment:
         scape = F.when(csci >= F.col("qt10"), F.lit("Within or Above Expectation")).otherwise(F.lit("Below Expectation"))
         cat = F.when(csci >= F.lit(cut), F.lit("≥ 0.79" if cut == 0.79 else f"≥ {cut}")) \
             .otherwise(F.lit("< 0.79" if cut == 0.79 else f"< {cut}"))
-        return rows.select(*TEST_EVENT, "comid", "latitude", "longitude", "csci", "qt10", "qt50", "qt90",
-                           scape.alias("csci_category_scape"), cat.alias("csci_category"),
-                           *[m.lower() for m in MODULES])
+        return self._keep(rows.select(*TEST_EVENT, "comid", "latitude", "longitude", "csci", "qt10", "qt50", "qt90",
+                                      scape.alias("csci_category_scape"), cat.alias("csci_category"),
+                                      *[m.lower() for m in MODULES]))
 
     @cached_property
     def monitoring_needs(self) -> DataFrame:
@@ -522,7 +495,7 @@ class Assessment:
                                F.col("n_dates").alias("n_test_samples"))
         with_event = (self.targets.ids.join(self.base.scores.select("masterid"), "masterid", "left_semi")
                       .withColumnRenamed("masterid", "test_site"))
-        grid = (complete_grid(with_event, catalogue_analytes(self.base.catalogue))
+        grid = (complete_grid(with_event, self.base.catalogue)
                 .join(self.catalogue.select("analytename", "module"), "analytename", "inner"))
         by_module = Window.partitionBy("test_site", "module")
         rows = (grid.join(comp, ["test_site", "analytename"], "left")

@@ -48,7 +48,6 @@ from ..operators.scores import event_score_state, resolve_event_scores
 from ..sources.raw import RawTables
 
 MEASUREMENT_COLUMNS = ("masterid", "sampledate", "analytename", "result")
-MAX_CATALOGUE_ROWS = 10_000
 
 # ---------------------------------------------------------------------------
 # scores
@@ -349,31 +348,16 @@ def analyte_unit() -> Column:
     return expr
 
 
-def checked_catalogue(catalogue: DataFrame) -> DataFrame:
-    """The analyte catalogue, checked to be a small lookup before it is broadcast."""
-    n = catalogue.count()
-    if n > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"analyte catalogue has {n} rows; more than {MAX_CATALOGUE_ROWS} is not a lookup")
-    return catalogue
-
-
-def catalogue_analytes(catalogue: DataFrame) -> list[str]:
-    """Distinct analyte names of the (size-checked) catalogue, sorted."""
-    rows = checked_catalogue(catalogue).select("analytename").distinct().collect()
-    return sorted(r["analytename"] for r in rows if r["analytename"] is not None)
-
-
-def complete_grid(events: DataFrame, analytes: list[str]) -> DataFrame:
-    """Each event once per analyte: a generator over a literal list, no join."""
-    names = F.array(*[F.lit(a) for a in analytes]) if analytes else F.array().cast("array<string>")
-    return events.withColumn("analytename", F.explode(names))
+def complete_grid(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each event once per catalogue analyte: the output is that grid, so this one join has no key."""
+    return events.crossJoin(catalogue.select("analytename").where(F.col("analytename").isNotNull()).distinct())
 
 
 def prepare_observations(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """Every scored event times every catalogue analyte, with its visit result or NULL."""
     scores = prepare_scores(raw) if scores is None else scores
     events = scores.select(*EVENT, "csci")
-    grid = complete_grid(events, catalogue_analytes(raw.analyte_catalogue))
+    grid = complete_grid(events, raw.analyte_catalogue)
     return (grid.join(measurements(raw, scores), [*VISIT, "analytename"], "left")
             .select(*EVENT, "csci", "analytename", analyte_unit().alias("unit"), "result"))
 

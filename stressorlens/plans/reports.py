@@ -9,7 +9,6 @@ with the add/update/delete diff against the published layer.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -280,10 +279,6 @@ def comparator_catalogue(a: Assessment) -> DataFrame:
     return sites
 
 
-def mercator(lat: float, lon: float) -> tuple[float, float]:
-    """Web Mercator (x, y) of one point, for small checks."""
-    r = 6378137.0
-    return r * math.radians(lon), r * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2))
 
 
 def next_layer_snapshot(latest: DataFrame, current: DataFrame, changes: DataFrame) -> DataFrame:

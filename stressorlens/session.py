@@ -25,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -49,14 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a
-    local session, for instance) a folder under the session's warehouse folder
-    is used, and registered as the checkpoint folder.
+    local session, for instance) a folder in the user's home on Hadoop's default file
+    system is used, and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/stressorlens-checkpoints"
+        home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory()
+        root = f"{home.toString()}/stressorlens-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

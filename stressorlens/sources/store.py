@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +25,6 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_base_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Writes each base table under ``root/<name>``, replacing earlier contents."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path)
-        paths[name] = path
-    return paths
-
-
 def read_base_tables(spark: SparkSession, root: str, names=BASE_TABLE_NAMES) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in names}
 
@@ -55,12 +44,22 @@ def report_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower().replace(".", "_") for c in df.columns])
 
 
-def write_report(df: DataFrame, root: str, report: str, sort_cols=("test_site", "sampledate")) -> None:
+def write_report(df: DataFrame, root: str, report: str, sort_cols=("test_site", "sampledate"),
+                 sites: DataFrame | None = None) -> None:
     """Writes one report partitioned by site, replacing only the sites present in ``df``.
 
     Rows are clustered by site and sorted by site and date within each file.
+    ``sites`` (masterid) are all sites of the run: those that have no row any more
+    get an empty partition instead of their earlier one.
     """
     df = report_columns(df)
+    earlier = None if sites is None else _read_report(df.sparkSession, root, report)
+    if earlier is not None:
+        stale = (earlier.select("test_site", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+                 .join(sites.select(F.col("masterid").alias("test_site")), "test_site", "left_semi")
+                 .join(df.select("test_site"), "test_site", "left_anti").select("folder").distinct())
+        for row in stale.toLocalIterator():
+            df.drop("test_site").limit(0).write.mode("overwrite").parquet(row.folder)
     order = [c for c in sort_cols if c in df.columns]
     (df.repartition("test_site")
      .sortWithinPartitions(*order)
@@ -158,11 +157,13 @@ def merge_reports(spark: SparkSession, root: str, schema: str, report: str = "mo
     ``schema`` lists the report's columns (including ``test_site``, read from
     the site folders as text).  Columns are matched by name across files, a
     column missing in a file is NULL there, files that are not Parquet are
-    ignored and unreadable Parquet files are skipped.
+    ignored, as are folders that are not a site's, and unreadable Parquet files are
+    skipped.
     """
     df = (spark.read
           .schema(schema)
           .option("ignoreCorruptFiles", True)
           .option("pathGlobFilter", "*.parquet")
-          .parquet(f"{root.rstrip('/')}/report={report}"))
+          .option("basePath", f"{root.rstrip('/')}/report={report}")
+          .parquet(f"{root.rstrip('/')}/report={report}/test_site=*"))
     return df.withColumn("source_file", F.col("_metadata.file_name"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stressorlens import jobs
+from stressorlens.functions.columns import digits_to_long
 from stressorlens.plans import prepare as P
 from stressorlens.plans.reports import number_rows
 from stressorlens.sources import store
@@ -111,3 +113,59 @@ def test_score_stream_equals_batch_rule_after_restart(spark):
     cols = ["masterid", "sampledate", "fieldreplicate", "collectionmethodcode", "csci", "stationcode"]
     assert rows_of(got.select(cols), cols) == rows_of(want.select(cols), cols)
     assert got.count() > 0
+
+
+def test_a_rerun_site_without_rows_loses_its_earlier_ones(spark):
+    root = new_dir()
+    schema = "test_site string, k string, v int"
+    sites = spark.createDataFrame([("A",), ("B",)], "masterid string")
+    store.write_report(spark.createDataFrame([("A", "x", 1), ("B", "x", 3), ("C", "x", 4)], schema), root, "sco", ("k",), sites)
+    store.write_report(spark.createDataFrame([("B", "y", 5)], schema), root, "sco", ("k",), sites)
+    back = spark.read.schema("k string, v int, test_site string").parquet(f"{root}/report=sco")
+    assert rows_of(back, ["test_site", "k", "v"]) == [("B", "y", 5), ("C", "x", 4)]
+
+
+def test_merge_ignores_foreign_folders_and_parquet_files(spark):
+    root = new_dir()
+    own = spark.createDataFrame([("A", "Sulfate", "Conductivity")], "test_site string, analytename string, module string")
+    store.write_report(own, root, "monitoring")
+    # Foreign data, made up for this test.
+    foreign = pa.table({"other": [1, 2]})
+    os.makedirs(f"{root}/report=monitoring/notes")
+    pq.write_table(foreign, f"{root}/report=monitoring/notes/x.parquet")
+    pq.write_table(foreign, f"{root}/report=monitoring/test_site=A/x.parquet")
+    assert rows_of(jobs.merge_report_tree(spark, root), ["test_site", "analytename"]) == [("A", "Sulfate")]
+
+
+def test_score_stream_reads_a_file_a_folder_and_an_empty_table(spark):
+    rows = pq.read_table(os.path.join(data_dir("sf0.001"), "bio_scores.parquet"))
+    stations = pq.read_table(os.path.join(data_dir("sf0.001"), "stations.parquet"))
+    counts = []
+    for parts in (None, 3, 0):
+        tables = new_dir()
+        pq.write_table(stations, f"{tables}/stations.parquet")
+        if parts is None:
+            pq.write_table(rows, f"{tables}/bio_scores.parquet")
+        else:
+            os.makedirs(f"{tables}/bio_scores.parquet")
+            for i in range(max(1, parts)):
+                part = rows.slice(i * len(rows) // parts, (i + 1) * len(rows) // parts - i * len(rows) // parts) if parts else rows[:0]
+                pq.write_table(part, f"{tables}/bio_scores.parquet/part-{i}.parquet")
+        counts.append(jobs.stream_event_scores(spark, tables).count())
+    assert counts[0] == counts[1] > 0 and counts[2] == 0
+
+
+def test_run_from_stored_tables_equals_run_from_feeds(spark):
+    tables = data_dir("sf0.001")
+    raw = RawTables(spark, tables)
+    folder = new_dir()
+    jobs.refresh_base_tables_to(raw, f"{folder}/base")
+    raw.target_sites.coalesce(1).write.option("header", True).option("nullValue", "NA").csv(f"{folder}/targets")
+    got = jobs.assess_from_files(spark, f"{folder}/base", f"{folder}/targets", raw.analyte_catalogue, raw.reach_expectations)
+    want = jobs.weigh_evidence(spark, tables)
+    assert rows_of(got, want.columns) == rows_of(want, want.columns)
+
+
+def test_reach_ids_of_nineteen_digits_are_kept(spark):
+    ids = spark.createDataFrame([("1234567890123456789",), ("99999999999999999999",), ("12a",)], "comid string")
+    assert [r[0] for r in ids.select(digits_to_long("comid")).collect()] == [1234567890123456789, None, None]
