@@ -29,7 +29,9 @@ from .words import mixed, runs, word_hashes
 BANDS, BAND_SIZE = 24, 5
 PART_SIZE = 400
 SHARD_ROWS = 10_000
+FILTER_BITS = 1 << 27
 SKETCH = "doc_id long, set_sum long, set_mix long, elements int, bands array<long>"
+SETS = "rep long, bands array<long>, buckets array<struct<bucket: long, band: int, n: long>>, items array<int>"
 
 
 def elements(words: np.ndarray, length: int) -> np.ndarray:
@@ -37,6 +39,11 @@ def elements(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(runs(words, min(length, len(words)))) if len(words) else np.zeros(0, np.uint64)
 
 
+def checksum(items: np.ndarray) -> int:
+    """A signed 64-bit sum of a set of hashes."""
+    return int(items.sum(dtype=np.uint64).view(np.int64))
+
+
 def dart_sketch(items: np.ndarray, owner: np.ndarray, weights: np.ndarray, coordinates: int) -> np.ndarray:
     """Sketches of weighted sets, one row of ``coordinates`` darts for each owner (0, 1, ...).
 
@@ -96,7 +103,7 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, length: int) ->
                     keys = np.stack([runs(row, BAND_SIZE) for row in darts.reshape(-1, BAND_SIZE)]).reshape(-1, BANDS)
                     for i, row in zip(full, (keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64), strict=True):
                         bands[i] = row
-                sums = [[int(v.sum(dtype=np.uint64).view(np.int64)) for v in (s, mixed(s))] for s in sets]
+                sums = [(checksum(s), checksum(mixed(s))) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part], pa.array([s[0] for s in sums], pa.int64()),
                      pa.array([s[1] for s in sums], pa.int64()), pa.array(sizes, pa.int32()),
@@ -106,21 +113,46 @@ def sketches(docs: DataFrame, id_column: str, text_column: str, length: int) ->
             .mapInArrow(sketch, SKETCH))
 
 
-def element_sets(docs: DataFrame, ids: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
-    """(rep, items): the elements of the documents in ``ids`` as 32-bit hashes."""
+def element_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
+    """The rows of ``wanted`` (rep, set_sum, bands, buckets) with their elements as 32-bit hashes, ``items``.
+
+    Of the documents that bear the id ``rep``, one with the checksum ``set_sum`` counts.
+    """
     import pyarrow as pa
 
     def collect(batches: Iterator) -> Iterator:
+        seen = set()
         for batch in batches:
-            for part in chunks(batch.column(1), 1 << 20):
-                words, starts = word_hashes([t or b"" for t in batch.column(1)[part].to_pylist()])
-                sets = [np.unique((elements(words[a:b], length) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                        for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(sets, pa.list_(pa.int32()))],
-                                                 ["rep", "items"])
+            for part in chunks(batch.column("text"), 1 << 20):
+                rows = batch.slice(part.start, part.stop - part.start)
+                words, starts = word_hashes([t or b"" for t in rows.column("text").to_pylist()])
+                sets = [elements(words[a:b], length) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                kept = []
+                for i, key in enumerate(zip(rows.column("rep").to_pylist(), rows.column("set_sum").to_pylist(), strict=True)):
+                    if key not in seen and checksum(sets[i]) == key[1]:
+                        seen.add(key)
+                        kept.append(i)
+                items = [np.unique((sets[i] >> np.uint64(32)).astype(np.uint32).view(np.int32)) for i in kept]
+                rows = rows.take(pa.array(kept, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("rep", "bands", "buckets")),
+                                                  pa.array(items, pa.list_(pa.int32()))], ["rep", "bands", "buckets", "items"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("rep"), F.col(text_column).cast("binary").alias("text"))
-    return texts.join(ids, "rep", "left_semi").mapInArrow(collect, "rep long, items array<int>").dropDuplicates(["rep"])
+    return among(texts, wanted, "rep").join(wanted, "rep").mapInArrow(collect, SETS)
+
+
+def among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id may be in ``ids``: all that are, and few others while ``ids`` is much smaller than FILTER_BITS.
+
+    The ids set bits of a map of at most 16 MB, whatever their number, which is small enough to broadcast.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    pages = (ids.groupBy(F.bitmap_bucket_number(place).alias("page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("page", F.bitmap_bucket_number(place)).join(F.broadcast(pages), "page")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
 
 
 def forest(sets: list[np.ndarray], bands: np.ndarray, band: int, left: np.ndarray, right: np.ndarray,
@@ -162,7 +194,7 @@ def forest(sets: list[np.ndarray], bands: np.ndarray, band: int, left: np.ndarra
     return links
 
 
-def similar_links(members: DataFrame, similarity: float) -> DataFrame:
+def similar_links(members: DataFrame, shards: int, similarity: float) -> DataFrame:
     """Links (a, b) that connect the similar ones of all members of each bucket.
 
     ``members`` has the columns bucket, band, n (the bucket's size), rep, bands and items.
@@ -199,8 +231,7 @@ def similar_links(members: DataFrame, similarity: float) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), parts - 1))
     rows = (members.withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int")).withColumn("other", other)
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    total = members.select(F.sum(F.ceil(F.col("n") / PART_SIZE))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(int(total) // SHARD_ROWS + 1))
+    shard = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(shards))
     return (rows.select("bucket", "band", "part", "low", "high", "rep", "bands", "items", shard.alias("shard"))
             .groupBy("shard").applyInArrow(compare, "a long, b long"))
 
@@ -237,7 +268,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     sets = stored(rows.where("elements > 0").groupBy(*same)
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "distinct-sets")
 
-    keys = sets.where("rep is not null").select("rep", F.posexplode("bands").alias("band", "bucket"))
+    keys = sets.where("rep is not null").select("rep", "set_sum", F.posexplode("bands").alias("band", "bucket"))
     shared = (keys.groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("n"), F.min("band").alias("band"), F.min("rep").alias("low"), F.max("rep").alias("high"),
                    F.bit_xor(F.xxhash64("rep")).alias("who")).where("n > 1"))
@@ -245,9 +276,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     shared = (shared.groupBy("n", "low", "high", "who").agg(F.min(F.struct("band", "bucket")).alias("first"))
               .select("n", "first.bucket"))
     members = stored(keys.join(shared, "bucket"), "buckets")
-    items = element_sets(docs, members.select("rep").distinct(), id_column, text_column, length)
-    items = stored(items.join(sets.select("rep", "bands"), "rep"), "element-sets")
-    roots = components(similar_links(members.join(items, "rep"), similarity))
+    shards = int(members.select(F.sum(F.ceil(F.col("n") / PART_SIZE))).first()[0] or 0) // SHARD_ROWS + 1
+    wanted = stored(members.groupBy("rep", "set_sum").agg(F.collect_list(F.struct("bucket", "band", "n")).alias("buckets"))
+                    .join(sets.select("rep", "set_sum", "bands"), ["rep", "set_sum"]), "candidates")
+    items = element_sets(docs, wanted, id_column, text_column, length)
+    members = items.select("rep", "bands", "items", F.inline("buckets"))
+    roots = components(similar_links(members, shards, similarity))
 
     classes = sets.join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("class_id"))
     return (rows.join(classes, same, "left")
