@@ -350,8 +350,13 @@ def drilldown_points(spark: SparkSession, tables_dir: str, site: str | None = No
     Without parameters it opens the first co-occurrence entry of the evidence
     index (by site, sample, module): co-occurrence rows exist only where a
     better-scoring comparator event does, so that drill-down has points.
+    With a site given, only that site is assessed.
     """
-    a = _assessment(spark, tables_dir)
+    targets = None
+    if site is not None:
+        listed = targets_from_list(_raw(spark, tables_dir).target_sites)
+        targets = Targets(listed.frame.where(F.col("masterid") == F.lit(site)), listed.has_class)
+    a = _assessment(spark, tables_dir, targets=targets)
     if site is None:
         first = (R.evidence_index(a).where(F.col("loe") == R.LOE_SCO)
                  .orderBy("test_site", "sampleid", "module").first())

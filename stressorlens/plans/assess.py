@@ -332,10 +332,14 @@ class Assessment:
 
     @cached_property
     def comparator_coverage(self) -> DataFrame:
-        """Per target event: does any comparator event score higher?"""
-        better = F.coalesce(F.col("comp_csci") > F.col("csci"), F.lit(False))
-        return (self.pair_evidence.groupBy(*TEST_EVENT)
-                .agg(F.bool_or(better).alias("has_better")))
+        """Per target event: does any comparator event score higher?
+
+        The target's highest comparator score decides, so no pairs are built.
+        """
+        highest = self.pool.groupBy("test_site", "analytename").agg(F.max("comp_csci").alias("_highest"))
+        better = F.coalesce(F.col("_highest") > F.col("csci"), F.lit(False))
+        return (self.target_observations.join(highest, ["test_site", "analytename"], "left")
+                .groupBy(*TEST_EVENT).agg(F.bool_or(better).alias("has_better")))
 
     # -- step 3a: spatial co-occurrence ------------------------------------
 

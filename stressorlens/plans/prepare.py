@@ -209,25 +209,21 @@ def field_fallback_rows(raw: RawTables) -> DataFrame:
                     "analytename", "result"))
 
 
-def fallback_rows(raw: RawTables, primary_field: DataFrame) -> DataFrame:
-    """Fallback readings of visits where ``primary_field`` (lab field chemistry) has no row."""
-    visits = primary_field.select(*VISIT).distinct()
-    return field_fallback_rows(raw).join(visits, list(VISIT), "left_anti")
-
-
 def with_fallback_means(lab: DataFrame, raw: RawTables) -> DataFrame:
-    """Per-visit lab means plus fallback means of the visits without any lab field-chemistry mean.
-
-    ``lab`` holds per-visit means with a ``feed`` column.  Rather than
-    joining the fallback readings to a second pass over chemistry, all
-    fallback means are computed, stacked under the lab means, and dropped
-    with a window over each visit's (few) means: one scan of chemistry, and
-    the extra shuffle is of per-visit means only.
-    """
+    """Per-visit lab means plus fallback means of the visits without any lab field-chemistry mean."""
     fallback = (_deduplicated_mean(field_fallback_rows(raw))
                 .select(*VISIT, "analytename", "result", F.lit(None).cast("string").alias("unit"),
                         F.lit("fallback").alias("feed")))
-    stacked = lab.select(*VISIT, "analytename", "result", "unit", "feed").unionByName(fallback)
+    return without_spare_fallback(lab.select(*VISIT, "analytename", "result", "unit", "feed").unionByName(fallback))
+
+
+def without_spare_fallback(stacked: DataFrame) -> DataFrame:
+    """Drops the fallback rows of visits that have lab field chemistry.
+
+    ``stacked`` holds a few rows per visit with a ``feed`` column.  A window over
+    them replaces a join of the fallback readings to a second pass over
+    chemistry, and only these aggregated rows are shuffled for it.
+    """
     has_lab_field = F.max((F.col("feed") == "field").cast("int")).over(Window.partitionBy(*VISIT))
     return (stacked.withColumn("_lab_field", has_lab_field)
             .where((F.col("feed") != "fallback") | (F.col("_lab_field") == 0))
@@ -362,28 +358,22 @@ def prepare_observations(raw: RawTables, scores: DataFrame | None = None) -> Dat
             .select(*EVENT, "csci", "analytename", analyte_unit().alias("unit"), "result"))
 
 
-def dedupe_stage_rows(raw: RawTables) -> DataFrame:
-    """Cleaned rows of the five feeds just before their per-visit mean."""
-    cols = [*VISIT, *REPLICATES, "analytename", "result"]
-    no_replicates = [F.lit(None).cast("int").alias(c) for c in REPLICATES]
-    lab = lab_rows(raw)
-    parts = [
-        lab.select(*cols).distinct(),
-        fallback_rows(raw, lab.where(F.col("feed") == "field")).select(*cols).distinct(),
-        nutrient_rows(raw).select(*VISIT, *no_replicates, "analytename", "result"),
-        habitat_rows(raw).select(*VISIT, *no_replicates, "analytename", "result"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*VISIT, "analytename", "result")
+def cleaned_row_counts(raw: RawTables) -> DataFrame:
+    """Per (visit, analyte): the cleaned rows of the five feeds just before their mean."""
+    keys = [*VISIT, "analytename", "feed"]
+    readings = (lab_rows(raw).select(*keys, *REPLICATES, "result")
+                .unionByName(field_fallback_rows(raw).withColumn("feed", F.lit("fallback")).select(*keys, *REPLICATES, "result"))
+                .distinct())
+    counts = without_spare_fallback(readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))).drop("feed")
+    for rows in (nutrient_rows(raw), habitat_rows(raw)):
+        counts = counts.unionByName(rows.groupBy(*VISIT, "analytename").agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy(*VISIT, "analytename").agg(F.sum("n").alias("n"))
 
 
 def audit_duplicates(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     """(event, analyte) keys with more than one cleaned row before averaging."""
     scores = prepare_scores(raw) if scores is None else scores
-    rows = dedupe_stage_rows(raw)
-    per_visit = rows.groupBy(*VISIT, "analytename").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    per_visit = cleaned_row_counts(raw).where(F.col("n") > 1)
     return (scores.select(*EVENT)
             .join(per_visit, list(VISIT), "inner")
             .select(*EVENT, "analytename", "n"))

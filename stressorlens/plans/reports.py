@@ -138,10 +138,14 @@ def drilldown_points(a: Assessment, site: str, sampleid: str, module: str, loe:
 
 
 def box_statistics(a: Assessment) -> DataFrame:
-    """Comparator distribution per (event, analyte) for the two quantile lines."""
-    keys = [*TEST_EVENT, "analytename"]
+    """Comparator distribution per (event, analyte) for the two quantile lines.
 
-    def one(pool: DataFrame, scored: DataFrame, label_col: str, loe: str) -> DataFrame:
+    The reference pool is the same for all events of a target, so it is
+    summarised once per (target, analyte).
+    """
+    events = [*TEST_EVENT, "analytename"]
+
+    def summary(pool: DataFrame, keys: list[str]) -> DataFrame:
         x = F.col("comp_result")
         stats = (pool.groupBy(*keys)
                  .agg(F.count(x).alias("n"),
@@ -156,15 +160,22 @@ def box_statistics(a: Assessment) -> DataFrame:
                   .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
                        F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
                        F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("n_outliers")))
-        labels = scored.select(*keys, "test_result", F.col(label_col).alias("label"))
-        return (join_null_safe(join_null_safe(stats, spread, keys, "left"), labels, keys, "left")
-                .select(*keys, F.lit(loe).alias("loe"), F.col("n").cast("long").alias("n"), "q1", "median", "q3",
+        return join_null_safe(stats, spread, keys, "left")
+
+    def labelled(boxes: DataFrame, scored: DataFrame, label_col: str, loe: str) -> DataFrame:
+        labels = scored.select(*events, "test_result", F.col(label_col).alias("label"))
+        return (join_null_safe(boxes, labels, events, "left")
+                .select(*events, F.lit(loe).alias("loe"), F.col("n").cast("long").alias("n"), "q1", "median", "q3",
                         "lower_whisker", "upper_whisker",
                         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
                         "test_result", "label"))
 
-    return (one(a.pair_better_scoring, a.score_cooccurrence, "sco_score", LOE_SCO)
-            .unionByName(one(a.pair_reference, a.score_reference, "rcc_score", LOE_RCC)))
+    better = summary(a.pair_better_scoring, events)
+    site = ["test_site", "analytename"]
+    reference = (a.target_observations.select(*events).distinct()
+                 .join(summary(a.pool.where(F.col("comp_csci") >= F.lit(a.config.reference_cut)), site), site))
+    return (labelled(better, a.score_cooccurrence, "sco_score", LOE_SCO)
+            .unionByName(labelled(reference, a.score_reference, "rcc_score", LOE_RCC)))
 
 
 def response_thresholds(a: Assessment) -> DataFrame:

@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from stressorlens import jobs
+from stressorlens.config import LOE_SCO
 from stressorlens.plans.assess import Assessment, Targets
-from stressorlens.plans.reports import next_layer_snapshot, score_timeline
+from stressorlens.plans.reports import (
+    drilldown_points,
+    evidence_index,
+    latest_module_summary,
+    map_features,
+    next_layer_snapshot,
+    response_curves,
+    score_timeline,
+    yearly_evidence_timeline,
+    yearly_module_timeline,
+)
 
 from .conftest import data_dir
 
@@ -107,3 +121,79 @@ def test_run_summary_counts_agree_with_the_votes(spark):
     assert totals["e"] == a.target_events.count()
     assert totals["a"] == a.module_summary.select(*["test_site", "sampledate", "fieldreplicate",
                                                     "collectionmethodcode"]).distinct().count()
+
+
+SUMMARY = ("test_site string, sampledate date, fieldreplicate int, collectionmethodcode string, comid string, "
+           "latitude double, longitude double, csci double, conductivity string, eutrophication string, "
+           "habitat string, temperature string")
+
+
+def summary_rows(spark):
+    """Two events of one site in 2020, a later one in 2021, and a site without location or score."""
+    def row(site, day, csci, verdict, lat=34.0, lon=-118.0):
+        return (site, day, 1, "M", "7", lat, lon, csci, verdict, "Unlikely Cause", "Indeterminate Cause", "Passing CSCI")
+
+    return spark.createDataFrame([row("A", dt.date(2020, 5, 1), 0.3, "Likely Cause"),
+                                  row("A", dt.date(2020, 8, 1), 0.6, "Unlikely Cause"),
+                                  row("A", dt.date(2021, 6, 1), 0.5, "Likely Cause"),
+                                  row("B", dt.date(2019, 6, 1), None, None, None, None)], SUMMARY)
+
+
+def test_yearly_module_timeline_shows_each_years_best_event(spark):
+    got = {(r["test_site"], r["year"], r["module"]): (r["sampledate"], r["csci"], r["verdict"], r["verdict_label"])
+           for r in yearly_module_timeline(summary_rows(spark)).collect()}
+    assert len(got) == 8
+    assert got["A", 2020, "Conductivity"] == (dt.date(2020, 8, 1), 0.6, "Unlikely Cause", "Unlikely Cause")
+    assert got["A", 2021, "Conductivity"] == (dt.date(2021, 6, 1), 0.5, "Likely Cause", "Likely Cause")
+    assert got["A", 2021, "Temperature"][2:] == ("Passing CSCI", "CSCI > 0.79")
+
+
+def test_yearly_evidence_timeline_takes_the_best_event_with_that_line(spark):
+    rollup = spark.createDataFrame([("A", dt.date(2020, 5, 1), 1, "M", "Habitat", "sco", "Supporting"),
+                                    ("A", dt.date(2020, 8, 1), 1, "M", "Habitat", "sco", "Weakening"),
+                                    ("A", dt.date(2020, 5, 1), 1, "M", "Habitat", "rcc", "Passing CSCI")],
+                                   "test_site string, sampledate date, fieldreplicate int, collectionmethodcode string, "
+                                   "module string, loe string, score string")
+    scores = summary_rows(spark).withColumnRenamed("test_site", "masterid")
+    got = {r["loe"]: (r["sampledate"], r["csci"], r["score"], r["score_label"])
+           for r in yearly_evidence_timeline(rollup, scores).collect()}
+    assert got == {"sco": (dt.date(2020, 8, 1), 0.6, "Weakening", "Weakening"),
+                   "rcc": (dt.date(2020, 5, 1), 0.3, "Passing CSCI", "CSCI > 0.79")}
+
+
+def test_latest_summary_and_map_features(spark):
+    latest = latest_module_summary(summary_rows(spark))
+    got = {r["masterid"]: (r["csci_sampleid"], r["csci"], r["conductivity"]) for r in latest.collect()}
+    assert got == {"A": ("A_2021-06-01_M_1", 0.5, "Likely Cause"), "B": ("B_2019-06-01_M_1", None, None)}
+    feature, = map_features(latest).collect()
+    assert feature["masterid"] == "A" and feature["sampledate"] == "2021-06-01 00:00:00"
+    assert math.isclose(feature["x"], 6378137 * math.radians(-118))
+    assert math.isclose(feature["y"], 6378137 * math.log(math.tan(math.pi / 4 + math.radians(34) / 2)))
+    attributes = json.loads(feature["attributes"])
+    assert list(attributes) == latest.columns
+    assert attributes["sampledate"] == "2021-06-01 00:00:00" and attributes["temperature"] == "Passing CSCI"
+
+
+def test_response_curve_of_a_known_model(spark):
+    models = spark.createDataFrame([("A", "Chloride", -2.0, 0.5, 0.04, 0.0, 0.0), ("A", "Sulfate", 1.0, None, None, None, None)],
+                                   "test_site string, analytename string, b0 double, b1 double, v00 double, v01 double, v11 double")
+    ranges = spark.createDataFrame([("A", "Chloride", 0.0, 8.0), ("A", "Sulfate", 3.0, 3.0)],
+                                   "test_site string, analytename string, x_min double, x_max double")
+    curve = response_curves(SimpleNamespace(fit_response_models=models, pool_stats=ranges), points=3, z=1.0)
+    got = [tuple(r)[2:] for r in curve.orderBy("i").collect()]
+
+    def expit(e):
+        return 1 / (1 + math.exp(-e))
+
+    want = [(i, x, expit(e), expit(e - 0.2), expit(e + 0.2)) for i, x, e in ((0, 0.0, -2.0), (1, 4.0, 0.0), (2, 8.0, 2.0))]
+    assert [[round(v, 9) for v in r] for r in got] == [[round(v, 9) for v in r] for r in want]
+
+
+def test_drilldown_of_one_site_equals_the_whole_run(spark):
+    tables = data_dir("sf0.01")
+    a = jobs._assessment(spark, tables)
+    pick = evidence_index(a).where(F.col("loe") == LOE_SCO).orderBy("test_site", "sampleid", "module").first()
+    assert pick is not None
+    own = jobs.drilldown_points(spark, tables, pick["test_site"], pick["sampleid"], pick["module"], pick["loe"])
+    assert rows_of(own) == rows_of(drilldown_points(a, pick["test_site"], pick["sampleid"], pick["module"], pick["loe"]))
+    assert own.count() > 0
