@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -37,7 +38,8 @@ class TokenEncoder:
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # Only ids are used, so the encoder need not keep track of positions in the text.
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.numbers, self.starts, self.ids = _Numbers(), np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -56,7 +58,7 @@ class TokenEncoder:
             ids = self._ids(new)
             ends = self.starts[-1] + np.cumsum([len(x) for x in ids])
             self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         return [self._joined(pieces) for pieces in numbered]
 
     def _joined(self, pieces: np.ndarray) -> np.ndarray:
