@@ -3,8 +3,8 @@
 Every job reads the raw monitoring feeds (one Parquet dataset per table in
 ``tables_dir``), builds its plan lazily and returns a DataFrame.  Jobs that
 store results write them under a new run folder inside the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``; the session's warehouse folder
-when no checkpoint folder is configured) and return a summary of what they
+checkpoint folder (``spark.checkpoint.dir``; a folder in the user's home on
+Hadoop's default file system when none is configured) and return a summary of what they
 wrote.
 """
 
