@@ -19,6 +19,7 @@ from .config import AssessmentConfig
 from .operators.cleaning import fraction_class
 from .plans import prepare as P
 from .plans import reports as R
+from .plans import studies as S
 from .plans.assess import (
     Assessment,
     BaseTables,
@@ -381,6 +382,57 @@ def publish_layer_changes(spark: SparkSession, tables_dir: str, delete_missing:
     return spark.read.parquet(f"{folder}/changes")
 
 
+# ---------------------------------------------------------------------------
+# studies over whole assessments
+
+
+def screen_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hydrologic unit and module, at how many sites the module is a likely cause.
+
+    Assesses every site with expected taxa, each by its latest event.
+    """
+    base = stored_base_tables(_raw(spark, tables_dir), f"{run_folder(spark, 'screening')}/base")
+    a = Assessment(base, S.all_sites(base.sites), AssessmentConfig(), checkpoint=True)
+    return S.region_screening(R.latest_module_summary(a.module_summary), base.sites)
+
+
+def plan_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where measuring which analyte would close data gaps for the most targets."""
+    return S.sampling_plan(_assessment(spark, tables_dir))
+
+
+def sweep_settings(spark: SparkSession, tables_dir: str, distances: tuple[float, ...] = (0.05, 0.1, 0.2),
+                   usual: float = 0.1) -> DataFrame:
+    """How firm each verdict is: the settings of comparator distance and threshold mode that agree with it.
+
+    Stores the verdicts of all settings in a new run folder.
+    """
+    a = _assessment(spark, tables_dir, AssessmentConfig(max_bc=max(distances)))
+    verdicts = _stored(spark, "verdicts", S.verdicts_by_setting(a, distances, ("default", "scape")))
+    return S.verdict_firmness(verdicts, usual, "default")
+
+
+def update_verdicts(raw: RawTables, root: str, config: AssessmentConfig | None = None) -> DataFrame:
+    """Assesses the listed targets and returns each verdict that differs from those stored under ``root``.
+
+    The new verdicts are stored there if any differs, so a rerun with the same
+    data returns no rows and writes none.  New data can change the verdict of an
+    old event, because its comparators gain data too.  In a new ``root`` every verdict is new.
+    """
+    spark = raw.spark
+    config = config or AssessmentConfig()
+    folder = run_folder(spark, "update")
+    a = Assessment(stored_base_tables(raw, f"{folder}/base"), targets_from_list(raw.target_sites, config.target_class),
+                   config, checkpoint=True)
+    old = store.stored_verdicts(spark, root)
+    store.write_table(S.verdict_changes(a.weigh_evidence.limit(0) if old is None else old, a.weigh_evidence),
+                      f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    if not changes.isEmpty():
+        store.store_verdicts(a.weigh_evidence, root)
+    return changes
+
+
 # ---------------------------------------------------------------------------
 # end-to-end runs and sinks
 

@@ -21,7 +21,7 @@ reference-condition quantiles and the response models only depend on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -188,6 +188,23 @@ class Assessment:
         """Materialises a shared intermediate when checkpointing is on."""
         return materialize(df) if self.checkpoint else df
 
+    def variant(self, **settings) -> Assessment:
+        """The same targets under another ``threshold_mode`` or a smaller ``max_bc``.
+
+        Steps that the settings leave as they are come from this assessment.
+        """
+        other = Assessment(self.base, self.targets, replace(self.config, **settings), self.checkpoint)
+        changed = {name for name, value in settings.items() if getattr(self.config, name) != value}
+        if changed - {"threshold_mode", "max_bc"} or other.config.max_bc > self.config.max_bc:
+            raise ValueError(f"steps cannot be shared after a change of {sorted(changed)}")
+        other.target_observations = self.target_observations
+        if "max_bc" in changed:
+            other.comparators = self.comparators.where(F.col("bc_dist") <= F.lit(other.config.max_bc))
+        else:
+            for step in ("comparators", "pool", "fit_response_models"):
+                setattr(other, step, getattr(self, step))
+        return other
+
     # -- step 1: score check ------------------------------------------------
 
     @cached_property

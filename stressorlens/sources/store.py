@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,23 @@ def finished_sites(spark: SparkSession, root: str) -> DataFrame:
     return out.distinct()
 
 
+def stored_verdicts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The verdicts that the latest finished run stored under ``root``, or None before the first."""
+    runs = _read_or_none(spark, "number long, folder string", f"{root.rstrip('/')}/runs")
+    latest = None if runs is None else runs.orderBy(F.col("number").desc()).first()
+    return None if latest is None else spark.read.parquet(f"{root.rstrip('/')}/{latest.folder}")
+
+
+def store_verdicts(verdicts: DataFrame, root: str) -> None:
+    """Stores ``verdicts`` in a folder of their own; they count once the run is listed, after the write."""
+    spark, root = verdicts.sparkSession, root.rstrip("/")
+    folder = f"verdicts-{uuid.uuid4().hex[:12]}"
+    verdicts.write.parquet(f"{root}/{folder}")
+    runs = _read_or_none(spark, "number long, folder string", f"{root}/runs")
+    number = 1 if runs is None else (runs.agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, folder)], "number long, folder string").write.mode("append").parquet(f"{root}/runs")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
