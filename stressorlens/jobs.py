@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .config import AssessmentConfig
 from .operators.cleaning import fraction_class
 from .plans import prepare as P
+from .plans import reconcile as C
 from .plans import reports as R
 from .plans import studies as S
 from .plans.assess import (
@@ -169,6 +170,19 @@ def prepare_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, "observations", P.prepare_observations(raw, scores))
 
 
+def reconcile_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts all reported measurements by what became of them: used, or the reason why not.
+
+    Values that are not used are stored as reported, with their reason, in a
+    quarantine table, for data owners to correct.
+    """
+    raw = _raw(spark, tables_dir)
+    values = C.without_superseded(_stored(spark, "values", C.reported_values(raw, P.prepare_scores(raw))))
+    outcomes = _stored(spark, "outcomes", C.value_outcomes(values))
+    quarantine = _stored(spark, "quarantine", C.quarantined(values, outcomes))
+    return C.reason_counts(quarantine, outcomes)
+
+
 def audit_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.audit_duplicates(_raw(spark, tables_dir))
 

@@ -55,19 +55,22 @@ def sample_type_ok(type_col: str = "sampletypecode") -> Column:
     return F.coalesce(~excluded & accepted, F.lit(False))
 
 
-def canonical_analytes(df: DataFrame, spellings: Mapping[str, str], raw_col: str = "analytename") -> DataFrame:
-    """Maps raw analyte spellings to catalogue names; other spellings are dropped.
+def catalogue_name(raw_col: str, spellings: Mapping[str, str]) -> Column:
+    """Catalogue name of a raw analyte spelling; NULL for others.
 
-    The spelling list is a fixed handful of literals, so the mapping is an
-    inline CASE expression and the matching filter is pushed to the scan.
+    The spelling list is a fixed handful of literals, so this is an inline CASE expression.
     """
-    raw = F.col(raw_col)
     mapped = None
     for spelling, name in sorted(spellings.items()):
-        cond = raw == F.lit(spelling)
+        cond = F.col(raw_col) == F.lit(spelling)
         mapped = F.when(cond, F.lit(name)) if mapped is None else mapped.when(cond, F.lit(name))
-    return (df.where(raw.isin(*sorted(spellings)))
-            .withColumn(raw_col, mapped))
+    return mapped
+
+
+def canonical_analytes(df: DataFrame, spellings: Mapping[str, str], raw_col: str = "analytename") -> DataFrame:
+    """Maps raw analyte spellings to catalogue names; others are dropped by a filter that reaches the scan."""
+    return (df.where(F.col(raw_col).isin(*sorted(spellings)))
+            .withColumn(raw_col, catalogue_name(raw_col, spellings)))
 
 
 # Fraction words, in the order they are looked for.

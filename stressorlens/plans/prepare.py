@@ -37,6 +37,7 @@ from ..operators.cleaning import (
     EVENT,
     VISIT,
     canonical_analytes,
+    catalogue_name,
     drop_pseudo_sites,
     keep_scored_visits,
     mean_if_complete,
@@ -125,13 +126,12 @@ def _unit_factor(feed: Column) -> Column:
     return _case([(feed == "algae", algae), (feed == "ion", ion), (feed == "field", field)])
 
 
-def lab_rows(raw: RawTables, feeds=LAB_FEED_NAMES) -> DataFrame:
-    """Cleaned lab chemistry rows of the chosen feeds, before de-duplication.
+def lab_values(chemistry: DataFrame, feeds=LAB_FEED_NAMES) -> DataFrame:
+    """Chemistry rows with their feed, catalogue name and result in the reporting unit.
 
-    Columns: visit, replicates, catalogue analytename, result (reporting
-    unit), unit and feed.  Rows outside the sample-type screen, with an
-    unusable result or an unaccepted unit, of pseudo-sites or of unknown
-    stations are gone.
+    ``feed`` and ``analytename`` are NULL for spellings that no chosen feed
+    accepts, and ``result`` is NULL where it is unusable.  ``sample_ok`` and
+    ``unit_ok`` say whether the feed accepts the row's sample and its unit.
     """
     chosen = [f for f in LAB_FEEDS if f[0] in feeds]
     spellings = {raw_name: name for _, sp, _ in chosen for raw_name, name in sp.items()}
@@ -140,24 +140,39 @@ def lab_rows(raw: RawTables, feeds=LAB_FEED_NAMES) -> DataFrame:
     matrix_ok = _case([(F.col("feed") == tag, F.coalesce(contains_any("matrixname", words), F.lit(False)))
                        for tag, _, words in chosen], F.lit(False))
     result = F.when(F.col("feed") == "field", _lab_result(False)).otherwise(_lab_result(True))
+    scaled = F.col("result") * F.col("_f.mult") / F.col("_f.div")
+    is_chl = (F.col("feed") == "algae") & (F.col("analytename") == "Chlorophyll a")
+    return (chemistry.withColumn("feed", feed)
+            .withColumn("sample_ok", matrix_ok & sample_type_ok())
+            .withColumn("analytename", catalogue_name("analytename", spellings))
+            .withColumn("result", nonnegative_expr(result))
+            .withColumn("_f", _unit_factor(F.col("feed")))
+            .withColumn("unit_ok", F.col("_f").isNotNull())
+            .withColumn("result", F.when(~F.col("unit_ok"), F.col("result"))
+                        .when(is_chl, scaled * F.lit(CHLOROPHYLL_FROM_G_M2)).otherwise(scaled))
+            .drop("_f"))
+
+
+def lab_rows(raw: RawTables, feeds=LAB_FEED_NAMES) -> DataFrame:
+    """Cleaned lab chemistry rows of the chosen feeds, before de-duplication.
+
+    Columns: visit, replicates, catalogue analytename, result (reporting
+    unit), unit and feed.  Rows outside the sample-type screen, with an
+    unusable result or an unaccepted unit, of pseudo-sites or of unknown
+    stations are gone.
+    """
+    spellings = {raw_name for tag, sp, _ in LAB_FEEDS if tag in feeds for raw_name in sp}
     chem = (raw.chemistry
             .select("stationcode", "sampledate", "matrixname", *REPLICATES, "sampletypecode",
                     "analytename", "unit", "result", "resqualcode")
-            .where(name.isin(*sorted(spellings)))
-            .withColumn("feed", feed)
-            .where(matrix_ok & sample_type_ok())
-            .transform(canonical_analytes, spellings)
-            .withColumn("result", nonnegative_expr(result))
-            .withColumn("_f", _unit_factor(F.col("feed")))
-            .where(F.col("result").isNotNull() & F.col("_f").isNotNull()))
+            .where(F.col("analytename").isin(*sorted(spellings)))
+            .transform(lab_values, feeds)
+            .where(F.col("sample_ok") & F.col("result").isNotNull() & F.col("unit_ok")))
     is_chl = F.col("analytename") == "Chlorophyll a"
-    scaled = F.col("result") * F.col("_f.mult") / F.col("_f.div")
     out_unit = _case([(F.col("feed") == "ion", F.lit("mg/l")),
                       ((F.col("feed") == "algae") & is_chl, F.lit("ug/cm2")),
                       (F.col("feed") == "algae", F.lit("g/m2"))])
-    return (chem.withColumn("result", F.when((F.col("feed") == "algae") & is_chl,
-                                             scaled * F.lit(CHLOROPHYLL_FROM_G_M2)).otherwise(scaled))
-            .withColumn("unit", out_unit)
+    return (chem.withColumn("unit", out_unit)
             .transform(resolve_sites, raw.stations)
             .transform(drop_pseudo_sites)
             .transform(with_visit_date)
@@ -193,12 +208,17 @@ def prepare_ions(raw: RawTables, scores: DataFrame | None = None) -> DataFrame:
     return keep_scored_visits(lab_means(raw, ("ion",)), scores).select(*VISIT, "analytename", "result", "unit")
 
 
+def samplewater() -> Column:
+    """True for water samples; a NULL matrix is none."""
+    return F.coalesce(F.instr(F.col("matrixname"), "samplewater") > 0, F.lit(False))
+
+
 def field_fallback_rows(raw: RawTables) -> DataFrame:
     """Field-survey meter readings, in the shape of the lab rows (no unit change)."""
     readings = (raw.field_readings
                 .select("stationcode", "sampledate", "matrixname", "replicate", "analytename", "result")
                 .where(F.col("analytename").isin(*sorted(FALLBACK_FIELD_SPELLINGS)))
-                .where(F.coalesce(F.instr(F.col("matrixname"), "samplewater") > 0, F.lit(False))))
+                .where(samplewater()))
     return (readings.transform(canonical_analytes, FALLBACK_FIELD_SPELLINGS)
             .withColumn("result", nonnegative_expr(parse_number("result")))
             .where(F.col("result").isNotNull())
@@ -247,23 +267,24 @@ def prepare_field_chemistry(raw: RawTables, scores: DataFrame | None = None) ->
 # nutrients and habitat
 
 
-def nutrient_rows(raw: RawTables) -> DataFrame:
-    """Wide nitrogen/phosphorus columns unpivoted to long rows, method-screened."""
-    nut = (raw.nutrients
-           .select("masterid", "sampledate", "total_n_mgl", "total_n_mgl_method",
-                   "total_p_mgl", "total_p_mgl_method")
-           .transform(with_visit_date))
+def nutrient_values(nutrients: DataFrame) -> DataFrame:
+    """Wide nitrogen/phosphorus columns unpivoted to long rows; ``keep`` is true for accepted methods."""
     pairs = F.array(
         F.struct(F.lit("Nitrogen,Total").alias("analytename"),
                  F.col("total_n_mgl").alias("result"),
-                 F.col("total_n_mgl_method").isin("reported", "calculated").alias("keep")),
+                 F.coalesce(F.col("total_n_mgl_method").isin("reported", "calculated"), F.lit(False)).alias("keep")),
         F.struct(F.lit("Phosphorus as P").alias("analytename"),
                  F.col("total_p_mgl").alias("result"),
-                 (F.col("total_p_mgl_method") == "calculated").alias("keep")),
+                 F.coalesce(F.col("total_p_mgl_method") == "calculated", F.lit(False)).alias("keep")),
     )
-    return (nut.select(*VISIT, F.inline(pairs))
-            .where(F.coalesce(F.col("keep"), F.lit(False)))
-            .drop("keep"))
+    return nutrients.select(*VISIT, *REPLICATES, F.inline(pairs))
+
+
+def nutrient_rows(raw: RawTables) -> DataFrame:
+    """Nitrogen and phosphorus values of accepted methods, by visit."""
+    return (nutrient_values(raw.nutrients).where("keep")
+            .transform(with_visit_date)
+            .select(*VISIT, "analytename", "result"))
 
 
 def nutrient_means(raw: RawTables) -> DataFrame:
