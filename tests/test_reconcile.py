@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stressorlens import jobs
@@ -63,8 +64,9 @@ def test_each_value_gets_its_first_reason(spark, monkeypatch):
     }
 
 
-def test_counts_add_up_to_the_feeds_and_agree_with_the_cleaned_rows(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_counts_add_up_to_the_feeds_and_agree_with_the_cleaned_rows(spark, tables):
+    folder = data_dir(tables)
     raw = RawTables(spark, folder)
     counts = jobs.reconcile_measurements(spark, folder).collect()
     for feed, per_row in (("chemistry", 1), ("field_readings", 1), ("habitat_metrics", 1), ("nutrients", 2)):

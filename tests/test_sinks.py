@@ -100,12 +100,14 @@ def test_score_stream_equals_batch_rule_after_restart(spark):
     out = new_dir()
     stations = spark.read.parquet(os.path.join(tables, "stations.parquet"))
     reader = stream.score_stream(spark, source, max_files_per_trigger=1)
-    stream.run_event_scores(spark, reader, stations, f"{out}/table", f"{out}/checkpoint")
+    stream.run_event_scores(spark, reader, stations, f"{out}/table", f"{out}/checkpoint", snapshot_every=2)
     pq.write_table(parts[2], os.path.join(source, "b2.parquet"))
     pq.write_table(parts[3], os.path.join(source, "b3.parquet"))
     pq.write_table(parts[0], os.path.join(source, "b4.parquet"))
     reader = stream.score_stream(spark, source, max_files_per_trigger=1)
-    stream.run_event_scores(spark, reader, stations, f"{out}/table", f"{out}/checkpoint")
+    stream.run_event_scores(spark, reader, stations, f"{out}/table", f"{out}/checkpoint", snapshot_every=2)
+    # Five batches: snapshots after the second and the fourth, and one batch of changes since.
+    assert rows_of(spark.read.parquet(f"{out}/table/{stream.SNAPSHOTS}").select("until").distinct(), ["until"]) == [(1,), (3,)]
     got = stream.read_event_scores(spark, f"{out}/table")
     repeated = spark.read.parquet(source)
     raw = RawTables.from_frames(spark, {"bio_scores": repeated, "stations": stations})
