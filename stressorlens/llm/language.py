@@ -153,7 +153,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             results: list[tuple] = []
-            for part in chunks(texts, 1 << 20):
+            # A text's counts take the same memory however short it is, so rows are bounded too.
+            for part in chunks(texts, 1 << 20, 256):
                 counts = [letter_counts(t or b"") for t in texts[part].to_pylist()]
                 usable = [c for c in counts if c is not None]
                 answers = iter(())

@@ -87,8 +87,8 @@ def encoded_documents(batches: Iterator, path: str, end_id: int | None, chunk_by
                 yield doc_id, np.concatenate([tokens, end])
 
 
-def chunks(texts, most_bytes: int) -> Iterator[slice]:
-    """Slices of an Arrow column of texts, each of ``most_bytes`` or of one text."""
+def chunks(texts, most_bytes: int, most_rows: int | None = None) -> Iterator[slice]:
+    """Slices of an Arrow column of texts, each of ``most_bytes`` and ``most_rows`` at most, or of one text."""
     import pyarrow.compute as pc
 
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
@@ -96,5 +96,7 @@ def chunks(texts, most_bytes: int) -> Iterator[slice]:
     while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        if most_rows:
+            stop = min(stop, start + most_rows)
         yield slice(start, stop)
         start = stop

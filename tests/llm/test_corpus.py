@@ -8,12 +8,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stressorlens.llm import exact_dedup, language, mixing, near_dedup, packing, quality, search, token_output, urls
 from stressorlens.llm.fm_index import FMIndex
 from stressorlens.llm.substring_dedup import remove_repeated_passages
+from stressorlens.llm.tokens import chunks
 
 DOCS = "doc_id long, text string, lang string, source string, content string, row int"
 
@@ -198,6 +200,12 @@ def test_mix_meets_its_targets(spark):
     assert repeated.columns == df.columns and repeated.count() == 2 * len(rows)
 
 
+def test_chunks_bound_bytes_and_rows():
+    texts = pa.array([b"aaaa", None, b"", b"bb", b"c" * 50, b"d"], pa.binary())
+    assert [(c.start, c.stop) for c in chunks(texts, 6)] == [(0, 4), (4, 5), (5, 6)]
+    assert [(c.start, c.stop) for c in chunks(texts, 6, 3)] == [(0, 3), (3, 4), (4, 5), (5, 6)]
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(4)
     alphabets = {"aa": "abcdefgh", "bb": "efghijklmn", "cc": "éèêopqr"}
