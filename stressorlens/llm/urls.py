@@ -1,9 +1,9 @@
 """URL filter: explicit host and path rules, then a tree of path templates per host.
 
 Rules decide the urls that they fit, and these decisions serve as labels for the
-rest.  Paths of a host form a tree of segments.  Segments that vary (ids, names)
-become a wildcard, and branches whose share of blocked pages does not differ
-beyond chance are merged.  A template is rejected if its share of blocked pages,
+rest.  Paths of a host form a tree of segments.  Where nearly every page has a
+segment of its own (ids), these become a wildcard; all others stay, and branches
+whose share of blocked pages does not differ beyond chance are merged.  A template is rejected if its share of blocked pages,
 smoothed towards one half, reaches a threshold; a template with few or no
 labels of its own therefore stays allowed.
 """
@@ -44,48 +44,76 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, levels: int = 3, least_pages: int = 3, least_share: float = 0.02,
-                   z: float = 1.96) -> DataFrame:
+def path_templates(pages: DataFrame, levels: int = 3, least_pages: int = 10, own_share: float = 0.9,
+                   z: float = 1.96, named: Column | int = 0) -> DataFrame:
     """Adds ``template`` to rows with the columns host, path and blocked (true, false or null for unlabelled).
 
-    A segment stays in the template if at least ``least_pages`` pages and
-    ``least_share`` of its branch have it; others become ``*`` with their file
-    ending.  Remaining siblings are ordered by their share of blocked pages, and
-    neighbours within ``z`` standard errors are merged.  Below ``levels`` segments
-    a template ends in ``**``.
+    The segments of a branch are ids, and become ``*`` with their file ending, if it
+    has ``least_pages`` pages and its distinct segments are at least ``own_share`` of
+    them.  All others stay, however rare, as do the first ``named`` segments of a page,
+    on which its label rests.  Labelled siblings are ordered by their share of blocked
+    pages, and neighbours within ``z`` standard errors are merged: ``ads#3`` is ``ads``
+    and two more.  Below ``levels`` segments a template ends in ``**``.
     """
-    rows = pages.withColumns({"segments": F.split(F.substring("path", 2, 1 << 30), "/"), "template": F.lit("")})
-    branch = Window.partitionBy("host", "template")
+    rows = pages.withColumns({"segments": F.split(F.substring("path", 2, 1 << 30), "/"), "branch": F.lit(""),
+                              "template": F.lit(""), "named": F.lit(named)})
     for level in range(levels):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = rows.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(
-            F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"),
-            F.count(F.when(F.col("blocked"), 1)).alias("bad"))
-        totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        # At most 1 / least_share siblings of a branch are left for the windows below.
-        common = counts.where(F.col("n") >= least_pages).join(totals, ["host", "template"]).where(
-            F.col("n") >= F.col("total") * least_share)
-        by_share = branch.orderBy(F.col("labelled") > 0, F.col("bad") / F.nullif("labelled", F.lit(0)), "segment")
-        before = {c: F.lag(c).over(by_share) for c in ("bad", "labelled")}
-        pooled = (F.col("bad") + before["bad"] + 1) / (F.col("labelled") + before["labelled"] + 2)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / before["labelled"]))
-        both = (F.col("labelled") > 0) & (before["labelled"] > 0)
-        differs = F.when(both, F.col("bad") / F.nullif("labelled", F.lit(0))
-                         - before["bad"] / F.nullif(before["labelled"], F.lit(0)) > z * error).otherwise(True)
-        common = (common.withColumn("differs", F.coalesce(differs, F.lit(True)).cast("int"))
-                  .withColumn("group", F.sum("differs").over(by_share.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("name", F.array_join(F.array_sort(F.collect_list("segment").over(
-                      Window.partitionBy("host", "template", "group"))), "|"))
-                  .select("host", "template", "segment", "name"))
-        common = stored(common, "path-branches")
-        ending = F.regexp_extract("segment", r"\.[A-Za-z0-9]{1,5}$", 0)
-        name = F.when(F.col("segment") == "", "").otherwise(F.coalesce("name", F.concat(F.lit("*"), ending)))
-        rows = (rows.join(common, ["host", "template", "segment"], "left")
-                .withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), name))).drop("name"))
+        names = stored(segment_names(rows, level, least_pages, own_share, z), "path-branches")
+        wildcard = F.concat(F.lit("*"), F.regexp_extract("segment", r"\.[A-Za-z0-9]{1,5}$", 0))
+        parts = {"branch": F.when(F.col("name").isNull(), F.concat(F.lit("#"), wildcard)).otherwise(F.col("segment")),
+                 "template": F.coalesce("name", wildcard)}
+        rows = (rows.join(names, ["host", "branch", "segment"], "left")
+                .withColumns({c: F.when(F.col("segment").isNull(), F.col(c)).otherwise(F.concat(c, F.lit("/"), part))
+                              for c, part in parts.items()}).drop("name"))
     longer = F.size("segments") > levels
     return (rows.withColumn("template", F.when(longer, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
-            .drop("segments", "segment"))
+            .drop("segments", "segment", "branch", "named"))
+
+
+def segment_names(rows: DataFrame, level: int, least_pages: int, own_share: float, z: float) -> DataFrame:
+    """(host, branch, segment, name) of the segments at ``level`` that are no ids.
+
+    ``branch`` is the template before any merging, so that equal ids in merged branches still count as ids.
+    """
+    counts = stored(rows.where(F.col("segment").isNotNull()).groupBy("host", "branch", "template", "segment").agg(
+        F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"),
+        F.count(F.when(F.col("blocked"), 1)).alias("bad"), F.max("named").alias("named")), "path-segments")
+    stays = (F.col("named") > level) | (F.col("segment") == "")
+    ids = (counts.where(~stays).groupBy("host", "branch").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("values"))
+           .where((F.col("total") >= least_pages) & (F.col("values") >= F.col("total") * own_share))
+           .select("host", "branch", F.lit(True).alias("ids")))
+    kept = counts.join(ids, ["host", "branch"], "left").where(stays | F.col("ids").isNull())
+
+    # Siblings whose labels rest on a later segment are kept apart, or that segment would count for all of them.
+    alike = (F.col("labelled") > 0) & (F.col("named") <= level + 1) & (F.col("segment") != "")
+    siblings = (kept.groupBy("host", "template", "segment")
+                .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), F.max("named").alias("named"))
+                .where(alike).withColumn("share", F.col("bad") / F.nullif("labelled", F.lit(0))))
+    names = (siblings.join(merged_names(siblings, z), ["host", "template", "share"])
+             .select("host", "template", "segment", "name"))
+    # A segment that is a * itself becomes *#1, to differ from the wildcard.
+    name = F.regexp_replace(F.coalesce("name", "segment"), r"^(\*[^#]*)$", "$1#1")
+    return kept.join(names, ["host", "template", "segment"], "left").select("host", "branch", "segment", name.alias("name"))
+
+
+def merged_names(siblings: DataFrame, z: float) -> DataFrame:
+    """(host, template, share, name): one name for the labelled ``siblings`` of a template whose shares hardly differ."""
+    # Siblings of equal share are one row here, so a window holds the distinct shares of a branch only.
+    shares = siblings.groupBy("host", "template", "share").agg(
+        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("siblings"),
+        F.min("segment").alias("first"))
+    by_share = Window.partitionBy("host", "template").orderBy("share")
+    before = {c: F.lag(c).over(by_share) for c in ("bad", "labelled", "share")}
+    pooled = (F.col("bad") + before["bad"] + 1) / (F.col("labelled") + before["labelled"] + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / before["labelled"]))
+    group = Window.partitionBy("host", "template", "group")
+    first, size = F.min("first").over(group), F.sum("siblings").over(group)
+    # No path contains a #, so a merged name is never that of a segment.
+    name = F.when(size > 1, F.concat(first, F.lit("#"), size)).otherwise(first)
+    return (shares.withColumn("differs", F.coalesce(F.col("share") - before["share"] > z * error, F.lit(True)).cast("int"))
+            .withColumn("group", F.sum("differs").over(by_share.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("host", "template", "share", name.alias("name")))
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], threshold: float = 0.75,
@@ -100,7 +128,9 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], thr
     urls = pages.select(F.col(id_column).alias("page_id"), url_host(F.col(url_column)).alias("host"),
                         url_path(F.col(url_column)).alias("path"))
     urls = urls.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
-    urls = path_templates(urls.withColumn("blocked", F.col("rule").isin(*block)))
+    # A rule like example.com/en/ names the section en, while the end of example.com/en/1 may be one of many ids.
+    sections = F.when(F.col("rule").isNotNull(), F.size(F.split("rule", "/")) - 2).otherwise(0)
+    urls = path_templates(urls.withColumn("blocked", F.col("rule").isin(*block)), named=sections)
     labels = urls.groupBy("host", "template").agg(F.count("blocked").alias("labelled"),
                                                   F.count(F.when(F.col("blocked"), 1)).alias("bad"))
     purity = labels.select("host", "template",

@@ -251,3 +251,32 @@ def test_unlabelled_pages_follow_their_template(spark):
     pages = spark.createDataFrame([("h", p, b) for p, b in rows], "host string, path string, blocked boolean")
     found = {r.path: r.template for r in urls.path_templates(pages).collect()}
     assert set(found.values()) == {"/ads/*.html", "/news/*.html"}
+
+
+def test_rare_sections_are_judged_apart_from_blocked_ones(spark):
+    names = ["es", "fr", *(f"part{i}" for i in range(78))]
+    many = [f"http://big.net/{name}/{i}" for name in names for i in range(100)]
+    few = [f"http://small.net/{name}/1" for name in ("es", "fr", "de")]
+    single = [f"http://slugs.net/{name}/" for name in names]
+    pages = spark.createDataFrame(list(enumerate(many + few + single)), "page_id long, url string")
+    found = urls.judge_urls(pages, [], ["net/es/", "net/fr/"]).collect()
+    assert len(found) == len(many + few + single)
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"es", "fr"}
+    assert {r.verdict for r in found if r.path.split("/")[1] in ("es", "fr")} == {"block"}
+    assert {r.template for r in found if r.host == "big.net"} == {"/es#2/*", *(f"/{name}/*" for name in names[2:])}
+
+
+@pytest.mark.parametrize("rules", [["a.org/*/"], ["a.org/*/", "a.org/b/"]])
+def test_a_star_in_a_path_is_no_wildcard(spark, rules):
+    paths = [f"/{part}/{i}" for part in ("*", "b") for i in range(3)] + [f"/{i}/{i % 3}" for i in range(100)]
+    pages = spark.createDataFrame([(i, f"http://a.org{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    found = urls.judge_urls(pages, [], rules).collect()
+    assert sorted(r.page_id for r in found) == list(range(len(paths)))
+    assert sorted(r.page_id for r in found if r.verdict == "block") == list(range(3 * len(rules)))
+
+
+def test_blocked_ids_speak_for_the_others(spark):
+    pages = spark.createDataFrame([(i, f"http://a.org/{part}/{i}") for i in range(40) for part in ("p", "q")],
+                                  "page_id long, url string")
+    found = urls.judge_urls(pages, [], [f"a.org/p/{i}" for i in range(10, 30)]).collect()
+    assert {(r.path[1], r.verdict) for r in found} == {("p", "block"), ("q", "allow")}
