@@ -11,6 +11,7 @@ labels of its own therefore stays allowed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,12 +54,24 @@ def path_templates(pages: DataFrame, levels: int = 3, least_pages: int = 10, own
     them.  All others stay, however rare, as do the first ``named`` segments of a page,
     on which its label rests.  Labelled siblings are ordered by their share of blocked
     pages, and neighbours within ``z`` standard errors are merged: ``ads#3`` is ``ads``
-    and two more.  Below ``levels`` segments a template ends in ``**``.
+    and two more.  Below ``levels`` segments only branches that have both labelled and
+    unlabelled pages are followed, to any depth; the others end in ``**``.
     """
     rows = pages.withColumns({"segments": F.split(F.substring("path", 2, 1 << 30), "/"), "branch": F.lit(""),
                               "template": F.lit(""), "named": F.lit(named)})
-    for level in range(levels):
+    ended = []
+    for level in count():
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        if level >= levels:
+            labelled = F.count("blocked")
+            mixed = stored(rows.where(F.col("segment").isNotNull()).groupBy("host", "template")
+                           .agg(((labelled > 0) & (labelled < F.count(F.lit(1)))).alias("mixed")).where("mixed"), "mixed-branches")
+            if mixed.isEmpty():
+                break
+            rows = stored(rows.join(mixed, ["host", "template"], "left"), "deep-paths")
+            goes_on = F.col("segment").isNotNull() & F.col("mixed").isNotNull()
+            ended.append(rows.where(~goes_on).drop("mixed"))
+            rows = rows.where(goes_on).drop("mixed")
         names = stored(segment_names(rows, level, least_pages, own_share, z), "path-branches")
         wildcard = F.concat(F.lit("*"), F.regexp_extract("segment", r"\.[A-Za-z0-9]{1,5}$", 0))
         parts = {"branch": F.when(F.col("name").isNull(), F.concat(F.lit("#"), wildcard)).otherwise(F.col("segment")),
@@ -66,7 +79,9 @@ def path_templates(pages: DataFrame, levels: int = 3, least_pages: int = 10, own
         rows = (rows.join(names, ["host", "branch", "segment"], "left")
                 .withColumns({c: F.when(F.col("segment").isNull(), F.col(c)).otherwise(F.concat(c, F.lit("/"), part))
                               for c, part in parts.items()}).drop("name"))
-    longer = F.size("segments") > levels
+    for part in ended:
+        rows = rows.unionByName(part)
+    longer = F.col("segment").isNotNull()
     return (rows.withColumn("template", F.when(longer, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
             .drop("segments", "segment", "branch", "named"))
 

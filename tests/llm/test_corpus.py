@@ -280,3 +280,13 @@ def test_blocked_ids_speak_for_the_others(spark):
                                   "page_id long, url string")
     found = urls.judge_urls(pages, [], [f"a.org/p/{i}" for i in range(10, 30)]).collect()
     assert {(r.path[1], r.verdict) for r in found} == {("p", "block"), ("q", "allow")}
+
+
+def test_rules_may_name_deep_sections(spark):
+    paths = [f"/a/b/c/{part}/{i}/x" for part in ("d/es", "d/de", "e") for i in range(20)] + ["/a/b/c", "/a", "/z/b/c/d/e/f"]
+    pages = spark.createDataFrame([(i, f"http://a.org{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    found = {r.path: (r.verdict, r.template) for r in urls.judge_urls(pages, [], ["a.org/a/b/c/d/es/"]).collect()}
+    assert len(found) == len(paths)
+    assert {path for path, (verdict, _) in found.items() if verdict == "block"} == set(paths[:20])
+    assert [found[paths[i]][1] for i in (0, 20, 40, 60, 61, 62)] == [
+        "/a/b/c/d/es/**", "/a/b/c/d/de/**", "/a/b/c/e/**", "/a/b/c", "/a", "/z/b/c/**"]
