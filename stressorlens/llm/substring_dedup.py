@@ -4,8 +4,9 @@ Every window of words is represented by an anchor, the run of words in it with
 the smallest hash, so equal windows have equal anchors.  Only stretches whose
 anchor occurs in several documents go on; they are dealt to shards by anchor.
 A shard builds an FM-index of its distinct stretches and streams them through it:
-backward search gives how far each window's words match, and windows that match
-in full in an earlier document are reported.
+backward search finds all places that hold a window's words, and windows that an
+earlier document holds too are reported.  Searches have the length of a window, and
+no match lengths are computed: a longer repeat is the union of its windows.
 
 Documents with equal word sequences, and equal stretches, are merged before they
 are shuffled to a shard, so a text copied very often costs no more than once.
