@@ -1,10 +1,11 @@
 """Near-duplicate classes by DartMinHash sketches and banded joins.
 
-A document is the weighted set of its runs of five words.  Every element owns a
+A document is the set of its distinct runs of five words.  Every element owns a
 strip as wide as its weight; darts with hashed positions fall on it at rising
 ranks, the same ones in each document.  A dart belongs to one of the sketch's
 coordinates, and each coordinate keeps its earliest dart.  Two documents agree in
-a coordinate with a probability equal to their weighted Jaccard similarity.
+a coordinate with a probability equal to their weighted Jaccard similarity.  All
+weights are 1 here, which makes it the plain Jaccard similarity that links need.
 
 Documents with equal element sets are merged first.  The rest meet in buckets of
 equal bands of coordinates.  Members of a bucket are compared on their full
