@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_dedup import copy_groups
+from .html_text import extract_text
 from .language import fit_languages, identify_languages
 from .mixing import mix_sources, plainness, word_count
 from .near_dedup import near_duplicate_classes
 from .packing import pack_documents
+from .phrases import collocations
 from .quality import fit_quality, score_quality
 from .search import top_k
 from .substring_dedup import remove_repeated_passages
 from .token_output import token_matrices
 from .urls import judge_urls
+from .whitening import whiten
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -96,3 +99,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = word_count(F.col("text"))
     mix = mix_sources(docs, size, plainness(F.col("text"), size))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "times")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(table(spark, tables_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, with unit variance."""
+    return whiten(table(spark, tables_dir, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most often."""
+    return collocations(table(spark, tables_dir, "documents"))
