@@ -1,6 +1,6 @@
 """Phrase collocation mining with Rabin-Karp fingerprints.
 
-Every run of up to four words has a 64-bit fingerprint, read off from prefix sums
+Every run of up to four words has a 40-bit fingerprint, read off from prefix sums
 of a polynomial over the words' hashes.  Counts are gathered length by length:
 a task sends on a run only if both its parts that are one word shorter may be
 frequent, which a bitmap of bounded size says.  A last pass over the texts turns
@@ -71,7 +71,8 @@ class Words:
         np.cumsum(self.hashes * powers(BASE, n)[:n], out=sums[1:])
         back = powers(pow(BASE, -1, 1 << 64), n)
         seeds = mixed(np.array([zlib.crc32(x.encode()) + 1 for x in self.names], np.uint64))
-        return [mixed((sums[k:] - sums[:-k]) * back[:n + 1 - k] + seeds[self.language[:n + 1 - k]] + np.uint64(k))
+        # Short fingerprints keep the shuffle small; the few that meet are told apart in the end.
+        return [mixed((sums[k:] - sums[:-k]) * back[:n + 1 - k] + seeds[self.language[:n + 1 - k]] + np.uint64(k)) >> np.uint64(24)
                 if n >= k else np.zeros(0, np.uint64) for k in range(1, most + 1)]
 
     def within(self, length: int) -> np.ndarray:
@@ -172,7 +173,8 @@ def phrase_counts(texts: DataFrame, most_words: int, least: int) -> DataFrame:
     def materialise(batches: Iterator) -> Iterator:
         kinds = [pa.string(), pa.binary(), pa.int32(), pa.int64()]
         for words in word_chunks(batches):
-            columns = zip(*rows_of(words), strict=True)
+            # In order, neighbours share their beginnings, which compresses well.
+            columns = zip(*sorted(rows_of(words), key=lambda row: row[1] or b""), strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              ["lang", "phrase", "words", "n"])
 

@@ -66,7 +66,7 @@ def test_equals_plain_count(spark):
 def test_equal_fingerprints_are_told_apart(spark, monkeypatch):
     """With hashes of three bits, most phrases share their fingerprint with others."""
     from pyspark import cloudpickle
-    monkeypatch.setattr(phrases, "mixed", lambda values: values & np.uint64(7))
+    monkeypatch.setattr(phrases, "mixed", lambda values: (values & np.uint64(7)) << np.uint64(24))
     cloudpickle.register_pickle_by_value(phrases)
     try:
         rows = invented()[:200]
