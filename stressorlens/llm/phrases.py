@@ -64,8 +64,8 @@ class Words:
         values = (letters.astype(np.uint64) + np.uint64(1)) * powers(BASE, int(self.lengths.max()))[place]
         return mixed(np.add.reduceat(values, first))
 
-    def fingerprints(self, most: int) -> list[np.ndarray]:
-        """Fingerprints of the runs of 1 to ``most`` words that start at each word, whether or not they span pieces."""
+    def fingerprints(self, *sizes: int) -> list[np.ndarray]:
+        """For each of ``sizes``: fingerprints of the runs of so many words from each word on, even across pieces."""
         n = len(self.hashes)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.hashes * powers(BASE, n)[:n], out=sums[1:])
@@ -73,7 +73,7 @@ class Words:
         seeds = mixed(np.array([zlib.crc32(x.encode()) + 1 for x in self.names], np.uint64))
         # Short fingerprints keep the shuffle small; the few that meet are told apart in the end.
         return [mixed((sums[k:] - sums[:-k]) * back[:n + 1 - k] + seeds[self.language[:n + 1 - k]] + np.uint64(k)) >> np.uint64(24)
-                if n >= k else np.zeros(0, np.uint64) for k in range(1, most + 1)]
+                if n >= k else np.zeros(0, np.uint64) for k in sizes]
 
     def within(self, length: int) -> np.ndarray:
         """Which words begin a run of ``length`` words of one piece."""
@@ -128,12 +128,11 @@ def frequent_fingerprints(texts: DataFrame, length: int, shorter: np.ndarray | N
         for words in word_chunks(batches):
             if len(words.hashes) < length:
                 continue
-            found = words.fingerprints(length)
             chosen = words.within(length)
             if shorter is not None:
-                good = may_hold(shorter, found[-2])
+                good = may_hold(shorter, words.fingerprints(length - 1)[0])
                 chosen &= good[:-1] & good[1:]
-            values, counts = np.unique(found[-1][chosen], return_counts=True)
+            values, counts = np.unique(words.fingerprints(length)[0][chosen], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["fingerprint", "n"])
 
     return (texts.mapInArrow(count, "fingerprint long, n long")
@@ -148,13 +147,12 @@ def phrase_counts(texts: DataFrame, most_words: int, least: int) -> DataFrame:
     for length in range(1, most_words + 1):
         bitmaps.append(bitmap_of(frequent_fingerprints(texts, length, bitmaps[-1] if bitmaps else None, least)))
 
-    def rows_of(words: Words) -> Iterator[tuple]:
-        for number, count in enumerate(np.bincount(words.language, minlength=len(words.names)).tolist()):
-            yield words.names[number], None, 0, count
-        codes, found = words.codes(), words.fingerprints(most_words)
-        for length in range(1, most_words + 1):
-            if len(codes) < length:
-                break
+    def counted(words: Words) -> Iterator[tuple[bytes, int]]:
+        """Counts of texts ``phrase, line end, language``; of the empty phrase, as often as there are words."""
+        names = [b"\n" + name.encode() for name in words.names]
+        yield from zip(names, np.bincount(words.language, minlength=len(names)).tolist(), strict=True)
+        codes, found = words.codes(), words.fingerprints(*range(1, most_words + 1))
+        for length in range(1, min(most_words, len(codes)) + 1):
             left = np.flatnonzero(words.within(length) & may_hold(bitmaps[length - 1], found[length - 1]))
             while len(left):
                 # Each fingerprint points to its first occurrence; occurrences with another text wait for the next turn.
@@ -163,23 +161,24 @@ def phrase_counts(texts: DataFrame, most_words: int, least: int) -> DataFrame:
                 alike = words.language[left] == words.language[pointed]
                 for i in range(length):
                     alike &= codes[left + i] == codes[pointed + i]
-                counts = np.bincount(same[alike], minlength=len(first))
-                starts, ends = words.starts[left[first]], words.ends[left[first] + length - 1]
-                own = words.language[left[first]]
-                for start, end, name, count in zip(starts.tolist(), ends.tolist(), own.tolist(), counts.tolist(), strict=True):
-                    yield words.names[name], b" ".join(words.text[start:end].split()), length, count
+                counts = np.bincount(same[alike], minlength=len(first)).tolist()
+                starts, ends = words.starts[left[first]].tolist(), words.ends[left[first] + length - 1].tolist()
+                for start, end, name, count in zip(starts, ends, words.language[left[first]].tolist(), counts, strict=True):
+                    yield b" ".join(words.text[start:end].split()) + names[name], count
                 left = left[~alike]
 
     def materialise(batches: Iterator) -> Iterator:
-        kinds = [pa.string(), pa.binary(), pa.int32(), pa.int64()]
         for words in word_chunks(batches):
             # In order, neighbours share their beginnings, which compresses well.
-            columns = zip(*sorted(rows_of(words), key=lambda row: row[1] or b""), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             ["lang", "phrase", "words", "n"])
-
-    return (texts.mapInArrow(materialise, "lang string, phrase binary, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+            texts, counts = zip(*sorted(counted(words)), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(counts, pa.int64())], ["found", "n"])
+
+    # A phrase has no line end.
+    text = F.col("found").cast("string")
+    phrase = F.substring_index(text, "\n", 1)
+    return (texts.mapInArrow(materialise, "found binary, n long").groupBy("found").agg(F.sum("n").alias("n"))
+            .select(F.substring(text, F.length(phrase) + 2, F.length(text)).alias("lang"), F.nullif(phrase, F.lit("")).alias("phrase"),
+                    F.size(F.split(phrase, " ")).alias("words"), "n")
             .where((F.col("n") >= least) | F.col("phrase").isNull()))
 
 
@@ -205,7 +204,7 @@ def collocations(docs: DataFrame, most_words: int = 4, least: int = 30, covered_
                         F.col(text_column).cast("binary").alias("text"))
     counts = stored(phrase_counts(texts, most_words, least), "phrase-counts")
     totals = counts.where("phrase is null").select("lang", F.col("n").alias("total"))
-    found = counts.where("phrase is not null").select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "n")
+    found = counts.where("phrase is not null")
 
     parts = F.split("phrase", " ", -1)
     cut = found.where("words > 1").select(
