@@ -7,14 +7,15 @@ levels at hand, so that later documents find a place that they fill exactly.
 A document longer than a window first fills whole windows of its own.
 
 When a task ends, or too many windows are open at once, the emptiest windows'
-pieces are cut to fill the gaps of the others, so that at most one window is
-left partly filled.  No shuffle is needed, memory is bounded by the number of
+pieces are cut to fill the gaps of the others.  The rest, less than a window, goes
+to sequences whose lengths are powers of two, so that none needs padding.  No shuffle is needed, memory is bounded by the number of
 open windows, and a task that runs again gives the same windows.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class SquaresPacker:
     """Places pieces (any tuple, its first item an array of ids) into windows of ``width`` ids."""
 
-    def __init__(self, width: int, most_open: int = 4096):
+    def __init__(self, width: int, most_open: int = 1024):
         self.width, self.most_open = width, most_open
         self.levels = np.zeros(width + 1, np.int64)
         self.open: list[list[list]] = [[] for _ in range(width + 1)]
@@ -67,26 +68,29 @@ class SquaresPacker:
             yield from self.close()
 
     def close(self) -> Iterator[list]:
-        """Yields all open windows, filled by cutting up the emptiest ones."""
-        windows = [(level, w) for level, own in enumerate(self.open) for w in own]
+        """Yields all open windows, filled by cutting up the emptiest ones; what is left over, in lengths that are powers of two."""
+        windows = deque(w for own in self.open for w in own)
+        left = sum(len(piece[0]) for w in windows for piece in w)
         spare: list[tuple] = []
-        first, last = 0, len(windows) - 1
-        while first <= last:
-            level, window = windows[last]
-            last -= 1
-            while level < self.width and (spare or first <= last):
+
+        def taken(room: int) -> Iterator[tuple]:
+            while room:
                 if not spare:
-                    spare = windows[first][1]
-                    first += 1
+                    spare.extend(windows.popleft())
                 ids, doc_id, start, total = spare.pop()
-                gap = self.width - level
-                if len(ids) > gap:
-                    spare.append((ids[gap:], doc_id, start + gap, total))
-                window.append((ids[:gap], doc_id, start, total))
-                level += min(gap, len(ids))
-            yield window
-        if spare:
-            yield spare
+                if len(ids) > room:
+                    spare.append((ids[room:], doc_id, start + room, total))
+                yield ids[:room], doc_id, start, total
+                room -= min(room, len(ids))
+
+        while left >= self.width:
+            fullest = windows.pop() if windows else []
+            yield [*fullest, *taken(self.width - sum(len(piece[0]) for piece in fullest))]
+            left -= self.width
+        while left:
+            size = 1 << left.bit_length() - 1
+            yield [*taken(size)]
+            left -= size
         self.levels[:] = 0
         self.open = [[] for _ in range(self.width + 1)]
 
@@ -135,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 4096, end_
                 offset += len(ids)
             sequence += 1
             size += 1
-            if size == 1024:
+            if size == 128:
                 yield batch()
                 columns, size = [[] for _ in range(8)], 0
         yield batch()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .tokens import chunks
-from .words import BASE, mixed
+from .words import BASE, hashed, mixed, powers
 
 CHUNK_BYTES = 1 << 21
 FILTER_BITS = 1 << 26
@@ -31,12 +31,6 @@ KINDS[[0x20, 0x09]] = 1
 KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    found = np.full(max(n, 1), base, np.uint64)
-    found[0] = 1
-    return np.multiply.accumulate(found)
-
-
 class Words:
     """The words of some texts: where each lies, its piece, its language and its hash."""
 
@@ -54,15 +48,7 @@ class Words:
         limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
         counts = np.diff(np.searchsorted(self.starts, limits, "right"))
         self.language = np.repeat(np.array([number[x] for x in languages], np.int32), counts)
-        self.hashes = self._hashes(data[word])
-
-    def _hashes(self, letters: np.ndarray) -> np.ndarray:
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        first = np.cumsum(self.lengths) - self.lengths
-        place = np.arange(len(letters)) - np.repeat(first, self.lengths)
-        values = (letters.astype(np.uint64) + np.uint64(1)) * powers(BASE, int(self.lengths.max()))[place]
-        return mixed(np.add.reduceat(values, first))
+        self.hashes = hashed(data[word], self.lengths)
 
     def fingerprints(self, *sizes: int) -> list[np.ndarray]:
         """For each of ``sizes``: fingerprints of the runs of so many words from each word on, even across pieces."""

@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tokens import chunks
+
 STATISTICS = ("characters", "words", "word_length", "upper", "lower", "digits", "marks", "symbols", "spaces", "other",
               "distinct_words", "repeated_words", "lines", "distinct_lines", "longest_word", "end_marks",
               "distinct_in_last_part", "symbols_in_last_part")
@@ -144,13 +146,15 @@ def score_quality(docs: DataFrame, model: BoostedTrees, text_column: str = "text
     """
     import pyarrow as pa
 
+    kept = docs.drop(score)
+    text = kept.columns.index(text_column)
+
     def predict(batches: Iterator) -> Iterator:
         for batch in batches:
-            scores = model.scores(statistics_matrix(batch.column(batch.num_columns - 1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())],
-                                             [*batch.schema.names[:-1], score])
+            scores = [model.scores(statistics_matrix(batch.column(text)[part].cast(pa.binary()).to_pylist()))
+                      for part in chunks(batch.column(text), 1 << 20)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())],
+                                             [*batch.schema.names, score])
 
-    kept = docs.drop(score)
-    rows = kept.select("*", F.col(f"`{text_column}`").cast("binary").alias("\0text"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"`{score}` double"])
-    return rows.mapInArrow(predict, schema)
+    return kept.mapInArrow(predict, schema)

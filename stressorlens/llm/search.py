@@ -75,12 +75,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, bl
     those with the query's own id.  Scores are inner products of the vectors' whole
     numbers; ties go to the smaller id.  Vectors that are null or hold a null or
     non-finite component take no part, and vectors of different lengths don't meet.
-    Rows that repeat an id are candidates each.  Scores must stay below 2**48.
+    Rows that repeat an id are candidates each, but one query (of different vectors, the least).  Scores must stay below 2**48.
     """
     import pyarrow as pa
 
     rows = whole_numbers(vectors, scale, id_column, vector_column)
-    queries = whole_numbers(vectors.where(is_query), scale, id_column, vector_column)
+    queries = (whole_numbers(vectors.where(is_query), scale, id_column, vector_column)
+               .groupBy("vec_id").agg(F.min("values").alias("values")))
     counts = vectors.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
     groups, tiles = (int(c) // TILE_SIZE + 1 for c in counts)
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
+PIECES_AT_ONCE = 32_768
+
 
 class _Numbers(dict):
     """Numbers pieces in the order in which they are first met."""
@@ -54,13 +56,18 @@ class TokenEncoder:
         numbered = [np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
                     for pieces in map(bytes.split, texts)]
         if len(self.numbers) > known:
-            new = [p.decode("utf-8", "replace") for p in list(self.numbers)[known:]]
-            ids = self._ids(new)
-            ends = self.starts[-1] + np.cumsum([len(x) for x in ids])
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+            self._learn(islice(self.numbers, known, None))
         return [self._joined(pieces) for pieces in numbered]
 
+    def _learn(self, new: Iterator[bytes]) -> None:
+        # The tokenizer's own objects take far more room than ids, so only some ten thousand pieces are in its hands at once.
+        starts, found = [self.starts], [self.ids]
+        for pieces in iter(lambda: [p.decode("utf-8", "replace") for p in islice(new, PIECES_AT_ONCE)], []):
+            ids = self._ids(pieces)
+            starts.append(starts[-1][-1] + np.cumsum([len(x) for x in ids]))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        self.starts, self.ids = np.concatenate(starts), np.concatenate(found)
+
     def _joined(self, pieces: np.ndarray) -> np.ndarray:
         first = self.starts[pieces]
         counts = self.starts[pieces + 1] - first
@@ -76,7 +83,7 @@ def encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
-def encoded_documents(batches: Iterator, path: str, end_id: int | None, chunk_bytes: int = 1 << 22) -> Iterator:
+def encoded_documents(batches: Iterator, path: str, end_id: int | None, chunk_bytes: int = 1 << 20) -> Iterator:
     """Yields (doc_id, ids) for Arrow batches of (doc_id, text as binary), ``end_id`` added to each document."""
     own = encoder(path)
     end = np.array([] if end_id is None else [end_id], np.uint32)

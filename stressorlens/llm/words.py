@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -18,11 +16,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=64)
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64, at least one."""
+    found = np.full(max(n, 1), base, np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found)
+
+
+def hashed(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words of the given lengths, whose bytes follow each other in ``letters``."""
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters), dtype=np.int32) - np.repeat(first.astype(np.int32), lengths)
+    return mixed(np.add.reduceat((letters + np.uint64(1)) * powers(BASE, int(lengths.max()))[place], first))
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,13 +38,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = IS_SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    size = 1 << int(len(data)).bit_length()
-    # A word is a polynomial of its bytes, read off from running sums over the batch.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
     limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return mixed(hashes), np.searchsorted(starts, limits)
+    return hashed(data[~space], ends - starts), np.searchsorted(starts, limits)
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -53,5 +55,4 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
 
 def ordered_sum(words: np.ndarray) -> int:
     """A signed 64-bit checksum of a sequence of hashes that depends on their order."""
-    places = _powers(BASE, 1 << int(len(words)).bit_length())[:len(words)]
-    return int((words * places).sum(dtype=np.uint64).view(np.int64))
+    return int((words * powers(BASE, len(words))[:len(words)]).sum(dtype=np.uint64).view(np.int64))

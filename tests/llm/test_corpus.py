@@ -144,7 +144,17 @@ def test_packing_holds_each_token_once(docs, texts, tokenizer_path):
         fill[r.sequence_id] += r.length
         pieces[r.doc_id][r.start] = own
     assert {i: [x for s in sorted(p) for x in p[s]] for i, p in pieces.items()} == ids
-    assert max(fill.values()) <= 512 and sum(n < 512 for n in fill.values()) <= docs.rdd.getNumPartitions()
+    assert all(n <= 512 and n & (n - 1) == 0 for n in fill.values())
+
+
+def test_packing_needs_no_padding(docs, tokenizer_path):
+    for partitions in (1, 40):
+        lengths = defaultdict(int)
+        for r in packing.pack_documents(docs.repartition(partitions), tokenizer_path, width=512, with_ids=False).collect():
+            assert r.ids is None and r.offset == lengths[r.sequence_id]
+            lengths[r.sequence_id] += r.length
+        assert all(n <= 512 and n & (n - 1) == 0 for n in lengths.values())
+    assert packing.pack_documents(docs.limit(0), tokenizer_path).count() == 0
 
 
 def test_token_matrices_restore_all_documents(docs, texts, tokenizer_path):
@@ -170,6 +180,7 @@ def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.integers(-3, 4, 8) / 4 for i in range(300)}
     rows = [(i, v.tolist()) for i, v in vectors.items()] + [(900, None), (901, [1.0] * 7 + [None]), (902, [float("nan")] * 8)]
+    rows.append(rows[20])
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = defaultdict(list)
     for r in search.top_k(df, F.col("vec_id") % 20 == 0, k=5, block_size=16).orderBy("query_id", "rank").collect():
