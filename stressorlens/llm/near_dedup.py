@@ -29,7 +29,7 @@ from .words import mixed, runs, word_hashes
 
 BANDS, BAND_SIZE = 24, 5
 PART_SIZE = 400
-SHARD_ROWS = 10_000
+SHARD_ROWS = 5_000
 FILTER_BITS = 1 << 27
 SKETCH = "doc_id long, set_sum long, set_mix long, elements int, bands array<long>"
 SETS = "rep long, bands array<long>, buckets array<struct<bucket: long, band: int, n: long>>, items array<int>"
