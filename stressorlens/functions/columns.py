@@ -32,9 +32,10 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def parse_number(text: str | Column) -> Column:
-    """Text to double: outer spaces ignored, anything but a plain number is NULL."""
+    """Text to double: outer spaces ignored, anything but a plain number that a double can hold is NULL."""
     trimmed = F.trim(col(text))
-    return F.when(trimmed.rlike(_NUMBER_PATTERN), trimmed.cast("double"))
+    number = trimmed.cast("double")
+    return F.when(trimmed.rlike(_NUMBER_PATTERN) & (F.abs(trimmed.try_cast("double")) < float("inf")), number)
 
 
 def contains_any(c: str | Column, words: Iterable[str]) -> Column:

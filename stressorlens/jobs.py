@@ -10,8 +10,10 @@ wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -465,11 +467,15 @@ def write_reports(a: Assessment, root: str) -> DataFrame:
         "sr": a.score_response,
         "loe_summary": a.rollup_modules,
         "monitoring": a.monitoring_needs,
-        # The last one: its partition says that a site is finished.
-        "module_summary": a.module_summary,
     }
-    for name, df in reports.items():
-        store.write_report(df, root, name, sites=a.targets.ids)
+    summary = a.module_summary
+    # Most of a report's time goes to creating its files, so the writes share the cluster.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        write = inheritable_thread_target(a.base.scores.sparkSession)(store.write_report)
+        for done in [pool.submit(write, df, root, name, sites=a.targets.ids) for name, df in reports.items()]:
+            done.result()
+    # The last one: its partition says that a site is finished.
+    store.write_report(summary, root, "module_summary", sites=a.targets.ids)
     store.mark_finished(a.targets.ids, root)
     return store.report_row_counts(a.base.scores.sparkSession, root)
 
@@ -489,12 +495,8 @@ def assess(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None
     base = stored_base_tables(raw, f"{out}/base")
     if targets is None:
         targets = targets_from_list(raw.target_sites, config.target_class)
-    a = Assessment(base, targets, config, checkpoint=True)
-    store.write_table(a.comparators, f"{out}/comparators")
-    store.write_table(a.weigh_evidence, f"{out}/verdicts")
+    a = Assessment(base, targets, config, checkpoint=True, folder=out)
     write_reports(a, f"{out}/reports")
-    store.write_table(a.module_summary, f"{out}/module_summary")
-    store.write_table(a.monitoring_needs, f"{out}/monitoring_needs")
     return a.target_summary
 
 
@@ -584,7 +586,7 @@ def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in datasets.items():
         path = f"{folder}/{name}"
         store.write_csv(df, path)
-        rows.append((name, store.csv_row_count(spark, path)))
+        rows.append((name, store.read_csv(spark, path).count()))
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
 

@@ -7,13 +7,12 @@ counts.  The likelihood only depends on those counts, so a group with
 many comparator rows arrives at Python as a handful of weighted points, and
 the heavy lifting (fan-out, grouping, counting) stays in the JVM.
 
-The fit is iteratively reweighted least squares, unpenalised, started at
-``mu = (y + 1/2) / 2`` and stopped when the relative deviance change falls
-below 1e-8 or after 25 rounds, as generalised-linear-model software does.  The
-covariance is the inverse information at the final estimate.  Degenerate
-groups never give NaN: a constant predictor leaves the slope and its
-statistics NULL; separated or one-class groups give finite but huge standard
-errors, hence a p-value near 1.
+The fit maximises the unpenalised likelihood by Newton steps, halved as long as
+they don't lower the deviance.  It ends when a step brings nothing more, which it
+does for every group: groups without a finite optimum never reach it.  Those are
+groups of one outcome, and groups whose outcomes are separated by the stressor
+level.  They get a p-value of 1 and no covariance.  A constant stressor level
+leaves the slope and its statistics NULL.
 """
 
 from __future__ import annotations
@@ -34,99 +33,82 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL_SCHEMA = ("test_site string, analytename string, b0 double, b1 double, "
                 "v00 double, v01 double, v11 double, p_value double, converged boolean")
 
-_TOLERANCE = 1e-8
-_ETA_LIMIT = 30.0
-
-
-def _expit(eta: np.ndarray) -> np.ndarray:
-    eta = np.clip(eta, -_ETA_LIMIT, _ETA_LIMIT)
-    return 1.0 / (1.0 + np.exp(-eta))
-
-
-def _deviance(y: np.ndarray, w: np.ndarray, mu: np.ndarray) -> float:
-    mu = np.clip(mu, 1e-300, 1 - 1e-16)
-    ll = np.where(y > 0.5, np.log(mu), np.log1p(-mu))
-    return float(-2.0 * np.sum(w * ll))
+# The linear predictor of an outcome that is certain.
+_CERTAIN = 30.0
 
 
 def _finite(v) -> float | None:
-    if v is None:
-        return None
     v = float(v)
     return v if math.isfinite(v) else None
 
 
+def _deviance(y: np.ndarray, w: np.ndarray, eta: np.ndarray) -> float:
+    return float(2.0 * np.sum(w * np.logaddexp(0.0, np.where(y > 0.5, -eta, eta))))
+
+
+def _newton(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float, float, float, float]:
+    """Intercept and slope at the optimum, and the inverse information (v00, v01, v11) there."""
+    share = float(np.sum(w * y) / w.sum())
+    b0, b1 = math.log(share / (1.0 - share)), 0.0
+    deviance = _deviance(y, w, b0 + b1 * z)
+    while True:
+        mu = np.exp(-np.logaddexp(0.0, -(b0 + b1 * z)))
+        weight = w * mu * (1.0 - mu)
+        total = weight.sum()
+        centre = np.sum(weight * z) / total
+        spread = np.sum(weight * (z - centre) ** 2)
+        step1 = np.sum(w * (y - mu) * (z - centre)) / spread
+        step0 = np.sum(w * (y - mu)) / total - step1 * centre
+        size, whole = 1.0, _deviance(y, w, b0 + step0 + (b1 + step1) * z)
+        new = whole
+        while new >= deviance and size > 1e-12:
+            size /= 2.0
+            new = _deviance(y, w, b0 + size * step0 + (b1 + size * step1) * z)
+        if not new < deviance:
+            if whole <= deviance * (1.0 + 1e-13):
+                # At the optimum the deviance is flat, and the last step still sharpens the coefficients.
+                b0, b1 = b0 + step0, b1 + step1
+            return b0, b1, 1.0 / total + centre ** 2 / spread, -centre / spread, 1.0 / spread
+        b0, b1, deviance = b0 + size * step0, b1 + size * step1, new
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> dict:
-    """Weighted two-parameter logistic fit; returns coefficients and covariance."""
+    """Weighted two-parameter logistic fit; returns coefficients and covariance.
+
+    Points whose ``x`` is not finite are left out.
+    """
     out = dict(b0=None, b1=None, v00=None, v01=None, v11=None, p_value=None, converged=False)
-    keep = w > 0
+    keep = (w > 0) & np.isfinite(x)
     x, y, w = x[keep].astype(float), y[keep].astype(float), w[keep].astype(float)
     if len(x) == 0:
         return out
-    total = w.sum()
-    ybar = float(np.sum(w * y) / total)
-    if np.unique(x).size < 2:
+    total, poor, good = w.sum(), x[y > 0.5], x[y <= 0.5]
+    share = float(np.sum(w * y) / total)
+    certain = math.copysign(_CERTAIN, share - 0.5)
+    if x.min() == x.max():
         # Constant predictor: only the intercept is identified.
-        if 0.0 < ybar < 1.0:
-            out["b0"] = math.log(ybar / (1.0 - ybar))
-            out["v00"] = 1.0 / (total * ybar * (1.0 - ybar))
-            out["converged"] = True
+        if len(poor) and len(good):
+            out.update(b0=math.log(share / (1.0 - share)), v00=1.0 / (total * share * (1.0 - share)), converged=True)
         else:
-            eta = _ETA_LIMIT if ybar >= 1.0 else -_ETA_LIMIT
-            mu = _expit(np.array([eta]))[0]
-            out["b0"] = eta
-            out["v00"] = _finite(1.0 / (total * mu * (1.0 - mu)))
+            out.update(b0=certain)
         return out
-    X = np.column_stack([np.ones_like(x), x])
-    mu = (y + 0.5) / 2.0
-    eta = np.log(mu / (1.0 - mu))
-    dev_old = _deviance(y, w, mu)
-    beta = np.zeros(2)
-    converged = False
-    # Each round but the last lowers the deviance by a share of it, so the loop ends.
-    while not converged:
-        last = beta
-        var = mu * (1.0 - mu)
-        z = eta + (y - mu) / var
-        ww = w * var
-        xtwx = X.T @ (X * ww[:, None])
-        xtwz = X.T @ (ww * z)
-        try:
-            beta = np.linalg.solve(xtwx, xtwz)
-        except np.linalg.LinAlgError:
-            beta = np.linalg.lstsq(xtwx, xtwz, rcond=None)[0]
-        eta = X @ beta
-        mu = _expit(eta)
-        dev = _deviance(y, w, mu)
-        while last.any() and dev > dev_old and not np.allclose(beta, last, rtol=1e-12, atol=0):
-            # The step went too far: halve it.
-            beta = (beta + last) / 2
-            eta = X @ beta
-            mu = _expit(eta)
-            dev = _deviance(y, w, mu)
-        converged = (abs(dev - dev_old) / (abs(dev) + 0.1) < _TOLERANCE) or bool(last.any() and dev >= dev_old)
-        dev_old = dev
-    var = mu * (1.0 - mu)
-    info = X.T @ (X * (w * var)[:, None])
-    try:
-        cov = np.linalg.inv(info)
-    except np.linalg.LinAlgError:
-        cov = np.full((2, 2), np.nan)
-    b0, b1 = _finite(beta[0]), _finite(beta[1])
-    v00, v01, v11 = _finite(cov[0, 0]), _finite(cov[0, 1]), _finite(cov[1, 1])
-    p_value = None
-    if b1 is not None and v11 is not None and v11 > 0:
-        p_value = math.erfc(abs(b1 / math.sqrt(v11)) / math.sqrt(2.0))
-    if p_value is None or not math.isfinite(p_value):
-        # Separation or a singular information matrix: the slope is not estimable.
-        p_value = 1.0
-    out.update(b0=b0, b1=b1, v00=v00, v01=v01, v11=v11, p_value=p_value, converged=converged)
-    return out
+    if not len(poor) or not len(good):
+        return out | dict(b0=certain, b1=0.0, p_value=1.0)
+    rising, falling = good.max() <= poor.min(), poor.max() <= good.min()
+    if rising or falling:
+        # A steep curve through the middle between both outcomes.
+        low, high = (good.max(), poor.min()) if rising else (poor.max(), good.min())
+        slope = 2.0 * _CERTAIN / max(high - low, 1e-9 * (x.max() - x.min())) * (1.0 if rising else -1.0)
+        return out | dict(b0=_finite(-slope * (low / 2.0 + high / 2.0)), b1=_finite(slope), p_value=1.0)
+    # Relative to the largest, squares of very high or low levels stay finite.
+    unit = float(np.abs(x).max())
+    b0, b1, v00, v01, v11 = _newton(x / unit, y, w)
+    return dict(b0=_finite(b0), b1=_finite(b1 / unit), v00=_finite(v00), v01=_finite(v01 / unit), v11=_finite(v11 / unit / unit),
+                p_value=math.erfc(abs(b1) / math.sqrt(2.0 * v11)), converged=True)
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Rows reach a group in no fixed order; sorting makes the floating-point sums, and so
-    # the fit, independent of it (this matters for separated groups, whose coefficients diverge).
+    # Rows reach a group in no fixed order; sorting makes the floating-point sums, and so the fit, independent of it.
     pdf = pdf.sort_values(["x", "y"], kind="mergesort")
     res = fit_logistic(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy())
     return pd.DataFrame([{
@@ -151,14 +133,18 @@ def logit_threshold(q: float) -> Column:
     return F.try_divide(F.lit(math.log(q / (1.0 - q))) - F.col("b0"), F.col("b1"))
 
 
+def _without_slope(term: Column, x: Column) -> Column:
+    """``term``, or 0 for any level ``x`` where comparator values are constant, which leaves no slope."""
+    return F.when(F.col("b1").isNotNull(), term).when(x.isNotNull(), F.lit(0.0))
+
+
 def predicted_probability(x: Column) -> Column:
-    """1 / (1 + exp(-(b0 + b1 x))); NULL if comparator values are constant, which leaves no slope."""
-    eta = F.col("b0") + F.col("b1") * x
+    """1 / (1 + exp(-(b0 + b1 x))); without a slope, the share of poor events."""
+    eta = F.col("b0") + _without_slope(F.col("b1") * x, x)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
 def eta_standard_error(x: Column) -> Column:
-    """sqrt(v00 + 2 x v01 + x^2 v11) of the linear predictor."""
-    v = (F.col("v00") + F.lit(2.0) * x * F.col("v01")
-         + x * x * F.col("v11"))
+    """sqrt(v00 + 2 x v01 + x^2 v11) of the linear predictor; without a slope, sqrt(v00)."""
+    v = F.col("v00") + _without_slope(F.lit(2.0) * x * F.col("v01") + x * x * F.col("v11"), x)
     return F.sqrt(F.when(v >= 0, v))

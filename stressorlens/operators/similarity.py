@@ -16,7 +16,7 @@ uses prefix filtering (Bayardo, Ma and Srikant, WWW 2007), which is exact:
 
 So candidates come from joining prefixes on taxon (rare taxa, short lists),
 the mass bound ``|ma - mb| <= t (ma + mb)`` drops more, and each candidate is
-verified on its full profiles.  Common taxa sit at the end of the order and
+verified on its full profiles, one map a site.  Common taxa sit at the end of the order and
 rarely enter a prefix, which removes the skew a taxon shared by a large share
 of sites would otherwise put on one join key.
 """
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 # Relative slack so that floating-point rounding never drops a true pair.
 _SLACK = 1e-9
+# Overlaps are added up in whole units of this share, so a distance does not depend on the order of taxa.
+_UNIT = 2.0 ** -48
 
 
 def taxon_profiles(taxa: DataFrame, min_prob: float) -> DataFrame:
@@ -89,17 +91,17 @@ def similar_pairs(profiles: DataFrame, left_sites: DataFrame, right_sites: DataF
              (F.col("mass_a") + F.col("mass_b")) * F.lit((1.0 - t) / 2.0 * (1.0 - _SLACK)))
     candidates = (left_prefix.join(right_prefix, ["otu", *match], "inner")
                   .where((F.col("site_a") != F.col("site_b")) & bound & reach)
-                  .select("site_a", "site_b", "mass_a", "mass_b")
-                  .distinct())
-    pa = profiles.select(F.col("masterid").alias("site_a"), "otu", F.col("p").alias("pa"))
-    pb = profiles.select(F.col("masterid").alias("site_b"), "otu", F.col("p").alias("pb"))
-    overlap = (candidates.join(pa, "site_a", "inner")
-               .join(pb, ["site_b", "otu"], "inner")
-               .groupBy("site_a", "site_b", "mass_a", "mass_b")
-               .agg(F.sum(F.least("pa", "pb")).alias("overlap")))
-    total = F.col("mass_a") + F.col("mass_b")
-    dist = F.try_divide(total - F.lit(2.0) * F.col("overlap"), total)
-    return (overlap.select("site_a", "site_b", F.greatest(F.lit(0.0), dist).alias("bc_dist"))
+                  .select("site_a", "site_b").distinct())
+    units = F.round(F.col("p") / F.lit(_UNIT)).cast("long")
+    maps = (profiles.groupBy("masterid")
+            .agg(F.map_from_entries(F.collect_list(F.struct("otu", units))).alias("taxa"), F.sum(units).alias("mass")))
+    both = (candidates.join(maps.toDF("site_a", "taxa_a", "total_a"), "site_a", "inner")
+            .join(maps.toDF("site_b", "taxa_b", "total_b"), "site_b", "inner"))
+    # A taxon that one site lacks counts 0 there.
+    shared = F.map_values(F.map_zip_with("taxa_a", "taxa_b", lambda _, a, b: F.when(a < b, a).when(b <= a, b)))
+    overlap = F.aggregate(shared, F.lit(0).cast("long"), lambda total, x: total + F.coalesce(x, F.lit(0)))
+    total = F.col("total_a") + F.col("total_b")
+    return (both.select("site_a", "site_b", F.try_divide(total - 2 * overlap, total).alias("bc_dist"))
             .where(F.col("bc_dist") <= F.lit(t)))
 
 

@@ -13,8 +13,8 @@ which family of stressors (module) is the likely cause:
    verdict per module, plus the monitoring data that is missing.
 
 The target is a column, never a loop variable: every step is one set-based
-Spark plan over all targets.  The comparator pool (comparator events joined
-to their observations) is computed once and feeds all three lines; the
+Spark plan over all targets.  The comparators' values of each target and
+analyte are put in order once and feed all three lines; the
 reference-condition quantiles and the response models only depend on
 (target, analyte), so they are computed once per pair, not per event.
 """
@@ -37,13 +37,15 @@ from ..operators.logistic import (
     logit_threshold,
     predicted_probability,
 )
+from ..operators.pools import POOL_KEY, quantile, value_pools, values_where
 from ..operators.similarity import (
     quality_label,
     similar_pairs,
     site_locations_from_taxa,
     taxon_profiles,
 )
-from ..session import materialize
+from ..session import run_folder
+from ..sources.store import write_table
 from .prepare import (
     complete_grid,
 )
@@ -169,24 +171,29 @@ def with_expectations(df: DataFrame, sites: DataFrame, expectations: DataFrame,
 class Assessment:
     """Lazy DataFrames of one assessment run over all targets.
 
-    With ``checkpoint=True`` the intermediates that several outputs share
-    (comparator pairs, target observations, the comparator pool, the fitted
-    models, the three scored lines and their roll-up) are written once to the cluster's checkpoint folder.  That
-    cuts their lineage, so every later output starts from those files instead
-    of replanning and recomputing the chain from the base tables, and a lost
-    executor never forces a recomputation past them.
+    With ``checkpoint=True`` each result that others build on (comparator pairs,
+    the comparator pool, the fitted models, the scored lines, the verdicts and
+    summaries) is stored once, as Parquet.  Later outputs read the columns they
+    need from there, with sizes that let Spark choose its joins, and a lost
+    executor never forces a recomputation past those files.  They lie in
+    ``folder``, or else in a new run folder.
     """
 
     def __init__(self, base: BaseTables, targets: Targets, config: AssessmentConfig | None = None,
-                 checkpoint: bool = False):
+                 checkpoint: bool = False, folder: str | None = None):
         self.base = base
         self.targets = targets
         self.config = config or AssessmentConfig()
         self.checkpoint = checkpoint
+        self.folder = folder
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialises a shared intermediate when checkpointing is on."""
-        return materialize(df) if self.checkpoint else df
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Stores a shared result under its name when checkpointing is on."""
+        if not self.checkpoint:
+            return df
+        self.folder = self.folder or run_folder(df.sparkSession, "steps")
+        write_table(df, f"{self.folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def variant(self, **settings) -> Assessment:
         """The same targets under another ``threshold_mode`` or a smaller ``max_bc``.
@@ -201,7 +208,7 @@ class Assessment:
         if "max_bc" in changed:
             other.comparators = self.comparators.where(F.col("bc_dist") <= F.lit(other.config.max_bc))
         else:
-            for step in ("comparators", "pool", "fit_response_models"):
+            for step in ("comparators", "pools", "fit_response_models"):
                 setattr(other, step, getattr(self, step))
         return other
 
@@ -285,7 +292,7 @@ class Assessment:
         cloc = loc.select(F.col("masterid").alias("comp_site"), F.col("latitude").alias("comp_lat"),
                           F.col("longitude").alias("comp_long"), F.col("county").alias("comp_county"))
         return self._keep(
-            pairs.join(tloc, "test_site", "inner").join(cloc, "comp_site", "inner")
+            "comparators", pairs.join(tloc, "test_site", "inner").join(cloc, "comp_site", "inner")
             .select("test_site", "comp_site", "bc_dist",
                     quality_label(self.config.quality_cuts).alias("comparator_quality"),
                     "test_lat", "test_long", "comp_lat", "comp_long", "comp_county"))
@@ -301,7 +308,8 @@ class Assessment:
         """Target observations with module and direction, in the test naming."""
         obs = (self.base.observations.join(self.targets.ids, "masterid", "left_semi")
                .join(self.catalogue, "analytename", "inner"))
-        return self._keep(obs.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
+        return self._keep(
+            "target_observations", obs.select(F.col("masterid").alias("test_site"), "sampledate", "fieldreplicate",
                                      "collectionmethodcode", "analytename", "module", "direction",
                                      F.col("result").alias("test_result"), "unit", "csci"))
 
@@ -313,11 +321,9 @@ class Assessment:
             F.col("fieldreplicate").alias("comp_fr"), F.col("collectionmethodcode").alias("comp_method"),
             F.col("csci").alias("comp_csci"), "analytename",
             F.col("result").alias("comp_result"), F.col("unit").alias("comp_unit"))
-        return self._keep(
-            self.comparators.select("test_site", "comp_site")
-            .join(comp_obs, "comp_site", "inner")
-            .withColumn("comp_csci_sampleid",
-                        event_sample_id("comp_site", "comp_date", "comp_fr", "comp_method")))
+        return (self.comparators.select("test_site", "comp_site")
+                .join(comp_obs, "comp_site", "inner")
+                .withColumn("comp_csci_sampleid", event_sample_id("comp_site", "comp_date", "comp_fr", "comp_method")))
 
     _PAIR_COLUMNS = (*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit", "csci",
                      "comp_site", "comp_csci_sampleid", "comp_csci", "comp_result")
@@ -353,28 +359,33 @@ class Assessment:
 
         The target's highest comparator score decides, so no pairs are built.
         """
-        highest = self.pool.groupBy("test_site", "analytename").agg(F.max("comp_csci").alias("_highest"))
-        better = F.coalesce(F.col("_highest") > F.col("csci"), F.lit(False))
-        return (self.target_observations.join(highest, ["test_site", "analytename"], "left")
+        better = F.coalesce(F.col("best") > F.col("csci"), F.lit(False))
+        return (self.target_observations.join(self.pools.select(*POOL_KEY, "best"), [*POOL_KEY], "left")
                 .groupBy(*TEST_EVENT).agg(F.bool_or(better).alias("has_better")))
 
+    @cached_property
+    def pools(self) -> DataFrame:
+        """Per (target, analyte): the comparators' values in order, each with its event's score."""
+        return self._keep("pools", value_pools(self.pool))
+
     # -- step 3a: spatial co-occurrence ------------------------------------
 
+    @cached_property
+    def better_values(self) -> DataFrame:
+        """Target observations with a better-scoring comparator event, and such events' values in order."""
+        return (self.target_observations.join(self.pools.select(*POOL_KEY, "pool", "best"), [*POOL_KEY])
+                .where(F.col("best") > F.col("csci"))
+                .withColumn("values", values_where(lambda score: score > F.col("csci"))).drop("pool", "best"))
+
     @cached_property
     def score_cooccurrence(self) -> DataFrame:
         """Quantiles of better-scoring comparators' values; passing events skip the quantiles."""
-        rows = self._with_passing(self.pair_better_scoring)
-        value = F.when(~F.col("_passing"), F.col("comp_result"))
-        keys = [*TEST_EVENT, "analytename", "module", "direction", "csci", "test_result", "unit", "_passing"]
-        stats = (rows.groupBy(*keys)
-                 .agg(F.count(value).alias("n"),
-                      F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-        scored = (stats.select(*keys, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                               F.col("_q")[2].alias("p75"), "n")
-                  .withColumn("sco_score", ev.quantile_label(self.config.min_quantile_n,
-                                                             "p75", "p50", "p25", "p50")))
+        rows = self._with_passing(self.better_values)
+        scored = rows.withColumns({
+            "n": F.size("values"), **{f"p{int(100 * p)}": quantile("values", p) for p in (0.25, 0.5, 0.75)}}) \
+            .withColumn("sco_score", ev.quantile_label(self.config.min_quantile_n, "p75", "p50", "p25", "p50"))
         return self._keep(
-            ev.mask_passing(scored, "sco_score", ("p25", "p50", "p75", "n"))
+            "cooccurrence", ev.mask_passing(scored, "sco_score", ("p25", "p50", "p75", "n"))
             .select(*TEST_EVENT, "analytename", "module", "direction", "csci", "test_result", "unit",
                     "p25", "p50", "p75", F.col("n").cast("long").alias("n"), "sco_score"))
 
@@ -383,12 +394,16 @@ class Assessment:
     @cached_property
     def reference_quantiles(self) -> DataFrame:
         """Per (target, analyte): quantiles of comparator values in reference condition."""
-        ref = self.pool.where(F.col("comp_csci") >= F.lit(self.config.reference_cut))
-        probs = F.array(*[F.lit(p) for p in (0.1, 0.25, 0.75, 0.9)])
-        return (ref.groupBy("test_site", "analytename")
-                .agg(F.count("comp_result").alias("n"), F.percentile("comp_result", probs).alias("_q"))
-                .select("test_site", "analytename", "n", F.col("_q")[0].alias("p10"),
-                        F.col("_q")[1].alias("p25"), F.col("_q")[2].alias("p75"), F.col("_q")[3].alias("p90")))
+        return self.reference_values.select(
+            *POOL_KEY, F.size("values").alias("n"),
+            *[quantile("values", p).alias(f"p{int(100 * p)}") for p in (0.1, 0.25, 0.75, 0.9)])
+
+    @cached_property
+    def reference_values(self) -> DataFrame:
+        """Per (target, analyte) with comparator events in reference condition: their values in order."""
+        cut = F.lit(self.config.reference_cut)
+        return (self.pools.where(F.col("best") >= cut)
+                .select(*POOL_KEY, values_where(lambda score: score >= cut).alias("values")))
 
     @cached_property
     def score_reference(self) -> DataFrame:
@@ -397,7 +412,7 @@ class Assessment:
         scored = rows.withColumn("rcc_score", ev.quantile_label(self.config.min_quantile_n,
                                                                 "p90", "p75", "p10", "p25"))
         return self._keep(
-            ev.mask_passing(scored, "rcc_score", ("p10", "p25", "p75", "p90", "n"))
+            "reference", ev.mask_passing(scored, "rcc_score", ("p10", "p25", "p75", "p90", "n"))
             .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit",
                     "p10", "p25", "p75", "p90", F.col("n").cast("long").alias("n"), "rcc_score"))
 
@@ -406,24 +421,20 @@ class Assessment:
     @cached_property
     def pool_stats(self) -> DataFrame:
         """Per (target, analyte): non-NULL comparator values and their range."""
-        return (self.pool.groupBy("test_site", "analytename")
-                .agg(F.count("comp_result").alias("n"), F.min("comp_result").alias("x_min"),
-                     F.max("comp_result").alias("x_max")))
+        return self.pools.select(*POOL_KEY, "n", "x_min", "x_max")
 
     @cached_property
     def fit_response_models(self) -> DataFrame:
         cfg = self.config
         eligible = self.pool_stats.where(F.col("n") >= F.lit(cfg.min_model_n))
-        y = F.when(F.col("comp_csci").isNotNull(),
-                   F.when(F.col("comp_csci") >= F.lit(cfg.reference_cut), F.lit(0)).otherwise(F.lit(1)))
-        points = (self.pool.select("test_site", "analytename", F.col("comp_result").alias("x"), y.alias("y"))
-                  .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-                  .join(eligible.select("test_site", "analytename"), ["test_site", "analytename"], "left_semi")
-                  .groupBy("test_site", "analytename", "x", "y")
+        points = (self.pools.where(F.col("n") >= F.lit(cfg.min_model_n)).select(*POOL_KEY, F.inline("pool"))
+                  .where(F.col("score").isNotNull())
+                  .groupBy(*POOL_KEY, F.col("value").alias("x"),
+                           F.when(F.col("score") >= F.lit(cfg.reference_cut), F.lit(0)).otherwise(F.lit(1)).alias("y"))
                   .agg(F.count(F.lit(1)).cast("double").alias("w")))
         fitted = fit_models(points)
         return self._keep(
-            eligible.select("test_site", "analytename", F.col("n").cast("long").alias("n"))
+            "models", eligible.select("test_site", "analytename", F.col("n").cast("long").alias("n"))
             .join(fitted, ["test_site", "analytename"], "left")
             .select("test_site", "analytename", "n", "b0", "b1", "v00", "v01", "v11", "p_value",
                     logit_threshold(0.6).alias("threshold_60"),
@@ -456,7 +467,7 @@ class Assessment:
                 .withColumn("model_p_value", F.col("p_value"))
                 .withColumn("sr_score", score))
         return self._keep(
-            ev.mask_passing(rows, "sr_score", ("prob_of_poor", "se_of_prob", "model_p_value", "n"))
+            "response", ev.mask_passing(rows, "sr_score", ("prob_of_poor", "se_of_prob", "model_p_value", "n"))
             .select(*TEST_EVENT, "analytename", "module", "direction", "test_result", "unit", "csci",
                     "n", "prob_of_poor", "se_of_prob", "model_p_value", "threshold_60", "threshold_40",
                     "sr_score"))
@@ -473,15 +484,16 @@ class Assessment:
 
     @cached_property
     def rollup_modules(self) -> DataFrame:
-        return self._keep(self.scored_lines.groupBy(*TEST_EVENT, "module", "loe")
+        return self._keep(
+            "evidence", self.scored_lines.groupBy(*TEST_EVENT, "module", "loe")
                           .agg(*ev.rollup_aggregates())
                           .withColumn("score", ev.module_line_label()))
 
     @cached_property
     def weigh_evidence(self) -> DataFrame:
-        return (self.rollup_modules.groupBy(*TEST_EVENT, "module")
-                .agg(*ev.vote_aggregates())
-                .select(*TEST_EVENT, "module", ev.verdict(self.config.min_passing_lines).alias("verdict")))
+        return self._keep("verdicts", self.rollup_modules.groupBy(*TEST_EVENT, "module")
+                          .agg(*ev.vote_aggregates())
+                          .select(*TEST_EVENT, "module", ev.verdict(self.config.min_passing_lines).alias("verdict")))
 
     @cached_property
     def module_summary(self) -> DataFrame:
@@ -498,7 +510,8 @@ class Assessment:
         scape = F.when(csci >= F.col("qt10"), F.lit("Within or Above Expectation")).otherwise(F.lit("Below Expectation"))
         cat = F.when(csci >= F.lit(cut), F.lit("≥ 0.79" if cut == 0.79 else f"≥ {cut}")) \
             .otherwise(F.lit("< 0.79" if cut == 0.79 else f"< {cut}"))
-        return self._keep(rows.select(*TEST_EVENT, "comid", "latitude", "longitude", "csci", "qt10", "qt50", "qt90",
+        return self._keep(
+            "module_summary", rows.select(*TEST_EVENT, "comid", "latitude", "longitude", "csci", "qt10", "qt50", "qt90",
                                       scape.alias("csci_category_scape"), cat.alias("csci_category"),
                                       *[m.lower() for m in MODULES]))
 
@@ -539,10 +552,10 @@ class Assessment:
                      .when(nt == 0, F.lit(TEST_NOTES["High"]))
                      .when(nt == 1, F.lit(TEST_NOTES["Moderate"]))
                      .otherwise(F.lit(TEST_NOTES["Low"])))
-        return rows.select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
-                           "n_test_samples_module", comp_pri.alias("comp_analyte_priority"),
-                           comp_note.alias("comp_analyte_priority_note"), test_pri.alias("test_priority"),
-                           test_note.alias("test_priority_note"))
+        return self._keep("monitoring_needs", rows.select(
+            "test_site", "analytename", "module", "n_comp_samples", "n_test_samples", "n_test_samples_module",
+            comp_pri.alias("comp_analyte_priority"), comp_note.alias("comp_analyte_priority_note"),
+            test_pri.alias("test_priority"), test_note.alias("test_priority_note")))
 
     @cached_property
     def run_summary(self) -> DataFrame:

@@ -18,6 +18,7 @@ from ..functions.columns import event_sample_id, mercator_x, mercator_y
 from ..operators import evidence as ev
 from ..operators.cleaning import join_null_safe
 from ..operators.logistic import eta_standard_error
+from ..operators.pools import POOL_KEY, box, quantile
 from ..session import materialize
 from .assess import TEST_EVENT, Assessment
 
@@ -144,38 +145,17 @@ def box_statistics(a: Assessment) -> DataFrame:
     summarised once per (target, analyte).
     """
     events = [*TEST_EVENT, "analytename"]
+    quartiles = {name: quantile("values", p) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
 
-    def summary(pool: DataFrame, keys: list[str]) -> DataFrame:
-        x = F.col("comp_result")
-        stats = (pool.groupBy(*keys)
-                 .agg(F.count(x).alias("n"),
-                      F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-        stats = stats.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                             F.col("_q")[2].alias("q3"))
-        iqr = F.col("q3") - F.col("q1")
-        lo, hi = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
-        fences = stats.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-        spread = (join_null_safe(pool.select(*keys, "comp_result").where(x.isNotNull()), fences, keys, "inner")
-                  .groupBy(*keys)
-                  .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
-                       F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
-                       F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("n_outliers")))
-        return join_null_safe(stats, spread, keys, "left")
-
-    def labelled(boxes: DataFrame, scored: DataFrame, label_col: str, loe: str) -> DataFrame:
-        labels = scored.select(*events, "test_result", F.col(label_col).alias("label"))
-        return (join_null_safe(boxes, labels, events, "left")
-                .select(*events, F.lit(loe).alias("loe"), F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                        "lower_whisker", "upper_whisker",
-                        F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
+    def boxes(rows: DataFrame, scored: DataFrame, label: str, loe: str) -> DataFrame:
+        labels = scored.select(*events, F.col(label).alias("label"))
+        return (join_null_safe(rows, labels, events, "left").withColumns(quartiles)
+                .select(*events, F.lit(loe).alias("loe"), F.size("values").cast("long").alias("n"), *quartiles, *box("values"),
                         "test_result", "label"))
 
-    better = summary(a.pair_better_scoring, events)
-    site = ["test_site", "analytename"]
-    reference = (a.target_observations.select(*events).distinct()
-                 .join(summary(a.pool.where(F.col("comp_csci") >= F.lit(a.config.reference_cut)), site), site))
-    return (labelled(better, a.score_cooccurrence, "sco_score", LOE_SCO)
-            .unionByName(labelled(reference, a.score_reference, "rcc_score", LOE_RCC)))
+    reference = a.target_observations.join(a.reference_values, [*POOL_KEY])
+    return (boxes(a.better_values, a.score_cooccurrence, "sco_score", LOE_SCO)
+            .unionByName(boxes(reference, a.score_reference, "rcc_score", LOE_RCC)))
 
 
 def response_thresholds(a: Assessment) -> DataFrame:

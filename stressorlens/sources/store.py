@@ -155,18 +155,21 @@ def store_verdicts(verdicts: DataFrame, root: str) -> None:
     spark.createDataFrame([(number, folder)], "number long, folder string").write.mode("append").parquet(f"{root}/runs")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+# Ids are text exactly as given, so CSV files keep outer spaces.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_row_count(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+def write_csv(df: DataFrame, path: str, **options) -> None:
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **options).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS, **options).csv(path)
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
     """Target list from a headed CSV: ids as text, 'NA' and empty cells as NULL."""
-    return (spark.read.option("header", True).option("nullValue", "NA")
-            .option("inferSchema", False).csv(path))
+    return read_csv(spark, path, nullValue="NA")
 
 
 def merge_reports(spark: SparkSession, root: str, schema: str, report: str = "monitoring") -> DataFrame:
