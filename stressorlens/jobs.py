@@ -23,6 +23,7 @@ from .plans import prepare as P
 from .plans import reconcile as C
 from .plans import reports as R
 from .plans import studies as S
+from .plans import updates as N
 from .plans.assess import (
     Assessment,
     BaseTables,
@@ -32,7 +33,7 @@ from .plans.assess import (
 )
 from .plans.assess import clean_targets as _clean_targets
 from .plans.assess import targets_by_region as _targets_by_region
-from .session import run_folder
+from .session import run_folder, stored
 from .sources import store
 from .sources.raw import RawTables
 from .streaming import event_scores as stream
@@ -429,23 +430,37 @@ def sweep_settings(spark: SparkSession, tables_dir: str, distances: tuple[float,
 
 
 def update_verdicts(raw: RawTables, root: str, config: AssessmentConfig | None = None) -> DataFrame:
-    """Assesses the listed targets and returns each verdict that differs from those stored under ``root``.
+    """Brings the verdicts stored under ``root`` up to date and returns those that differ.
 
-    The new verdicts are stored there if any differs, so a rerun with the same
-    data returns no rows and writes none.  New data can change the verdict of an
-    old event, because its comparators gain data too.  In a new ``root`` every verdict is new.
+    New data can change the verdict of an old event, because its comparators gain
+    data too.  So the targets that are assessed again are those whose own data
+    changed or that have a changed comparator; the others keep their verdicts.  The
+    new verdicts are stored if any differs, so a rerun with the same data returns
+    no rows and writes none.  In a new ``root`` every verdict is new.
     """
     spark = raw.spark
     config = config or AssessmentConfig()
     folder = run_folder(spark, "update")
-    a = Assessment(stored_base_tables(raw, f"{folder}/base"), targets_from_list(raw.target_sites, config.target_class),
-                   config, checkpoint=True)
-    old = store.stored_verdicts(spark, root)
-    store.write_table(S.verdict_changes(a.weigh_evidence.limit(0) if old is None else old, a.weigh_evidence),
-                      f"{folder}/changes")
-    changes = spark.read.parquet(f"{folder}/changes")
+    base = stored_base_tables(raw, f"{folder}/base")
+    targets = targets_from_list(raw.target_sites, config.target_class)
+    whole = Assessment(base, targets, config, checkpoint=True, folder=folder)
+    states = stored(N.site_states(base, targets, config), "site-states")
+    last = store.last_run(spark, root)
+    if last is None:
+        verdicts = whole.weigh_evidence
+        old = verdicts.limit(0)
+    else:
+        old = last["verdicts"]
+        again = stored(N.affected_targets(targets.ids, N.changed_sites(last["states"], states), last["comparators"],
+                                          whole.comparators), "affected-targets")
+        part = Assessment(base, Targets(targets.frame.join(again, "masterid", "left_semi"), targets.has_class), config,
+                          checkpoint=True, folder=f"{folder}/affected")
+        part.comparators = whole.comparators.join(again.withColumnRenamed("masterid", "test_site"), "test_site", "left_semi")
+        kept = targets.ids.join(again, "masterid", "left_anti").withColumnRenamed("masterid", "test_site")
+        verdicts = part.weigh_evidence.unionByName(old.join(kept, "test_site", "left_semi"))
+    changes = stored(S.verdict_changes(old, verdicts), "changes")
     if not changes.isEmpty():
-        store.store_verdicts(a.weigh_evidence, root)
+        store.store_run({"verdicts": verdicts, "comparators": whole.comparators, "states": states}, root)
     return changes
 
 
@@ -597,19 +612,11 @@ def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_report_tree(spark, root)
 
 
-MONITORING_REPORT_SCHEMA = (
-    "analytename string, module string, n_comp_samples bigint, n_test_samples bigint, "
-    "n_test_samples_module bigint, comp_analyte_priority string, comp_analyte_priority_note string, "
-    "test_priority string, test_priority_note string, test_site string")
-
-
 def merge_report_tree(spark: SparkSession, report_root: str) -> DataFrame:
-    """Monitoring rows of a report tree with their source file, in the monitoring columns."""
-    df = store.merge_reports(spark, report_root, MONITORING_REPORT_SCHEMA, "monitoring")
-    # Rows without an analyte come from Parquet files of another kind.
-    return df.where(F.col("analytename").isNotNull()).select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples",
-                     "n_test_samples_module", "comp_analyte_priority", "comp_analyte_priority_note",
-                     "test_priority", "test_priority_note", "source_file")
+    """Monitoring rows of a report tree with their source file."""
+    df = store.merge_reports(spark, report_root, "monitoring")
+    return df.select("test_site", "analytename", "module", "n_comp_samples", "n_test_samples", "n_test_samples_module",
+                     "comp_analyte_priority", "comp_analyte_priority_note", "test_priority", "test_priority_note", "source_file")
 
 
 def stream_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,34 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE_TABLE_NAMES = ("scores", "observations", "taxa", "sites", "classes")
-REPORT_NAMES = ("comparators", "sco", "rcc", "sr", "loe_summary", "module_summary", "monitoring")
+
+_EVENT = "test_site string, sampledate date, fieldreplicate int, collectionmethodcode string"
+_ANALYTE = f"{_EVENT}, module string, direction string, test_result double, unit string"
+# The columns of each report; every row has a value in the last one.
+REPORT_SCHEMAS = {
+    "comparators": "test_site string, test_lat double, test_long double, comparator_lat double, comparator_long double, "
+                   "comparator_county string, bray_curtis_dissimilarity double, comparator_quality string, comparator_site string",
+    "sco": f"{_ANALYTE}, csci double, p25 double, p50 double, p75 double, n bigint, sco_score string, analytename string",
+    "rcc": f"{_ANALYTE}, p10 double, p25 double, p75 double, p90 double, n bigint, rcc_score string, analytename string",
+    "sr": f"{_ANALYTE}, csci double, n bigint, prob_of_poor double, se_of_prob double, model_p_value double, "
+          "threshold_60 double, threshold_40 double, sr_score string, analytename string",
+    "loe_summary": f"{_EVENT}, supporting bigint, weakening bigint, indeterminate bigint, no_evidence bigint, "
+                   "no_test_data bigint, passing bigint, score string, loe string, module string",
+    "module_summary": f"test_site string, fieldreplicate int, collectionmethodcode string, comid string, latitude double, longitude double, csci double, qt10 double, qt50 double, "
+                      "qt90 double, csci_category string, conductivity string, eutrophication string, habitat string, "
+                      "temperature string, csci_category_scape string, sampledate date",
+    "monitoring": "test_site string, module string, n_comp_samples bigint, n_test_samples bigint, "
+                  "n_test_samples_module bigint, comp_analyte_priority string, comp_analyte_priority_note string, "
+                  "test_priority_note string, test_priority string, analytename string",
+}
+REPORT_NAMES = tuple(REPORT_SCHEMAS)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -138,18 +159,27 @@ def finished_sites(spark: SparkSession, root: str) -> DataFrame:
     return out.distinct()
 
 
-def stored_verdicts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The verdicts that the latest finished run stored under ``root``, or None before the first."""
+def last_run(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The verdicts, comparators and site states that the latest finished run stored under ``root``; None before the first."""
     runs = _read_or_none(spark, "number long, folder string", f"{root.rstrip('/')}/runs")
     latest = None if runs is None else runs.orderBy(F.col("number").desc()).first()
-    return None if latest is None else spark.read.parquet(f"{root.rstrip('/')}/{latest.folder}")
+    if latest is None:
+        return None
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{latest.folder}/{name}") for name in ("verdicts", "comparators", "states")}
+
+
+def stored_verdicts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The verdicts of the latest finished run under ``root``, or None before the first."""
+    run = last_run(spark, root)
+    return run and run["verdicts"]
 
 
-def store_verdicts(verdicts: DataFrame, root: str) -> None:
-    """Stores ``verdicts`` in a folder of their own; they count once the run is listed, after the write."""
-    spark, root = verdicts.sparkSession, root.rstrip("/")
-    folder = f"verdicts-{uuid.uuid4().hex[:12]}"
-    verdicts.write.parquet(f"{root}/{folder}")
+def store_run(tables: dict[str, DataFrame], root: str) -> None:
+    """Stores the tables of a run in a folder of their own; they count once the run is listed, after the writes."""
+    spark, root = tables["verdicts"].sparkSession, root.rstrip("/")
+    folder = f"run-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{folder}/{name}")
     runs = _read_or_none(spark, "number long, folder string", f"{root}/runs")
     number = 1 if runs is None else (runs.agg(F.max("number")).first()[0] or 0) + 1
     spark.createDataFrame([(number, folder)], "number long, folder string").write.mode("append").parquet(f"{root}/runs")
@@ -168,23 +198,39 @@ def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Target list from a headed CSV: ids as text, 'NA' and empty cells as NULL."""
+    """Target list from a headed CSV: ids as text, 'NA' as NULL."""
     return read_csv(spark, path, nullValue="NA")
 
 
-def merge_reports(spark: SparkSession, root: str, schema: str, report: str = "monitoring") -> DataFrame:
-    """All rows of one report kind across a report tree, with their source file.
+def merge_reports(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """All rows of one report kind across a report tree, with the file that each comes from.
+
+    Columns are matched by name, and one that a file lacks is NULL there.  Unreadable
+    files, files of other kinds and folders that are no site's add nothing; site ids
+    are read as text.
+    """
+    schema = REPORT_SCHEMAS[report]
+    folder = f"{root.rstrip('/')}/report={report}"
+    try:
+        df = (spark.read.schema(schema).option("ignoreCorruptFiles", True).option("pathGlobFilter", "*.parquet")
+              .option("basePath", folder).parquet(f"{folder}/test_site=*"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, source_file string")
+    always_set = schema.rsplit(", ", 1)[1].split()[0]
+    return df.withColumn("source_file", F.col("_metadata.file_name")).where(F.col(always_set).isNotNull())
+
+
+def merge_all_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Stores one merged table per report kind under ``out`` in place of earlier ones; returns (report, rows, sites).
 
-    ``schema`` lists the report's columns (including ``test_site``, read from
-    the site folders as text).  Columns are matched by name across files, a
-    column missing in a file is NULL there, files that are not Parquet are
-    ignored, as are folders that are not a site's, and unreadable Parquet files are
-    skipped.
+    ``out`` must lie outside the report folders of ``root``.  Monitoring rows keep their source file.
     """
-    df = (spark.read
-          .schema(schema)
-          .option("ignoreCorruptFiles", True)
-          .option("pathGlobFilter", "*.parquet")
-          .option("basePath", f"{root.rstrip('/')}/report={report}")
-          .parquet(f"{root.rstrip('/')}/report={report}/test_site=*"))
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    counts = []
+    for report in REPORT_NAMES:
+        merged = merge_reports(spark, root, report)
+        write_table(merged if report == "monitoring" else merged.drop("source_file"), f"{out.rstrip('/')}/{report}")
+        counts.append(spark.read.schema("test_site string").parquet(f"{out.rstrip('/')}/{report}")
+                      .agg(F.lit(report).alias("report"), F.count(F.lit(1)).alias("rows"), F.count_distinct("test_site").alias("sites")))
+    return reduce(DataFrame.unionByName, counts)

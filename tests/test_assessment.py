@@ -82,3 +82,17 @@ def test_reports_have_their_published_columns(spark, assessment):
                         ("sr", assessment.score_response), ("loe_summary", assessment.rollup_modules),
                         ("monitoring", assessment.monitoring_needs), ("module_summary", assessment.module_summary)):
         assert sorted(columns(report)) == sorted(own.columns)
+
+
+def test_constant_comparator_values_give_their_share_of_poor_events(spark, assessment):
+    """Ten comparator events with one chloride value; 3, 5 or 7 of them are in poor condition."""
+    a = Assessment(assessment.base, assessment.targets)
+    a.target_observations = spark.createDataFrame(
+        [(f"S{poor}", DAY, 1, "M", "Chloride", "Conductivity", "Negative", 9.0, "mg/L", 0.5) for poor in (3, 5, 7)],
+        "test_site string, sampledate date, fieldreplicate int, collectionmethodcode string, analytename string, module string, "
+        "direction string, test_result double, unit string, csci double")
+    a.pool = spark.createDataFrame([(f"S{poor}", "Chloride", 4.0, 0.5 if i < poor else 0.9) for poor in (3, 5, 7) for i in range(10)],
+                                   "test_site string, analytename string, comp_result double, comp_csci double")
+    got = {r.test_site: (round(r.prob_of_poor, 9), round(r.se_of_prob, 6), r.model_p_value, r.sr_score) for r in a.score_response.collect()}
+    assert got == {"S3": (0.3, 0.144914, None, "Weakening"), "S5": (0.5, 0.158114, None, "Indeterminate"),
+                   "S7": (0.7, 0.144914, None, "Supporting")}

@@ -88,6 +88,29 @@ def test_separated_and_one_class_groups_give_no_evidence_p_values():
         assert all(v is None or math.isfinite(v) for v in res.values() if not isinstance(v, bool))
 
 
+def test_widely_spread_separated_levels_are_no_evidence():
+    x = np.array([0.001, 0.037, 0.045, 0.053, 0.06, 0.148, 1.348, 1.353, 3.933, 8.689, 19.693, 97.787, 19597.217])
+    for y in (x > 0.01, x < 0.01):
+        assert fit_logistic(x, y.astype(float), np.ones(13))["p_value"] > 0.1
+
+
+def test_every_fit_ends_at_the_optimum():
+    """Random groups, some with levels that no measurement has; at the optimum the likelihood's slopes are 0."""
+    rng = np.random.default_rng(4)
+    for i in range(4000):
+        x = np.exp(rng.normal(0, (0.3, 1, 4, 12)[i % 4], rng.integers(10, 50)))
+        x[0] = (x[0], np.nan, np.inf, 1e160, 0.0)[i % 5]
+        y = (rng.random(len(x)) < rng.random()).astype(float)
+        w = rng.integers(1, 4, len(x)).astype(float)
+        fit = fit_logistic(x, y, w)
+        if fit["converged"]:
+            x, y, w = (v[np.isfinite(x)] for v in (x, y, w))
+            rest = w * (y - 1 / (1 + np.exp(-np.clip(fit["b0"] + fit["b1"] * x, -700, 700))))
+            assert abs(rest.sum()) < 1e-5 and abs((rest * x).sum()) < 1e-5 * x.max()
+        else:
+            assert fit["p_value"] > 0.1
+
+
 def test_constant_predictor_leaves_slope_null():
     res = fit_logistic(np.full(10, 3.0), np.array([1.0] * 3 + [0.0] * 7), np.ones(10))
     assert res["b1"] is None and res["v11"] is None and res["p_value"] is None

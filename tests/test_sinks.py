@@ -171,3 +171,32 @@ def test_run_from_stored_tables_equals_run_from_feeds(spark):
 def test_reach_ids_of_nineteen_digits_are_kept(spark):
     ids = spark.createDataFrame([("1234567890123456789",), ("99999999999999999999",), ("12a",)], "comid string")
     assert [r[0] for r in ids.select(digits_to_long("comid")).collect()] == [1234567890123456789, None, None]
+
+
+def test_csv_files_keep_outer_spaces(spark):
+    path = new_dir() + "/ids"
+    rows = [(" A ",), ("B\t",), ("007",), ("",)]
+    store.write_csv(spark.createDataFrame(rows, "masterid string"), path)
+    assert {r.masterid for r in store.read_targets_csv(spark, path).collect()} == {" A ", "B\t", "007", ""}
+
+
+def test_all_report_kinds_merge_to_their_datasets(spark):
+    a = jobs._assessment(spark, data_dir("sf0.001"))
+    root = new_dir()
+    jobs.write_reports(a, root)
+    # Made up for this test: a table of another kind and a broken file among the reports.
+    spark.createDataFrame([("x", 1)], "note string, n int").write.parquet(f"{root}/report=sco/test_site=other")
+    os.makedirs(f"{root}/report=sr/test_site=broken")
+    with open(f"{root}/report=sr/test_site=broken/part.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    own = {"sco": a.score_cooccurrence, "rcc": a.score_reference, "sr": a.score_response, "loe_summary": a.rollup_modules,
+           "module_summary": a.module_summary, "monitoring": a.monitoring_needs}
+    for _ in range(2):
+        counts = {r.report: (r.rows, r.sites) for r in store.merge_all_reports(spark, root, f"{root}/merged").collect()}
+        assert set(counts) == set(store.REPORT_NAMES)
+        assert counts["comparators"][0] == a.comparators.count()
+        for report, df in own.items():
+            merged = spark.read.parquet(f"{root}/merged/{report}")
+            assert set(merged.columns) - {"source_file"} == set(df.columns), report
+            assert merged.select(df.columns).exceptAll(df).isEmpty() and counts[report][0] == df.count(), report
+    assert {r.rows for r in store.merge_all_reports(spark, new_dir(), new_dir() + "/merged").collect()} == {0}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stressorlens import jobs
-from stressorlens.plans import studies
+from stressorlens.plans import studies, updates
 from stressorlens.plans.assess import Assessment
 from stressorlens.session import run_folder
 from stressorlens.sources.raw import RawTables
@@ -95,3 +95,33 @@ def test_updated_verdicts_equal_the_new_ones_and_a_rerun_changes_nothing(spark):
     assert {k: v for k, v in kept.items() if v} == verdicts
     assert jobs.store.stored_verdicts(spark, root).count() == len(verdicts)
     assert jobs.update_verdicts(raw, root).isEmpty()
+
+
+def test_changes_reach_targets_through_old_and_new_comparators(spark):
+    def states(**rows):
+        return spark.createDataFrame([(k, *v) for k, v in rows.items()], "masterid string, rows long, high long, low long")
+
+    changed = updates.changed_sites(states(A=(1, 1, 1), B=(1, 2, 2), C=(2, 2, 2)), states(A=(1, 1, 1), B=(1, 2, 3), D=(1, 1, 1)))
+    assert {r.masterid for r in changed.collect()} == {"B", "C", "D"}
+    ids = spark.createDataFrame([(t,) for t in "TUVWB"], "masterid string")
+    old = spark.createDataFrame([("T", "A"), ("U", "C"), ("X", "B")], "test_site string, comp_site string")
+    new = spark.createDataFrame([("T", "A"), ("V", "D"), ("V", "B")], "test_site string, comp_site string")
+    assert {r.masterid for r in updates.affected_targets(ids, changed, old, new).collect()} == {"U", "V", "B"}
+
+
+def test_only_the_neighbours_of_new_data_are_assessed_again(spark, monkeypatch):
+    """One new chemistry result: the targets assessed again are its site and those that compare themselves with it."""
+    raw = RawTables(spark, data_dir("sf0.01"))
+    root = run_folder(spark, "verdicts")
+    jobs.update_verdicts(raw, root)
+    pairs = jobs.store.last_run(spark, root)["comparators"]
+    site = pairs.groupBy("comp_site").count().orderBy("count", "comp_site").first().comp_site
+    later = RawTables(spark, data_dir("sf0.01"))
+    later._frames["nutrients"] = raw.nutrients.where(F.col("masterid") != site)
+    assessed = []
+    monkeypatch.setattr(jobs, "Assessment", lambda base, targets, *args, **kwargs: assessed.append(targets) or Assessment(
+        base, targets, *args, **kwargs))
+    changes = jobs.update_verdicts(later, root)
+    near = {r.test_site for r in pairs.where(F.col("comp_site") == site).collect()} | {site}
+    again = {r.masterid for r in assessed[1].ids.collect()}
+    assert again and again <= near and {r.test_site for r in changes.collect()} <= again
