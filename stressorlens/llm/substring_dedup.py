@@ -84,7 +84,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_i
     """(doc_id, spans): the words, as pairs of start and end, of windows that start in a document with a smaller id too.
 
     Only documents with such words have a row.  Documents without an id take no
-    part; rows that repeat an id must repeat its text.
+    part, nor do ids that several rows give to different texts.
     """
     import pyarrow as pa
 
@@ -136,7 +136,10 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_i
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"),
                                                             F.col(text_column).cast("binary").alias("text"))
-    rows = stored(texts.mapInArrow(anchor, ANCHORS), "anchors").where(F.col("n_words") >= window)
+    rows = stored(texts.mapInArrow(anchor, ANCHORS), "anchors")
+    unclear = (rows.groupBy("doc_id").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("words_a", "words_b")))
+               .where("min_words_a < max_words_a or min_words_b < max_words_b").select("doc_id"))
+    rows = rows.where(F.col("n_words") >= window).join(unclear, "doc_id", "left_anti")
     same = ["words_a", "words_b", "n_words"]
     firsts = rows.groupBy(*same).agg(F.min("doc_id").alias("earliest"))
     copies = stored(rows.select("doc_id", *same).join(firsts, same).where("doc_id > earliest").select("doc_id", "n_words"),
@@ -167,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
                              text_column: str = "text") -> DataFrame:
     """One row per document: (doc_id, n_words, n_removed, kept): ``kept`` is its remaining words joined by spaces.
 
-    A null text has no words and an empty ``kept``.
+    A null text has no words and an empty ``kept``.  Texts without an id, or that share one with another text, stay whole.
     """
     import pyarrow as pa
 

@@ -131,6 +131,14 @@ def test_repeated_passages_equal_brute_force(docs, texts, window):
     assert sum(n for _, n, _ in expected.values()) > 500
 
 
+def test_texts_that_share_an_id_stay_whole(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, passage), (2, passage), (3, passage), (3, "short"), (4, "a " + passage), (4, "a " + passage), (None, passage)]
+    df = spark.createDataFrame([(*r, None, None, "", 0) for r in rows], DOCS)
+    found = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(df, 10).collect())
+    assert found == [(0, 30, 0), (1, 30, 0), (2, 30, 30), (3, 1, 0), (3, 30, 0), (4, 31, 30), (4, 31, 30)]
+
+
 def test_packing_holds_each_token_once(docs, texts, tokenizer_path):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer_path)
