@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 
-PIECES_AT_ONCE = 32_768
+PIECES_AT_ONCE = 16_384
+LINE_PIECES = 64
 
 
 class _Numbers(dict):
@@ -29,7 +30,7 @@ class TokenEncoder:
     start of a call.  Other tokenizers encode each text as a whole.
     """
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -40,7 +41,6 @@ class TokenEncoder:
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        # Only ids are used, so the encoder need not keep track of positions in the text.
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
@@ -61,12 +61,18 @@ class TokenEncoder:
 
     def _learn(self, new: Iterator[bytes]) -> None:
         # The tokenizer's own objects take far more room than ids, so only some ten thousand pieces are in its hands at once.
-        starts, found = [self.starts], [self.ids]
+        counts, found = [], [self.ids]
         for pieces in iter(lambda: [p.decode("utf-8", "replace") for p in islice(new, PIECES_AT_ONCE)], []):
-            ids = self._ids(pieces)
-            starts.append(starts[-1][-1] + np.cumsum([len(x) for x in ids]))
-            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        self.starts, self.ids = np.concatenate(starts), np.concatenate(found)
+            # A call costs as much as a few pieces, so each encodes a line of them, and ids are told apart by where they start.
+            lines = [pieces[i:i + LINE_PIECES] for i in range(0, len(pieces), LINE_PIECES)]
+            for line, own in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False),
+                                 strict=True):
+                ends = np.cumsum([len(p) + 1 for p in line])
+                starts = np.fromiter((start for start, _ in own.offsets), np.int64)
+                counts.append(np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(line)))
+                found.append(np.array(own.ids, np.uint32))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
+        self.ids = np.concatenate(found)
 
     def _joined(self, pieces: np.ndarray) -> np.ndarray:
         first = self.starts[pieces]
@@ -83,7 +89,7 @@ def encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
-def encoded_documents(batches: Iterator, path: str, end_id: int | None, chunk_bytes: int = 1 << 20) -> Iterator:
+def encoded_documents(batches: Iterator, path: str, end_id: int | None, chunk_bytes: int = 1 << 21) -> Iterator:
     """Yields (doc_id, ids) for Arrow batches of (doc_id, text as binary), ``end_id`` added to each document."""
     own = encoder(path)
     end = np.array([] if end_id is None else [end_id], np.uint32)
