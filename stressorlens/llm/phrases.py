@@ -73,8 +73,9 @@ class Words:
         if alike and len(pointed):
             data = np.frombuffer(self.text, np.uint8)
             letters = data[KINDS[data] == 0]
-            shift = (np.cumsum(self.lengths) - self.lengths).astype(np.int64)
-            alike = bool((letters == letters[np.arange(len(letters)) + np.repeat(shift[pointed] - shift, self.lengths)]).all())
+            shift = (np.cumsum(self.lengths) - self.lengths).astype(np.int32)
+            place = np.arange(len(letters), dtype=np.int32) + np.repeat(shift[pointed] - shift, self.lengths)
+            alike = bool((letters == letters[place]).all())
         if alike:
             return self.hashes
         seen: dict[bytes, int] = {}

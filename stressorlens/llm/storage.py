@@ -2,18 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from ..session import stored
 
-from ..session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` once as Parquet to the shared checkpoint folder and reads it back.
-
-    Later steps then start from files that every executor sees, so losing an
-    executor never repeats the work before this point, and each step reads only
-    the columns that it needs.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
