@@ -10,10 +10,8 @@ wrote.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,11 +213,16 @@ def refresh_base_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_base_tables_to(raw: RawTables, root: str) -> DataFrame:
-    """Prepares and stores all five base tables under ``root``; returns their row counts."""
-    base = StoredBaseTables(raw, root)
+    """Prepares and stores all five base tables under ``root``; returns their row counts.
+
+    They replace those of earlier refreshes there, all at once.
+    """
+    run = store.new_run()
+    base = StoredBaseTables(raw, f"{root.rstrip('/')}/{run}")
     for name in store.BASE_TABLE_NAMES:
         getattr(base, name)
-    return store.stored_row_counts(raw.spark, root, store.BASE_TABLE_NAMES)
+    store.list_run(raw.spark, root, run)
+    return store.stored_row_counts(raw.spark, base.folder, store.BASE_TABLE_NAMES)
 
 
 # ---------------------------------------------------------------------------
@@ -482,16 +485,9 @@ def write_reports(a: Assessment, root: str) -> DataFrame:
         "sr": a.score_response,
         "loe_summary": a.rollup_modules,
         "monitoring": a.monitoring_needs,
+        "module_summary": a.module_summary,
     }
-    summary = a.module_summary
-    # Most of a report's time goes to creating its files, so the writes share the cluster.
-    with ThreadPoolExecutor(len(reports)) as pool:
-        write = inheritable_thread_target(a.base.scores.sparkSession)(store.write_report)
-        for done in [pool.submit(write, df, root, name, sites=a.targets.ids) for name, df in reports.items()]:
-            done.result()
-    # The last one: its partition says that a site is finished.
-    store.write_report(summary, root, "module_summary", sites=a.targets.ids)
-    store.mark_finished(a.targets.ids, root)
+    store.write_reports(reports, a.targets.ids, root)
     return store.report_row_counts(a.base.scores.sparkSession, root)
 
 
@@ -507,10 +503,11 @@ def assess(spark: SparkSession, tables_dir: str, config: AssessmentConfig | None
     raw = _raw(spark, tables_dir)
     config = config or AssessmentConfig()
     out = out or run_folder(spark, "assessment")
-    base = stored_base_tables(raw, f"{out}/base")
+    folder = f"{out}/{store.new_run()}"
+    base = stored_base_tables(raw, f"{folder}/base")
     if targets is None:
         targets = targets_from_list(raw.target_sites, config.target_class)
-    a = Assessment(base, targets, config, checkpoint=True, folder=out)
+    a = Assessment(base, targets, config, checkpoint=True, folder=folder)
     write_reports(a, f"{out}/reports")
     return a.target_summary
 
@@ -551,11 +548,9 @@ def resume(spark: SparkSession, tables_dir: str, report_root: str,
            config: AssessmentConfig | None = None) -> DataFrame:
     """Assesses the listed targets that are not finished in ``report_root``; returns them.
 
-    A site is finished when its module-summary partition exists or its
-    reports were completely written by an earlier run (a target can have no
-    module-summary rows at all).  Only the pending sites' report partitions
-    are written (dynamic partition overwrite), so finished sites stay
-    untouched and a rerun is a no-op.
+    A site is finished when a run that assessed it wrote all its reports, which
+    may be none.  A run that stopped half-way counts for no site.  Only the pending
+    sites' reports are written, so finished sites stay untouched and a rerun is a no-op.
     """
     raw = _raw(spark, tables_dir)
     config = config or AssessmentConfig()
@@ -569,7 +564,6 @@ def resume(spark: SparkSession, tables_dir: str, report_root: str,
     if not pending_ids.isEmpty():
         base = stored_base_tables(raw, f"{run_folder(spark, 'resume')}/base")
         write_reports(Assessment(base, pending, config, checkpoint=True), report_root)
-        store.mark_finished(pending_ids, report_root)
     return pending_ids
 
 

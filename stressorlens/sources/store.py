@@ -1,10 +1,12 @@
 """Stored tables: base-table snapshots, per-site reports, exports.
 
-* Base tables are written once per refresh as Parquet and replaced on rerun,
-  so later assessments read cleaned tables instead of the raw feeds.
-* Per-site reports are Parquet folders partitioned by report and site.  They
-  are written with dynamic partition overwrite: rerunning some sites replaces
-  exactly those sites' partitions and leaves the others untouched.
+* A run writes its tables to a new folder and is then listed in the log of its root,
+  in one small file.  Readers take listed runs only, so they see all tables of a run
+  or none, also while it is written or after it stopped half-way.  Earlier runs
+  stay on storage; nothing is overwritten or removed.
+* Per-site reports are Parquet folders partitioned by report and site.  The reports
+  of a site are those of the latest run that assessed it, so rerunning some sites
+  replaces exactly theirs.
 * Exports are headed CSV folders, one per dataset.
 * Report trees are read back with partition discovery, schema merging and
   corrupt-file skipping, tagging each row with the file it came from.
@@ -13,8 +15,10 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +48,64 @@ REPORT_NAMES = tuple(REPORT_SCHEMAS)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+
+
+def _read_or_none(spark: SparkSession, schema: str, path: str, **options) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def new_run() -> str:
+    """The name of a new run's folder."""
+    return f"run={uuid.uuid4().hex}"
+
+
+def _listed_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    return _read_or_none(spark, "number long, folder string", f"{root.rstrip('/')}/runs")
+
+
+def list_run(spark: SparkSession, root: str, folder: str) -> None:
+    """Makes a run count, as the latest one under ``root``; call it after all writes."""
+    runs = _listed_runs(spark, root)
+    number = 1 if runs is None else (runs.agg(F.max("number")).first()[0] or 0) + 1
+    (spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/runs"))
+
+
+def store_run(tables: dict[str, DataFrame], root: str) -> None:
+    """Stores tables that belong together under ``root``; readers see all of them at once."""
+    folder = new_run()
+    for name, df in tables.items():
+        write_table(df, f"{root.rstrip('/')}/{folder}/{name}")
+    list_run(next(iter(tables.values())).sparkSession, root, folder)
+
+
+def last_run(spark: SparkSession, root: str, names=("verdicts", "comparators", "states")) -> dict[str, DataFrame] | None:
+    """The tables that the latest finished run stored under ``root``; None before the first."""
+    runs = _listed_runs(spark, root)
+    latest = None if runs is None else runs.orderBy(F.desc("number"), F.desc("folder")).first()
+    if latest is None:
+        return None
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{latest.folder}/{name}") for name in names}
+
+
+def stored_verdicts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The verdicts of the latest finished run under ``root``, or None before the first."""
+    run = last_run(spark, root, ("verdicts",))
+    return run and run["verdicts"]
 
 
 def read_base_tables(spark: SparkSession, root: str, names=BASE_TABLE_NAMES) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in names}
+    """The base tables of the latest finished refresh under ``root``."""
+    tables = last_run(spark, root, names)
+    if tables is None:
+        raise FileNotFoundError(f"no finished refresh of base tables under {root}")
+    return tables
 
 
 def stored_row_counts(spark: SparkSession, root: str, names) -> DataFrame:
@@ -66,123 +123,58 @@ def report_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower().replace(".", "_") for c in df.columns])
 
 
-def write_report(df: DataFrame, root: str, report: str, sort_cols=("test_site", "sampledate"),
-                 sites: DataFrame | None = None) -> None:
-    """Writes one report partitioned by site, replacing only the sites present in ``df``.
+def write_reports(reports: dict[str, DataFrame], sites: DataFrame, root: str) -> None:
+    """Stores the reports of a run over ``sites`` (masterid), each partitioned by site.
 
-    Rows are clustered by site and sorted by site and date within each file.
-    ``sites`` (masterid) are all sites of the run: those that have no row any more
-    get an empty partition instead of their earlier one.
+    They replace all earlier reports of these sites at once, also where a site has no
+    row any more.  Rows are clustered by site and sorted by site and date within each file.
     """
-    df = report_columns(df)
-    earlier = None if sites is None else _read_report(df.sparkSession, root, report)
-    if earlier is not None:
-        stale = (earlier.select("test_site", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
-                 .join(sites.select(F.col("masterid").alias("test_site")), "test_site", "left_semi")
-                 .join(df.select("test_site"), "test_site", "left_anti").select("folder").distinct())
-        for row in stale.toLocalIterator():
-            df.drop("test_site").limit(0).write.mode("overwrite").parquet(row.folder)
-    order = [c for c in sort_cols if c in df.columns]
-    (df.repartition("test_site")
-     .sortWithinPartitions(*order)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("test_site")
-     .parquet(f"{root.rstrip('/')}/report={report}"))
-
-
-def _read_report(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The site column of one report of a tree, or None when the report has no folder yet."""
-    try:
-        return spark.read.schema("test_site string").parquet(f"{root.rstrip('/')}/report={name}")
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    spark, root, folder = sites.sparkSession, root.rstrip("/"), new_run()
 
+    def write(name: str, df: DataFrame) -> None:
+        df = report_columns(df)
+        order = [c for c in ("test_site", "sampledate") if c in df.columns]
+        (df.repartition("test_site").sortWithinPartitions(*order)
+         .write.partitionBy("test_site").parquet(f"{root}/{folder}/report={name}"))
 
-def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(test_site, report, rows) of a report tree, from partition discovery."""
-    parts = []
-    for name in REPORT_NAMES:
-        df = _read_report(spark, root, name)
-        if df is not None:
-            parts.append(df.select("test_site", F.lit(name).alias("report")))
-    if not parts:
-        return spark.createDataFrame([], "test_site string, report string, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("test_site", "report").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-
-
-FINISHED_MARKERS = "_finished"
-
-
-def mark_finished(ids: DataFrame, root: str) -> None:
-    """Records sites whose reports are completely written (a hidden folder of the tree).
-
-    Written after the reports themselves, so an interrupted run leaves its
-    sites unmarked and a rerun writes them again.
-    """
-    ids.select("masterid").write.mode("append").parquet(f"{root.rstrip('/')}/{FINISHED_MARKERS}")
-
-
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    # Most of a report's time goes to creating its files, so the writes share the cluster.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write), name, df) for name, df in reports.items()]:
+            done.result()
+    sites.select("masterid", F.lit(folder).alias("folder")).write.mode("append").parquet(f"{root}/sites")
+    list_run(spark, root, folder)
 
 
 def finished_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Sites of a report tree that are done: a module-summary partition, or a finished marker.
+    """(masterid, folder): sites that a finished run assessed, each with the latest such run."""
+    runs = _listed_runs(spark, root)
+    sites = _read_or_none(spark, "masterid string, folder string", f"{root.rstrip('/')}/sites")
+    if runs is None or sites is None:
+        return spark.createDataFrame([], "masterid string, folder string")
+    return (sites.join(runs, "folder").groupBy("masterid").agg(F.max(F.struct("number", "folder")).alias("latest"))
+            .select("masterid", "latest.folder"))
 
-    The site folders are read with ``test_site`` as text, so ids that look
-    like numbers keep their exact spelling.
-    """
-    root = root.rstrip("/")
-    parts = []
-    summary = _read_or_none(spark, "test_site string", f"{root}/report=module_summary")
-    if summary is not None:
-        parts.append(summary.select(F.col("test_site").alias("masterid")))
-    markers = _read_or_none(spark, "masterid string", f"{root}/{FINISHED_MARKERS}")
-    if markers is not None:
-        parts.append(markers.select("masterid"))
-    if not parts:
-        return spark.createDataFrame([], "masterid string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
 
+def read_report(spark: SparkSession, root: str, report: str, schema: str | None = None, **options) -> DataFrame:
+    """The current rows of one report kind; ``schema`` names its columns, ``test_site`` included.
 
-def last_run(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    """The verdicts, comparators and site states that the latest finished run stored under ``root``; None before the first."""
-    runs = _read_or_none(spark, "number long, folder string", f"{root.rstrip('/')}/runs")
-    latest = None if runs is None else runs.orderBy(F.col("number").desc()).first()
-    if latest is None:
-        return None
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{latest.folder}/{name}") for name in ("verdicts", "comparators", "states")}
-
-
-def stored_verdicts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The verdicts of the latest finished run under ``root``, or None before the first."""
-    run = last_run(spark, root)
-    return run and run["verdicts"]
+    Site ids are read as text, so ids that look like numbers keep their exact spelling.
+    """
+    schema, root = schema or REPORT_SCHEMAS[report], root.rstrip("/")
+    rows = _read_or_none(spark, f"{schema}, run string", f"{root}/run=*/report={report}/test_site=*",
+                         basePath=root, pathGlobFilter="*.parquet", **options)
+    if rows is None:
+        return spark.createDataFrame([], f"{schema}, source_file string")
+    current = finished_sites(spark, root).select(F.col("masterid").alias("test_site"), F.substring_index("folder", "=", -1).alias("run"))
+    return (rows.withColumn("source_file", F.col("_metadata.file_name")).drop("report")
+            .join(current, ["test_site", "run"], "left_semi").drop("run"))
 
 
-def store_run(tables: dict[str, DataFrame], root: str) -> None:
-    """Stores the tables of a run in a folder of their own; they count once the run is listed, after the writes."""
-    spark, root = tables["verdicts"].sparkSession, root.rstrip("/")
-    folder = f"run-{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
-        df.write.parquet(f"{root}/{folder}/{name}")
-    runs = _read_or_none(spark, "number long, folder string", f"{root}/runs")
-    number = 1 if runs is None else (runs.agg(F.max("number")).first()[0] or 0) + 1
-    spark.createDataFrame([(number, folder)], "number long, folder string").write.mode("append").parquet(f"{root}/runs")
+def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(test_site, report, rows) of a report tree, from partition discovery."""
+    parts = [read_report(spark, root, name, "test_site string").select("test_site", F.lit(name).alias("report"))
+             for name in REPORT_NAMES]
+    return reduce(DataFrame.unionByName, parts).groupBy("test_site", "report").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # Ids are text exactly as given, so CSV files keep outer spaces.
@@ -190,7 +182,7 @@ CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 
 
 def write_csv(df: DataFrame, path: str, **options) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS, **options).csv(path)
+    df.write.options(**CSV_OPTIONS, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -209,28 +201,17 @@ def merge_reports(spark: SparkSession, root: str, report: str) -> DataFrame:
     files, files of other kinds and folders that are no site's add nothing; site ids
     are read as text.
     """
-    schema = REPORT_SCHEMAS[report]
-    folder = f"{root.rstrip('/')}/report={report}"
-    try:
-        df = (spark.read.schema(schema).option("ignoreCorruptFiles", True).option("pathGlobFilter", "*.parquet")
-              .option("basePath", folder).parquet(f"{folder}/test_site=*"))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], f"{schema}, source_file string")
-    always_set = schema.rsplit(", ", 1)[1].split()[0]
-    return df.withColumn("source_file", F.col("_metadata.file_name")).where(F.col(always_set).isNotNull())
+    always_set = REPORT_SCHEMAS[report].rsplit(", ", 1)[1].split()[0]
+    return read_report(spark, root, report, ignoreCorruptFiles=True).where(F.col(always_set).isNotNull())
 
 
 def merge_all_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Stores one merged table per report kind under ``out`` in place of earlier ones; returns (report, rows, sites).
+    """Stores one merged table per report kind as a run under ``out``; returns (report, rows, sites).
 
-    ``out`` must lie outside the report folders of ``root``.  Monitoring rows keep their source file.
+    :func:`last_run` reads the tables back.  Monitoring rows keep their source file.
     """
-    counts = []
-    for report in REPORT_NAMES:
-        merged = merge_reports(spark, root, report)
-        write_table(merged if report == "monitoring" else merged.drop("source_file"), f"{out.rstrip('/')}/{report}")
-        counts.append(spark.read.schema("test_site string").parquet(f"{out.rstrip('/')}/{report}")
-                      .agg(F.lit(report).alias("report"), F.count(F.lit(1)).alias("rows"), F.count_distinct("test_site").alias("sites")))
-    return reduce(DataFrame.unionByName, counts)
+    merged = {report: merge_reports(spark, root, report) for report in REPORT_NAMES}
+    store_run({report: df if report == "monitoring" else df.drop("source_file") for report, df in merged.items()}, out)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.lit(report).alias("report"), F.count(F.lit(1)).alias("rows"), F.count_distinct("test_site").alias("sites"))
+        for report, df in last_run(spark, out, REPORT_NAMES).items()])

@@ -72,9 +72,10 @@ def test_monitoring_needs_and_target_summary(assessment):
 def test_reports_have_their_published_columns(spark, assessment):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.write_reports(assessment, root)
+    run = jobs.store.finished_sites(spark, root).first().folder
 
     def columns(report):
-        return spark.read.parquet(f"{root}/report={report}").columns
+        return spark.read.parquet(f"{root}/{run}/report={report}").columns
 
     assert columns("comparators") == ["test_lat", "test_long", "comparator_site", "bray_curtis_dissimilarity", "comparator_quality",
                                       "comparator_lat", "comparator_long", "comparator_county", "test_site"]

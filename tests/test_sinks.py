@@ -7,6 +7,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from stressorlens import jobs
 from stressorlens.functions.columns import digits_to_long
@@ -27,27 +29,60 @@ def rows_of(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+MODULES = "test_site string, module string, analytename string"
+
+
+def write_monitoring(spark, root, rows, sites, schema=MODULES):
+    """Stores a run over ``sites`` with one report; returns the report's folder."""
+    ids = spark.createDataFrame([(s,) for s in sites], "masterid string")
+    store.write_reports({"monitoring": spark.createDataFrame(rows, schema)}, ids, root)
+    latest = store.finished_sites(spark, root).where(F.col("masterid") == sites[0]).first()
+    return f"{root}/{latest.folder}/report=monitoring"
+
+
+def monitoring(spark, root):
+    return rows_of(store.read_report(spark, root, "monitoring", MODULES), ["test_site", "module", "analytename"])
+
+
 def test_rewriting_a_site_replaces_only_that_site(spark):
     root = new_dir()
-    first = spark.createDataFrame([("A", "x", 1), ("A", "y", 2), ("B", "x", 3)], "test_site string, k string, v int")
-    store.write_report(first, root, "monitoring", sort_cols=("test_site", "k"))
-    store.write_report(spark.createDataFrame([("A", "z", 9)], "test_site string, k string, v int"),
-                       root, "monitoring", sort_cols=("test_site", "k"))
-    back = spark.read.schema("k string, v int, test_site string").parquet(f"{root}/report=monitoring")
-    assert rows_of(back, ["test_site", "k", "v"]) == [("A", "z", 9), ("B", "x", 3)]
+    write_monitoring(spark, root, [("007", "x", "a"), ("007", "y", "a"), ("B", "x", "b"), ("C", "x", "c")], ["007", "B", "C"])
+    # C is assessed again as well, and has no rows any more.
+    write_monitoring(spark, root, [("007", "z", "d")], ["007", "C"])
+    assert monitoring(spark, root) == [("007", "z", "d"), ("B", "x", "b")]
+    assert {r.masterid for r in store.finished_sites(spark, root).collect()} == {"007", "B", "C"}
+
+
+def test_reports_of_a_run_that_stopped_do_not_count(spark):
+    root = new_dir()
+    write_monitoring(spark, root, [("A", "x", "a")], ["A"])
+    ids = spark.createDataFrame([("A",), ("B",)], "masterid string")
+    new = spark.createDataFrame([("A", "y", "a"), ("B", "y", "b")], MODULES)
+    with pytest.raises(Exception, match="stopped for the test"):
+        store.write_reports({"monitoring": new, "sr": new.withColumn("x", F.raise_error(F.lit("stopped for the test")))}, ids, root)
+    assert monitoring(spark, root) == [("A", "x", "a")]
+    assert [r.masterid for r in store.finished_sites(spark, root).collect()] == ["A"]
+    store.write_reports({"monitoring": new}, ids, root)
+    assert monitoring(spark, root) == [("A", "y", "a"), ("B", "y", "b")]
+
+
+def test_a_refresh_of_base_tables_replaces_the_earlier_one(spark):
+    root = new_dir()
+    raw = RawTables(spark, data_dir("sf0.001"))
+    first = rows_of(jobs.refresh_base_tables_to(raw, root), ["table_name", "rows"])
+    assert rows_of(jobs.refresh_base_tables_to(raw, root), ["table_name", "rows"]) == first
+    assert sorted((name, df.count()) for name, df in store.read_base_tables(spark, root).items()) == first
+    with pytest.raises(FileNotFoundError):
+        store.read_base_tables(spark, new_dir())
 
 
 def test_merge_skips_foreign_and_unreadable_files_and_fills_missing_columns(spark):
     root = new_dir()
-    full = spark.createDataFrame([("007", "Chloride", "Conductivity", 3, 1, 1, "Low", "n1", "Low", "n2")],
-                                 "test_site string, analytename string, module string, n_comp_samples bigint, "
-                                 "n_test_samples bigint, n_test_samples_module bigint, comp_analyte_priority string, "
-                                 "comp_analyte_priority_note string, test_priority string, test_priority_note string")
-    store.write_report(full, root, "monitoring")
-    older = spark.createDataFrame([("B", "Sulfate", "Conductivity")],
-                                  "test_site string, analytename string, module string")
-    store.write_report(older, root, "monitoring")
-    site_dir = f"{root}/report=monitoring/test_site=B"
+    write_monitoring(spark, root, [("007", "Chloride", "Conductivity", 3, 1, 1, "Low", "n1", "Low", "n2")], ["007"],
+                     "test_site string, analytename string, module string, n_comp_samples bigint, "
+                     "n_test_samples bigint, n_test_samples_module bigint, comp_analyte_priority string, "
+                     "comp_analyte_priority_note string, test_priority string, test_priority_note string")
+    site_dir = write_monitoring(spark, root, [("B", "Conductivity", "Sulfate")], ["B"]) + "/test_site=B"
     # Deliberately broken and foreign files, made up for this test.
     with open(os.path.join(site_dir, "part-broken.parquet"), "wb") as fh:
         fh.write(b"not a parquet file")
@@ -117,25 +152,14 @@ def test_score_stream_equals_batch_rule_after_restart(spark):
     assert got.count() > 0
 
 
-def test_a_rerun_site_without_rows_loses_its_earlier_ones(spark):
-    root = new_dir()
-    schema = "test_site string, k string, v int"
-    sites = spark.createDataFrame([("A",), ("B",)], "masterid string")
-    store.write_report(spark.createDataFrame([("A", "x", 1), ("B", "x", 3), ("C", "x", 4)], schema), root, "sco", ("k",), sites)
-    store.write_report(spark.createDataFrame([("B", "y", 5)], schema), root, "sco", ("k",), sites)
-    back = spark.read.schema("k string, v int, test_site string").parquet(f"{root}/report=sco")
-    assert rows_of(back, ["test_site", "k", "v"]) == [("B", "y", 5), ("C", "x", 4)]
-
-
 def test_merge_ignores_foreign_folders_and_parquet_files(spark):
     root = new_dir()
-    own = spark.createDataFrame([("A", "Sulfate", "Conductivity")], "test_site string, analytename string, module string")
-    store.write_report(own, root, "monitoring")
+    folder = write_monitoring(spark, root, [("A", "Conductivity", "Sulfate")], ["A"])
     # Foreign data, made up for this test.
     foreign = pa.table({"other": [1, 2]})
-    os.makedirs(f"{root}/report=monitoring/notes")
-    pq.write_table(foreign, f"{root}/report=monitoring/notes/x.parquet")
-    pq.write_table(foreign, f"{root}/report=monitoring/test_site=A/x.parquet")
+    os.makedirs(f"{folder}/notes")
+    pq.write_table(foreign, f"{folder}/notes/x.parquet")
+    pq.write_table(foreign, f"{folder}/test_site=A/x.parquet")
     assert rows_of(jobs.merge_report_tree(spark, root), ["test_site", "analytename"]) == [("A", "Sulfate")]
 
 
@@ -184,10 +208,11 @@ def test_all_report_kinds_merge_to_their_datasets(spark):
     a = jobs._assessment(spark, data_dir("sf0.001"))
     root = new_dir()
     jobs.write_reports(a, root)
+    site = store.finished_sites(spark, root).join(a.score_response, F.col("masterid") == F.col("test_site")).first()
     # Made up for this test: a table of another kind and a broken file among the reports.
-    spark.createDataFrame([("x", 1)], "note string, n int").write.parquet(f"{root}/report=sco/test_site=other")
-    os.makedirs(f"{root}/report=sr/test_site=broken")
-    with open(f"{root}/report=sr/test_site=broken/part.parquet", "wb") as fh:
+    spark.createDataFrame([("x", 1)], "note string, n int").write.mode("append").parquet(
+        f"{root}/{site.folder}/report=sco/test_site={site.masterid}")
+    with open(f"{root}/{site.folder}/report=sr/test_site={site.masterid}/part.parquet", "wb") as fh:
         fh.write(b"not a parquet file")
     own = {"sco": a.score_cooccurrence, "rcc": a.score_reference, "sr": a.score_response, "loe_summary": a.rollup_modules,
            "module_summary": a.module_summary, "monitoring": a.monitoring_needs}
@@ -196,7 +221,7 @@ def test_all_report_kinds_merge_to_their_datasets(spark):
         assert set(counts) == set(store.REPORT_NAMES)
         assert counts["comparators"][0] == a.comparators.count()
         for report, df in own.items():
-            merged = spark.read.parquet(f"{root}/merged/{report}")
+            merged = store.last_run(spark, f"{root}/merged", [report])[report]
             assert set(merged.columns) - {"source_file"} == set(df.columns), report
             assert merged.select(df.columns).exceptAll(df).isEmpty() and counts[report][0] == df.count(), report
     assert {r.rows for r in store.merge_all_reports(spark, new_dir(), new_dir() + "/merged").collect()} == {0}
