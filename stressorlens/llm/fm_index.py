@@ -46,12 +46,10 @@ class FMIndex:
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=symbols))])
         self.before = WaveletMatrix(text[self.order - 1], symbols)
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of symbols, the range of ``order`` that begins with it, by backward search."""
-        last = patterns[:, -1]
-        low, high = self.first[last], self.first[last + 1]
-        for column in range(patterns.shape[1] - 2, -1, -1):
-            symbol = patterns[:, column]
-            low = self.first[symbol] + self.before.rank(symbol, low)
-            high = self.first[symbol] + self.before.rank(symbol, high)
-        return low, high
+    def ranges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of ``order`` that begins with each symbol."""
+        return self.first[symbols], self.first[symbols + 1]
+
+    def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One step of backward search: the ranges of the same patterns with a symbol put before each."""
+        return (self.first[symbols] + self.before.rank(symbols, low), self.first[symbols] + self.before.rank(symbols, high))

@@ -4,9 +4,8 @@ Every window of words is represented by an anchor, the run of words in it with
 the smallest hash, so equal windows have equal anchors.  Only stretches whose
 anchor occurs in several documents go on; they are dealt to shards by anchor.
 A shard builds an FM-index of its distinct stretches and streams them through it:
-backward search finds all places that hold a window's words, and windows that an
-earlier document holds too are reported.  Searches have the length of a window, and
-no match lengths are computed: a longer repeat is the union of its windows.
+from each place, backward search finds how many of the words before it an earlier
+document has in the same order.  Matches of at least a window are reported.
 
 Documents with equal word sequences, and equal stretches, are merged before they
 are shuffled to a shard, so a text copied very often costs no more than once.
@@ -47,8 +46,12 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(lowest[:-rest], lowest[rest:]) if rest else lowest
 
 
-def earliest_documents(stretches: list[np.ndarray], doc_ids: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each window of each stretch of words, the smallest document that has a stretch with its words."""
+def match_lengths(stretches: list[np.ndarray], doc_ids: np.ndarray, window: int) -> list[np.ndarray]:
+    """For each word of each stretch, how many words up to it a stretch of a smaller document has as well.
+
+    Lengths are whole symbols, and 0 if they are below ``window``.  A match is followed over two
+    windows at most: the words of a longer one end matches of their own.
+    """
     step = symbol_words(window)
     lengths = np.array([len(s) for s in stretches])
     words = np.concatenate(stretches).astype(np.uint64)
@@ -62,16 +65,34 @@ def earliest_documents(stretches: list[np.ndarray], doc_ids: np.ndarray, window:
     ends = np.arange(len(lengths) * step)
     stretch, offset = np.concatenate([owner[whole], ends // step]), np.concatenate([place[whole] % step, ends % step])
     order = np.lexsort((np.concatenate([place[whole], np.full(len(ends), lengths.max())]), offset, stretch))
-    index = FMIndex(np.concatenate([symbol + 1, np.zeros(len(ends), np.int64)])[order], len(found) + 1, window // step)
-    documents = np.append(doc_ids[stretch[order]][index.order], 0)
-
-    starts = np.flatnonzero(place <= lengths[owner] - window)
-    earliest = np.zeros(len(words), np.int64)
-    for part in np.array_split(starts, len(starts) // 200_000 + 1):
-        low, high = index.search(symbols[part[:, None] + np.arange(0, window, step)])
-        ranges, which = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
-        earliest[part] = np.minimum.reduceat(documents, ranges.T.ravel())[::2][which.ravel()]
-    return [e[:n - window + 1] for e, n in zip(np.split(earliest, np.cumsum(lengths)[:-1]), lengths, strict=True)]
+    least, most = window // step, 2 * window // step
+    index = FMIndex(np.concatenate([symbol + 1, np.zeros(len(ends), np.int64)])[order], len(found) + 1, most)
+    age = np.unique(doc_ids, return_inverse=True)[1].astype(np.int32)
+    ages = np.append(age[stretch[order]][index.order], np.int32(0))
+
+    matched = np.zeros(len(words), np.int64)
+    last = np.flatnonzero(place >= window - 1)
+    for part in np.array_split(last, len(last) // 200_000 + 1):
+        low, high = index.ranges(symbols[part - step + 1])
+        for size in range(2, most + 1):
+            low, high = index.extend(symbols[part - size * step + 1], low, high)
+            if size >= least:
+                ranges, which = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+                earlier = np.minimum.reduceat(ages, ranges.T.ravel())[::2][which.ravel()] < age[owner[part]]
+                matched[part[earlier]] = size * step
+                further = earlier & (place[part] >= (size + 1) * step - 1)
+                part, low, high = part[further], low[further], high[further]
+            if not len(part):
+                break
+    return np.split(matched, np.cumsum(lengths)[:-1])
+
+
+def covered(matched: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a match; ``matched`` has the length of the match that ends with it."""
+    ends = np.flatnonzero(matched)
+    change = np.bincount(ends + 1 - matched[ends], minlength=len(matched) + 1)
+    change[ends + 1] -= 1
+    return np.cumsum(change[:-1]) > 0
 
 
 def true_runs(flags: np.ndarray) -> np.ndarray:
@@ -128,9 +149,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_i
     def match(shard: pa.Table) -> pa.Table:
         owners = np.asarray(shard.column("owner").combine_chunks())
         stretches = [np.frombuffer(raw, "<u4") for raw in shard.column("words").to_pylist()]
-        earliest = earliest_documents(stretches, owners, window)
-        spans = [[{"start": int(a), "end": int(b) + window - 1} for a, b in true_runs(e < owner)]
-                 for e, owner in zip(earliest, owners, strict=True)]
+        spans = [[{"start": int(a), "end": int(b)} for a, b in true_runs(covered(matched))]
+                 for matched in match_lengths(stretches, owners, window)]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.table({"content": shard.column("content"), "owner": shard.column("owner"), "matched": pa.array(spans, kind)})
 

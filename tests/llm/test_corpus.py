@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stressorlens.llm import exact_dedup, language, mixing, near_dedup, packing, quality, search, token_output, urls
 from stressorlens.llm.fm_index import FMIndex
-from stressorlens.llm.substring_dedup import remove_repeated_passages
+from stressorlens.llm.substring_dedup import match_lengths, remove_repeated_passages, symbol_words
 from stressorlens.llm.tokens import chunks
 
 DOCS = "doc_id long, text string, lang string, source string, content string, row int"
@@ -111,10 +111,32 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
 
 def test_index_counts_patterns():
     text = np.array([1, 2, 3, 1, 2, 1, 2, 3, 0])
-    low, high = FMIndex(text, 4, 3).search(np.array([[1, 2, 3], [2, 1, 2], [3, 3, 1]]))
+    index, patterns = FMIndex(text, 4, 3), np.array([[1, 2, 3], [2, 1, 2], [3, 3, 1]])
+    low, high = index.ranges(patterns[:, 2])
+    for column in (1, 0):
+        low, high = index.extend(patterns[:, column], low, high)
     assert (high - low).tolist() == [2, 1, 0]
 
 
+@pytest.mark.parametrize("window", [4, 10])
+def test_match_lengths_equal_brute_force(window):
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 50, 60)
+    stretches = [np.concatenate([rng.integers(0, 3, 12), shared[rng.integers(0, 30):rng.integers(31, 60)], rng.integers(0, 3, 12)])
+                 for _ in range(25)] + [np.zeros(80, int), np.zeros(95, int)]
+    owners = rng.permutation(27) // 2
+    step = symbol_words(window)
+    known = [(owner, ",".join(map(str, s.tolist())) + ",") for s, owner in zip(stretches, owners, strict=True)]
+    for s, owner, got in zip(stretches, owners, match_lengths(stretches, owners, window), strict=True):
+        for end in range(len(s)):
+            want = 0
+            for size in range(window, min(end + 1, 2 * window) + 1, step):
+                words = "," + ",".join(map(str, s[end + 1 - size:end + 1].tolist())) + ","
+                if any(o < owner and words in "," + text for o, text in known):
+                    want = size
+            assert got[end] == want
+
+
 @pytest.mark.parametrize("window", [7, 50])
 def test_repeated_passages_equal_brute_force(docs, texts, window):
     first: dict[tuple, int] = {}
