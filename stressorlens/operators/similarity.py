@@ -14,9 +14,10 @@ uses prefix filtering (Bayardo, Ma and Srikant, WWW 2007), which is exact:
   whose remaining mass (from that taxon to the end) still reaches that bound;
 * two sites within ``t`` always share a taxon that lies in both prefixes.
 
-So candidates come from joining prefixes on taxon (rare taxa, short lists),
-the mass bound ``|ma - mb| <= t (ma + mb)`` drops more, and each candidate is
-verified on its full profiles, one map a site.  Common taxa sit at the end of the order and
+So candidates come from joining prefixes on taxon (rare taxa, short lists).  The
+mass bound ``|ma - mb| <= t (ma + mb)`` drops some; most go because the overlap within
+both prefixes, plus all that the profile whose prefix ends first has behind it, stays
+below ``c``'s bound.  The others are verified on their full profiles, one map a site.  Common taxa sit at the end of the order and
 rarely enter a prefix, which removes the skew a taxon shared by a large share
 of sites would otherwise put on one join key.
 """
@@ -53,7 +54,8 @@ def profile_prefixes(profiles: DataFrame, order: DataFrame, max_d: float) -> Dat
     """Prefix taxa of each profile, with the profile's mass.
 
     ``order`` gives each otu its document frequency ``df``; taxa are ordered
-    by (df, otu) ascending, i.e. rarest first.
+    by (df, otu) ascending, i.e. rarest first.  ``tail`` is the mass from a taxon on,
+    ``last`` the place of the prefix's last taxon, and ``rest`` the mass behind it.
     """
     t = float(max_d)
     need = (1.0 - t) / (1.0 + t) * (1.0 - _SLACK)
@@ -65,7 +67,36 @@ def profile_prefixes(profiles: DataFrame, order: DataFrame, max_d: float) -> Dat
               .withColumn("mass", F.sum("p").over(by_site))
               .withColumn("tail", F.sum("p").over(from_end)))
     return (ranked.where(F.col("tail") >= F.col("mass") * F.lit(need))
-            .select("masterid", "otu", "mass", "tail"))
+            .withColumns({"last": F.max(F.struct("df", "otu")).over(by_site), "rest": F.min(F.col("tail") - F.col("p")).over(by_site)})
+            .select("masterid", "otu", "p", "mass", "tail", "last", "rest"))
+
+
+def candidate_pairs(profiles: DataFrame, left_sites: DataFrame, right_sites: DataFrame, max_d: float,
+                    match: Sequence[str] = ()) -> DataFrame:
+    """(site_a, site_b): all pairs within ``max_d`` and some that are not, told from the profiles' prefixes."""
+    t = float(max_d)
+    order = profiles.groupBy("otu").agg(F.count(F.lit(1)).alias("df"))
+    prefixes = profile_prefixes(profiles, order, t)
+
+    def side(sites: DataFrame, name: str) -> DataFrame:
+        own = prefixes.join(sites.select("masterid", *match).distinct(), "masterid")
+        return own.select(F.col("masterid").alias(f"site_{name}"), "otu", *match,
+                          *(F.col(c).alias(f"{c}_{name}") for c in ("p", "mass", "tail", "last", "rest")))
+
+    masses = F.col("mass_a") + F.col("mass_b")
+    bound = F.abs(F.col("mass_a") - F.col("mass_b")) <= masses * F.lit(t * (1 + _SLACK) + _SLACK)
+    need = masses * F.lit((1.0 - t) / 2.0 * (1.0 - _SLACK))
+    # A shared taxon that is not in both prefixes lies behind the one that ends first.
+    behind = F.when(F.col("last_a") < F.col("last_b"), F.col("rest_a")).when(
+        F.col("last_b") < F.col("last_a"), F.col("rest_b")).otherwise(F.least("rest_a", "rest_b"))
+    return (side(left_sites, "a").join(side(right_sites, "b"), ["otu", *match])
+            .where((F.col("site_a") != F.col("site_b")) & bound)
+            .select("site_a", "site_b", F.least("p_a", "p_b").alias("shared"), (need - behind).alias("missing"),
+                    (F.least("tail_a", "tail_b") - need).alias("reach"))
+            .groupBy("site_a", "site_b").agg(F.sum("shared").alias("shared"), F.max("missing").alias("missing"), F.max("reach").alias("reach"))
+            # All overlap lies from the rarest shared taxon on, so the smaller mass there bounds it too.
+            .where((F.col("shared") >= F.col("missing") - F.lit(_SLACK)) & (F.col("reach") >= F.lit(-_SLACK)))
+            .select("site_a", "site_b"))
 
 
 def similar_pairs(profiles: DataFrame, left_sites: DataFrame, right_sites: DataFrame,
@@ -79,19 +110,7 @@ def similar_pairs(profiles: DataFrame, left_sites: DataFrame, right_sites: DataF
     t = float(max_d)
     if not 0.0 <= t < 1.0:
         raise ValueError("the distance cut must lie in [0, 1)")
-    order = profiles.groupBy("otu").agg(F.count(F.lit(1)).alias("df"))
-    prefixes = profile_prefixes(profiles, order, t)
-    left_prefix = (prefixes.join(left_sites.select("masterid", *match).distinct(), "masterid")
-                   .select(F.col("masterid").alias("site_a"), "otu", F.col("mass").alias("mass_a"), F.col("tail").alias("tail_a"), *match))
-    right_prefix = (prefixes.join(right_sites.select("masterid", *match).distinct(), "masterid")
-                    .select(F.col("masterid").alias("site_b"), "otu", F.col("mass").alias("mass_b"), F.col("tail").alias("tail_b"), *match))
-    bound = F.abs(F.col("mass_a") - F.col("mass_b")) <= (F.col("mass_a") + F.col("mass_b")) * F.lit(t * (1 + _SLACK) + _SLACK)
-    # All overlap lies from the rarest shared taxon on, so the smaller tail there bounds it.
-    reach = (F.least("tail_a", "tail_b") >=
-             (F.col("mass_a") + F.col("mass_b")) * F.lit((1.0 - t) / 2.0 * (1.0 - _SLACK)))
-    candidates = (left_prefix.join(right_prefix, ["otu", *match], "inner")
-                  .where((F.col("site_a") != F.col("site_b")) & bound & reach)
-                  .select("site_a", "site_b").distinct())
+    candidates = candidate_pairs(profiles, left_sites, right_sites, t, match)
     units = F.round(F.col("p") / F.lit(_UNIT)).cast("long")
     maps = (profiles.groupBy("masterid")
             .agg(F.map_from_entries(F.collect_list(F.struct("otu", units))).alias("taxa"), F.sum(units).alias("mass")))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stressorlens.operators.similarity import similar_pairs, taxon_profiles
+from stressorlens.operators.similarity import candidate_pairs, similar_pairs, taxon_profiles
 from stressorlens.plans import prepare as P
 from stressorlens.sources.raw import RawTables
 
@@ -105,3 +106,17 @@ def test_join_equals_brute_force_on_random_profiles(spark, profiles, cut):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_few_candidates_are_not_similar(spark):
+    """Profiles of 20 common taxa and 2 to 4 rare ones: rare taxa meet, but most such pairs are far apart."""
+    rng = random.Random(11)
+    rows = [(f"S{i}", f"t{k}", rng.uniform(0.5, 1.0)) for i in range(60)
+            for k in rng.sample(range(30), 20) + rng.sample(range(30, 45), rng.randint(2, 4))]
+    prof = spark.createDataFrame(rows, "masterid string, otu string, p double")
+    sites = prof.select("masterid").distinct()
+    for cut in (0.1, 0.3):
+        candidates = {tuple(r) for r in candidate_pairs(prof, sites, sites, cut).collect()}
+        assert set(pairs_of(similar_pairs(prof, sites, sites, cut))) <= candidates
+        assert candidates == {(b, a) for a, b in candidates}
+        assert len(candidates) < 60 * 59 * 2 * cut
