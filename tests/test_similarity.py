@@ -120,3 +120,13 @@ def test_few_candidates_are_not_similar(spark):
         assert set(pairs_of(similar_pairs(prof, sites, sites, cut))) <= candidates
         assert candidates == {(b, a) for a, b in candidates}
         assert len(candidates) < 60 * 59 * 2 * cut
+
+
+def test_sites_that_share_only_their_rare_taxa_are_no_candidates(spark):
+    """Groups of 20 sites have the same four rare taxa, but each site its own choice of common ones."""
+    rng = random.Random(5)
+    rows = [(f"S{i}", taxon, 0.75) for i in range(60)
+            for taxon in [f"rare{i // 20}{k}" for k in range(4)] + [f"common{k}" for k in rng.sample(range(24), 16)]]
+    prof = spark.createDataFrame(rows, "masterid string, otu string, p double")
+    sites = prof.select("masterid").distinct()
+    assert candidate_pairs(prof, sites, sites, 0.1).count() < 60 * 19 / 4
