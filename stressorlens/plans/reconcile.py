@@ -2,19 +2,20 @@
 
 Each value of the four measurement feeds gets the first reason that applies on
 its way into the assessment.  Rules that need only the row and its site are
-column expressions.  Repeats and implausible means depend on other rows: the
+column expressions, and the many values that they leave out go straight to the
+quarantine: only the others are shuffled, to meet their visits.  Repeats and implausible means depend on other rows: the
 value that stands for its repeats is found by a mergeable minimum over row ids,
 so a reading reported a million times needs no task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import FALLBACK_FIELD_SPELLINGS, HABITAT_METRICS, PSEUDO_SITES
 from ..functions.columns import parse_number, utc_date
-from ..operators.cleaning import VISIT, catalogue_name, mean_if_complete, station_sites
+from ..operators.cleaning import VISIT, catalogue_name, station_sites
 from ..sources.raw import RawTables
 from .prepare import implausible, lab_values, nonnegative_expr, nutrient_values, samplewater
 
@@ -64,30 +65,41 @@ def _nutrients(raw: RawTables) -> DataFrame:
 
 
 def _row_reason() -> Column:
-    """The first reason that the row, its site and its visit give; NULL if there is none."""
+    """The first reason that the row and its site give; NULL if there is none."""
     return (F.when(F.col("analytename").isNull(), "unused analyte")
             .when(~F.col("sample_ok"), "excluded sample")
-            .when(~F.col("site_ok"), "unknown site")
-            .when(F.col("scored").isNull(), "no scored visit")
+            .when(~F.col("site_ok"), "unknown site"))
+
+
+def _visit_reason() -> Column:
+    """The first reason that the visit, the result and its unit give; NULL if there is none."""
+    return (F.when(F.col("scored").isNull(), "no scored visit")
             .when(F.col("result_needed") & F.col("result").isNull(), "no result")
             .when(~F.col("unit_ok"), "wrong unit"))
 
 
-def reported_values(raw: RawTables, scores: DataFrame) -> DataFrame:
-    """Every reported value with its site, visit date, ``value_id`` and the reason that its own row gives.
-
-    The ids hold for one evaluation only, so store the result before using them twice.
-    """
+def reported_values(raw: RawTables) -> DataFrame:
+    """Every reported value with its site, visit date and the reason that its own row or site gives."""
     by_station = _chemistry(raw).unionByName(_field_readings(raw)).unionByName(_habitat_metrics(raw))
     sites = station_sites(raw.stations).withColumnRenamed("stationid", "stationcode")
     located = (by_station.join(sites, "stationcode", "left")
                .withColumn("site_ok", F.coalesce(~F.col("masterid").isin(*PSEUDO_SITES), F.lit(False))))
-    visits = scores.select(*VISIT).distinct().withColumn("scored", F.lit(True))
     return (located.unionByName(_nutrients(raw))
             .withColumn("sampledate", utc_date("sampletime"))
+            .withColumn("reason", _row_reason())
+            .withColumn("analytename", F.coalesce("analytename", "reported_name")))
+
+
+def visit_values(reported: DataFrame, scores: DataFrame) -> DataFrame:
+    """The values without a reason so far, with ``value_id`` and the reason that their visit, result or unit gives.
+
+    The ids hold for one evaluation only, so store the result before using them twice.
+    """
+    visits = scores.select(*VISIT).distinct().withColumn("scored", F.lit(True))
+    return (reported.where(F.col("reason").isNull())
             .join(visits, list(VISIT), "left")
-            .select("feed", "source", *VISIT, *REPORTED, F.coalesce("analytename", "reported_name").alias("analytename"),
-                    "result", _row_reason().alias("reason"), F.monotonically_increasing_id().alias("value_id")))
+            .select("feed", "source", *VISIT, *REPORTED, "analytename", "result", _visit_reason().alias("reason"),
+                    F.monotonically_increasing_id().alias("value_id")))
 
 
 def without_superseded(values: DataFrame) -> DataFrame:
@@ -104,24 +116,25 @@ def value_outcomes(values: DataFrame) -> DataFrame:
     """``value_id`` and outcome of the values that enter a mean: used, or part of an implausible mean.
 
     Of repeated values only the one with the smallest id enters; nutrient values all do.
+    A mean is taken beside its values, which are shuffled once for it.
     """
-    mean = ["source", *VISIT, "analytename"]
+    mean = Window.partitionBy("source", *VISIT, "analytename")
     own = F.when(F.col("source") == "nutrient", F.col("value_id"))
     entering = (values.where(F.col("reason").isNull())
-                .groupBy("feed", *mean, "fieldreplicate", "labreplicate", "result", own.alias("_own"))
+                .groupBy("feed", "source", *VISIT, "analytename", "fieldreplicate", "labreplicate", "result", own.alias("_own"))
                 .agg(F.min("value_id").alias("value_id")))
-    bad = (entering.groupBy(*mean).agg(mean_if_complete("result").alias("result"))
-           .where(implausible()).select(*mean, F.lit("implausible").alias("_bad")))
-    return (entering.join(bad, mean, "left")
-            .select("value_id", "feed", "analytename", F.coalesce("_bad", F.lit(USED)).alias("outcome")))
+    complete = F.count("result").over(mean) == F.count(F.lit(1)).over(mean)
+    return (entering.withColumn("result", F.when(complete, F.avg("result").over(mean)))
+            .select("value_id", "feed", "analytename", F.when(implausible(), "implausible").otherwise(USED).alias("outcome")))
 
 
-def quarantined(values: DataFrame, outcomes: DataFrame) -> DataFrame:
+def quarantined(reported: DataFrame, values: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every value that is not used, as reported, with its reason."""
     open_values = values.where(F.col("reason").isNull()).join(outcomes.select("value_id", "outcome"), "value_id", "left")
     late = open_values.withColumn("reason", F.coalesce("outcome", F.lit("repeat"))).where(F.col("reason") != USED)
     columns = ["feed", "masterid", *REPORTED, "analytename", "reason"]
-    return values.where(F.col("reason").isNotNull()).select(*columns).unionByName(late.select(*columns))
+    early = [df.where(F.col("reason").isNotNull()).select(*columns) for df in (reported, values)]
+    return early[0].unionByName(early[1]).unionByName(late.select(*columns))
 
 
 def reason_counts(quarantine: DataFrame, outcomes: DataFrame) -> DataFrame:

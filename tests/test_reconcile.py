@@ -64,6 +64,12 @@ def test_each_value_gets_its_first_reason(spark, monkeypatch):
     }
 
 
+def test_only_values_that_their_row_and_site_admit_meet_their_visits(spark):
+    raw = small_tables(spark)
+    values = reconcile.visit_values(reconcile.reported_values(raw), prepare.prepare_scores(raw))
+    assert {r.reason for r in values.collect()} == {None, "no scored visit", "no result", "wrong unit"}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_counts_add_up_to_the_feeds_and_agree_with_the_cleaned_rows(spark, tables):
     folder = data_dir(tables)
