@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 
 from stressorlens import jobs
 from stressorlens.plans.assess import Assessment, BaseTables, targets_from_list
 
+from .conftest import data_dir
+
 DAY = dt.date(2020, 6, 1)
 EVENT = "masterid string, sampledate date, fieldreplicate int, collectionmethodcode string, csci double"
 # Site: score and chloride.
@@ -97,3 +100,16 @@ def test_constant_comparator_values_give_their_share_of_poor_events(spark, asses
     got = {r.test_site: (round(r.prob_of_poor, 9), round(r.se_of_prob, 6), r.model_p_value, r.sr_score) for r in a.score_response.collect()}
     assert got == {"S3": (0.3, 0.144914, None, "Weakening"), "S5": (0.5, 0.158114, None, "Indeterminate"),
                    "S7": (0.7, 0.144914, None, "Supporting")}
+
+
+def test_only_targets_and_comparators_have_their_observations_prepared(spark):
+    tables = data_dir("sf0.001")
+    a = jobs._assessment(spark, tables)
+
+    def rows(df):
+        return Counter((*r[:6], None if r["result"] is None else round(r["result"], 9)) for r in df.collect())
+
+    sites = {r[0] for r in a.targets.ids.collect()} | {r["comp_site"] for r in a.comparators.collect()}
+    whole = rows(jobs.prepare_observations(spark, tables))
+    assert rows(a.observations) == Counter({r: n for r, n in whole.items() if r[0] in sites})
+    assert 0 < rows(a.observations).total() < whole.total() and "observations" not in vars(a.base)

@@ -130,3 +130,10 @@ def test_sites_that_share_only_their_rare_taxa_are_no_candidates(spark):
     prof = spark.createDataFrame(rows, "masterid string, otu string, p double")
     sites = prof.select("masterid").distinct()
     assert candidate_pairs(prof, sites, sites, 0.1).count() < 60 * 19 / 4
+
+
+def test_the_highest_probability_of_a_repeated_taxon_counts(spark):
+    rows = [("A", "x", 0.6), ("A", "x", 0.9), ("A", "y", 0.5), ("B", "x", 0.9), ("B", "y", 0.5), ("B", "y", 0.5)]
+    prof = spark.createDataFrame(rows, "masterid string, otu string, p double")
+    sites = prof.select("masterid").distinct()
+    assert pairs_of(similar_pairs(prof, sites, sites, 0.05)) == {("A", "B"): 0.0, ("B", "A"): 0.0}
