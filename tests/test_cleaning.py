@@ -84,6 +84,16 @@ def test_replicates_are_deduplicated_then_averaged(spark):
     assert by_date(P.prepare_ions(raw)) == {("2010-06-01", "Sulfate"): 5.0}
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lab_values_of_one_station_are_dealt_out_before_repeats_are_removed(spark):
+    raw = raw_tables(spark, stations=[dict(stationid="S1", masterid="S1")], chemistry=[chem(DAYS[0], "Chloride", "1")])
+    feeds_first_aggregate = _plan(P.lab_means(raw)).rpartition("HashAggregate")[2].splitlines()[1]
+    assert "Exchange hashpartitioning(masterid" in feeds_first_aggregate
+
+
 def test_nutrient_mean_is_null_when_a_replicate_is_null(spark):
     rows = [dict(masterid="S1", sampledate=ts(DAYS[0]), fieldreplicate=1, total_n_mgl=2.0,
                  total_n_mgl_method="reported", total_p_mgl=0.5, total_p_mgl_method="reported"),
