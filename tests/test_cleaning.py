@@ -92,6 +92,8 @@ def test_lab_values_of_one_station_are_dealt_out_before_repeats_are_removed(spar
     raw = raw_tables(spark, stations=[dict(stationid="S1", masterid="S1")], chemistry=[chem(DAYS[0], "Chloride", "1")])
     feeds_first_aggregate = _plan(P.lab_means(raw)).rpartition("HashAggregate")[2].splitlines()[1]
     assert "Exchange hashpartitioning(masterid" in feeds_first_aggregate
+    # Only rows that are dealt out on purpose have this mark.
+    assert "REPARTITION_BY_COL" in _plan(P.cleaned_row_counts(raw))
 
 
 def test_nutrient_mean_is_null_when_a_replicate_is_null(spark):
