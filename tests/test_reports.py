@@ -23,6 +23,7 @@ from stressorlens.plans.reports import (
     yearly_evidence_timeline,
     yearly_module_timeline,
 )
+from stressorlens.session import output_root
 
 from .conftest import data_dir
 
@@ -79,6 +80,8 @@ def test_export_row_counts_equal_the_datasets(spark):
     assert counts["target_scores"] == jobs.target_event_scores(spark, tables).count()
     assert counts["module_summary"] == jobs.module_summary(spark, tables).count()
     assert counts["pair_evidence"] == jobs.pair_evidence(spark, tables).count()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{output_root(spark)}/export-*")
+    assert {r.path.rpartition("/")[2].partition(".")[2] for r in files.select("path").collect()} == {"csv.gz"}
 
 
 def test_scape_mode_checks_scores_against_the_reach_low_quantile(spark):
